@@ -197,6 +197,11 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
               .repartition("user_id")
               .sortWithinPartitions("user_id", F.col("_seed").desc(), *order)
               .mapInPandas(_gate_partitions(rule, out_cols), out_schema))
+    return finish_gate(folded, passthrough)
+
+
+def finish_gate(folded: DataFrame, passthrough: list[str]) -> DataFrame:
+    """Derive the after-post state columns from the fold's raw output."""
     flagged = F.col("flagged")
     return (folded
             .withColumn("window_oldest_at", F.timestamp_micros("_window_oldest_us"))

@@ -196,3 +196,11 @@ def approx_score_quantiles(valid: DataFrame, quantiles: list[float] | None = Non
     est = valid.agg(F.percentile_approx("score", qs, accuracy).alias("v"))
     return est.select(F.posexplode("v").alias("_i", "value")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"), "value")
+
+
+def author_scores_stream(valid: DataFrame) -> DataFrame:
+    """Per-author totals as a streaming aggregation (state kept in the checkpoint)."""
+    return (valid.groupBy("user_id")
+            .agg(F.max("event_time").alias("scored_at"), F.count("*").alias("total_posts"),
+                 F.sum("score").alias("total_score"))
+            .withColumn("avg_score", F.col("total_score") / F.col("total_posts")))

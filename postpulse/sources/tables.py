@@ -7,6 +7,8 @@ the same way with ``fmt="json"``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import schema_of
@@ -31,6 +33,10 @@ def read_stream(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     reader = spark.readStream.schema(schema_of(name)).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if "://" not in path and os.path.isfile(path):
+        # A stream source watches a folder; a single file is read as the only match in its folder.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.load(path)
 
 

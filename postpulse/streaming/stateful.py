@@ -1,0 +1,115 @@
+"""Per-author state functions for ``applyInPandasWithState``: the coded gate and the rolling rule."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StructField, StructType)
+
+from ..operators.gate import ARRIVAL_ORDER, GATE_FIELDS, GateRule, GateState, finish_gate, fold_posts
+from ..operators.rolling import SUM_TOLERANCE
+from ..session import ship_python_code
+
+GATE_STATE_SCHEMA = StructType([
+    StructField("count", LongType()),
+    StructField("oldest_us", LongType()),
+    StructField("bias", DoubleType()),
+    StructField("seen", LongType()),
+])
+
+
+def _sorted_batch(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(order, kind="mergesort", ignore_index=True)
+
+
+def _gate_fn(rule: GateRule, order: list[str], out_cols: list[str]):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_batch(pdfs, order)
+        if state.exists:
+            count, oldest, bias, seen = state.get
+            st = GateState(int(count), None if oldest is None else int(oldest), float(bias), int(seen))
+        else:
+            st = GateState()
+        res = fold_posts(st, pdf["_created_us"].tolist(), pdf["score"].tolist(), rule)
+        for k, v in res.items():
+            pdf[k] = v
+        state.update((st.count, st.oldest, st.bias, st.seen))
+        yield pdf[out_cols]
+
+    return fn
+
+
+def stream_gate(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] | None = None) -> DataFrame:
+    """The coded gate over a stream of posts, folding each author's posts in arrival order.
+
+    Within a micro-batch an author's rows are sorted by ``order`` before the
+    fold; across batches the three state numbers live in the checkpoint.
+    """
+    ship_python_code()
+    order = order or ARRIVAL_ORDER
+    passthrough = posts.columns
+    prepared = posts.withColumn("_created_us", F.unix_micros("created_at"))
+    out_schema = StructType(list(prepared.schema.fields) + GATE_FIELDS)
+    out_cols = [f.name for f in out_schema.fields]
+    folded = prepared.groupBy("user_id").applyInPandasWithState(
+        _gate_fn(rule, order, out_cols), out_schema, GATE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return finish_gate(folded, passthrough)
+
+
+ROLLING_STATE_SCHEMA = StructType([
+    StructField("created_us", ArrayType(LongType())),
+    StructField("scores", ArrayType(DoubleType())),
+])
+
+ROLLING_FIELDS = [StructField("window_mean", DoubleType()), StructField("flagged", BooleanType())]
+
+
+def _rolling_fn(size: int, horizon_us: int, threshold: float, order: list[str], out_cols: list[str]):
+    bound = size * threshold
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_batch(pdfs, order)
+        if state.exists:
+            created, scores = state.get
+            created, scores = list(created), list(scores)
+        else:
+            created, scores = [], []
+        means, flags = [], []
+        for t, s in zip(pdf["_created_us"].tolist(), pdf["score"].tolist()):
+            created.append(t)
+            scores.append(s)
+            if len(created) > size:
+                del created[0]
+                del scores[0]
+            if len(created) == size:
+                total = sum(scores)
+                means.append(total / size)
+                flags.append(min(created) >= t - horizon_us
+                             and (total >= bound - SUM_TOLERANCE or total <= -bound + SUM_TOLERANCE))
+            else:
+                means.append(None)
+                flags.append(False)
+        pdf["window_mean"] = means
+        pdf["flagged"] = flags
+        state.update((created[-(size - 1):], scores[-(size - 1):]))
+        yield pdf[out_cols]
+
+    return fn
+
+
+def stream_rolling_gate(posts: DataFrame, size: int = 5, horizon_hours: float = 24.0, threshold: float = 1.0,
+                        order: list[str] | None = None) -> DataFrame:
+    """The rolling five-post rule over a stream, keeping each author's last posts in state."""
+    ship_python_code()
+    order = order or ARRIVAL_ORDER
+    prepared = posts.withColumn("_created_us", F.unix_micros("created_at"))
+    out_schema = StructType(list(prepared.schema.fields) + ROLLING_FIELDS)
+    out_cols = [f.name for f in out_schema.fields]
+    return prepared.groupBy("user_id").applyInPandasWithState(
+        _rolling_fn(size, int(horizon_hours * 3_600_000_000), threshold, order, out_cols),
+        out_schema, ROLLING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout).drop("_created_us")
