@@ -12,7 +12,7 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "postpulse",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Create or fetch a session with the settings every job here expects.
 
     UTC session time (all event times are UTC), AQE on so shuffle partitions are
@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "postpulse",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -42,21 +44,27 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach; jobs
     refuse to run without it rather than fall back to a machine-local folder.
-    In local mode, when it is unset, a fresh temporary folder is created and set.
+    In local mode, when it is unset, one temporary folder per application is used.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_CONF} must name a shared folder for checkpoints and job tables")
-        root = tempfile.mkdtemp(prefix="postpulse-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        app = sc.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="postpulse-")
+            sc.setCheckpointDir(_LOCAL_ROOTS[app])
+        root = _LOCAL_ROOTS[app]
     return root.rstrip("/")
 
 

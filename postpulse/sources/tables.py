@@ -18,8 +18,15 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times of the jobs are UTC: days, ticks and display times are computed in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table in batch with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(schema_of(name)).format(fmt).load(table_path(base, name, fmt))
 
 
@@ -30,6 +37,7 @@ def read_stream(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     ``path`` is a folder (or a single file) holding the table's files; files that
     appear later are picked up by later micro-batches.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(schema_of(name)).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
