@@ -17,7 +17,7 @@ def long_key(x: Column) -> Column:
 
 
 def key_to_long(b: Column) -> Column:
-    return F.conv(F.hex(b), 16, 10).cast("decimal(20,0)").cast("bigint")
+    return F.conv(F.hex(b), 16, -10).cast("bigint")
 
 
 def encode_records(values: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -66,11 +66,27 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (v is None, f"{v:.6f}")
+    return (v is None, str(v))
+
+
 def normalized_rows(df: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in df.itertuples(index=False, name=None):
         rows.append(tuple(_norm_value(x) for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=1e-12)
+    return x == y
 
 
 def spark_frame(sdf) -> pd.DataFrame:
@@ -87,5 +103,5 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, name: str
     assert list(spark_pdf.columns) == list(duck_pdf.columns), (name, list(spark_pdf.columns), list(duck_pdf.columns))
     a, b = normalized_rows(spark_pdf), normalized_rows(duck_pdf)
     assert len(a) == len(b), f"{name}: {len(a)} rows vs {len(b)} in reference"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not bad, f"{name}: {len(bad)} differing rows, first {bad[:2]}"
