@@ -25,8 +25,8 @@ HAS_WORD = r"[\p{L}\p{Nd}]"
 # A token is a maximal run of Unicode letters.
 LETTER_RUN = r"\p{L}+"
 
-# Largest lexicon carried as a literal map; larger ones are joined.
-MAX_INLINE_TERMS = 50_000
+# Largest lexicon carried inside the plan as literals; larger ones are joined on tokens.
+MAX_INLINE_TERMS = 1_000
 
 
 def sentence_pieces(text: Column) -> Column:
@@ -36,6 +36,16 @@ def sentence_pieces(text: Column) -> Column:
     return F.filter(trimmed, lambda p: p.rlike(HAS_WORD))
 
 
+def has_sentence(text: Column) -> Column:
+    """True exactly when the text has at least one sentence, i.e. its score is not null.
+
+    Cut characters and trimmed whitespace are never letters or digits, so a text
+    yields a sentence if and only if it holds a letter or digit anywhere. Testing
+    that directly keeps filters on "scored" cheap: they never re-run the scorer.
+    """
+    return F.coalesce(text.rlike(HAS_WORD), F.lit(False))
+
+
 def sentence_tokens(sentence: Column) -> Column:
     """array<string> of the lower-cased letter runs of one sentence."""
     return F.transform(F.regexp_extract_all(sentence, F.lit(LETTER_RUN), 0), lambda t: F.lower(t))
@@ -58,31 +68,38 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
 class Lexicon:
     """A term-weight lexicon prepared for scoring.
 
-    ``inline`` is a literal ``map<string,int>`` column when the lexicon has at
-    most ``max_inline_terms`` terms (checked with a bounded fetch), else None and
-    scoring falls back to a join on tokens.
+    When the lexicon has at most ``max_inline_terms`` weighted terms (checked
+    with a bounded fetch) it is carried inside the plan as literal term sets and
+    ``inline`` is true; otherwise scoring falls back to a join on tokens.
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
         self.table = normalized_lexicon(lexicon)
-        rows = self.table.limit(max_inline_terms + 1).collect()
-        self.inline: Column | None = None
-        if len(rows) <= max_inline_terms:
-            pairs = sorted((r["term"], r["weight"]) for r in rows)
-            if pairs:
-                self.inline = F.map_from_arrays(
-                    F.array(*[F.lit(t) for t, _ in pairs]),
-                    F.array(*[F.lit(w).cast("int") for _, w in pairs]))
-            else:
-                self.inline = F.create_map().cast("map<string,int>")
+        rows = self.table.where(F.col("weight") != 0).limit(max_inline_terms + 1).collect()
+        self.inline = len(rows) <= max_inline_terms
+        self.classes: dict[int, list[str]] = {}
+        if self.inline:
+            for r in sorted(rows, key=lambda r: r["term"]):
+                self.classes.setdefault(int(r["weight"]), []).append(r["term"])
 
     def sentence_value(self, tokens: Column) -> Column:
-        """Clamped sum of token weights (inline lexicon only)."""
-        weights = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(self.inline, t), F.lit(0)))
-        total = F.aggregate(weights, F.lit(0), lambda a, w: a + w)
+        """Clamped sum of token weights (inline lexicon only).
+
+        Terms are grouped by weight; each group is a literal ``isin`` list, which
+        the optimizer turns into a prebuilt hash set, so a token costs one hash
+        probe per weight class whatever the lexicon's size.
+        """
+        total = F.lit(0)
+        for weight, terms in sorted(self.classes.items()):
+            hits = F.size(F.filter(tokens, _member_of(terms)))
+            total = total + F.lit(weight) * hits
         return F.least(F.greatest(total, F.lit(-2)), F.lit(2))
 
 
+def _member_of(terms: list[str]):
+    return lambda t: t.isin(*terms)
+
+
 def _score_from_values(values: Column) -> tuple[Column, Column]:
     n = F.size(values)
     total = F.aggregate(values, F.lit(0).cast("bigint"), lambda a, v: a + v)
@@ -96,9 +113,9 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon,
 
     The score is null when the text has no sentence (never NaN).
     """
-    if lexicon.inline is not None:
-        values = F.transform(sentence_pieces(F.col(text_col)),
-                             lambda s: lexicon.sentence_value(sentence_tokens(s)))
+    if lexicon.inline:
+        token_lists = F.transform(sentence_pieces(F.col(text_col)), sentence_tokens)
+        values = F.transform(token_lists, lexicon.sentence_value)
         with_values = df.withColumn("_sentence_values", values)
         n, score = _score_from_values(F.col("_sentence_values"))
         return (with_values.withColumn(sentences_col, n)
@@ -136,7 +153,7 @@ def sentence_rows(df: DataFrame, text_col: str, keep: list[str], lexicon: Lexico
     if lexicon is None:
         return out
     from .labels import class_label
-    if lexicon.inline is not None:
+    if lexicon.inline:
         valued = out.withColumn("value", lexicon.sentence_value(F.col("tokens")).cast("int"))
     else:
         ids = out.withColumn("_sid", F.monotonically_increasing_id())

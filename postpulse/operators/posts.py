@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import Lexicon, score_text
+from ..functions.text import Lexicon, has_sentence, score_text
 
 DELIVERY_COLS = ["topic", "kafka_partition", "kafka_offset"]
 NARROW_COLS = ["post_id", "created_at", "text", "user_id", "user_name", "followers",
@@ -91,8 +91,8 @@ def scored_narrow_posts(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_unscored(scored: DataFrame) -> DataFrame:
-    """Valid rows that have a score."""
-    return scored.where(F.col("valid") & F.col("score").isNotNull()).select(*NARROW_COLS, "score")
+    """Valid rows that have a score (tested on the text, so the scorer runs once)."""
+    return scored.where(F.col("valid") & has_sentence(F.col("text"))).select(*NARROW_COLS, "score")
 
 
 def key_by_author(posts: DataFrame) -> DataFrame:

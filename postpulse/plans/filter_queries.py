@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import sentence_rows
+from ..functions.text import has_sentence, sentence_rows
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import rolling as r
@@ -128,7 +128,7 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
     back so every input row appears exactly once.
     """
     scored = common.scored_raw(spark, base)
-    early = scored.where(~F.col("valid") | F.col("score").isNull()).select(
+    early = scored.where(~F.col("valid") | ~has_sentence(F.col("text"))).select(
         "topic", "kafka_partition", "user_id", "score",
         F.when(~F.col("valid"), "dead_letter").otherwise("unscored").alias("outcome"))
     gated = g.gate_posts(p.drop_unscored(scored))
@@ -155,7 +155,7 @@ def post_accounting(spark: SparkSession, base: str) -> DataFrame:
 
 def author_filter_report(spark: SparkSession, base: str) -> DataFrame:
     scored = common.scored_raw(spark, base)
-    early = scored.where(~F.col("valid") | F.col("score").isNull()).select(
+    early = scored.where(~F.col("valid") | ~has_sentence(F.col("text"))).select(
         "user_id", "score", F.lit(None).cast("bigint").alias("gate_seq"),
         F.lit(None).cast("boolean").alias("flagged"),
         F.when(~F.col("valid"), "dead_letter").otherwise("unscored").alias("outcome"))
