@@ -117,6 +117,7 @@ def fold_posts(state: GateState, created_us: list[int], scores: list[float], rul
 
 def _gate_partitions(rule: GateRule, out_cols: list[str]):
     """mapInPandas body: rows arrive sorted by (user_id, seed first, order)."""
+    names = [f.name for f in GATE_FIELDS]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_user = None
@@ -127,13 +128,14 @@ def _gate_partitions(rule: GateRule, out_cols: list[str]):
             users = pdf["user_id"].to_numpy()
             # Boundaries of each author's run inside this batch.
             change = np.flatnonzero(users[1:] != users[:-1]) + 1
-            starts = np.concatenate(([0], change))
-            ends = np.concatenate((change, [len(pdf)]))
+            starts = np.concatenate(([0], change)).tolist()
+            ends = np.concatenate((change, [len(pdf)])).tolist()
             created = pdf["_created_us"].tolist()
             scores = pdf["score"].tolist()
-            seed = pdf["_seed"].to_numpy()
-            parts = []
-            for s, e in zip(starts.tolist(), ends.tolist()):
+            seed = pdf["_seed"].tolist()
+            out = {k: [] for k in names}
+            keep = np.ones(len(pdf), dtype=bool)
+            for s, e in zip(starts, ends):
                 user = users[s]
                 if user != current_user:
                     current_user = user
@@ -141,21 +143,20 @@ def _gate_partitions(rule: GateRule, out_cols: list[str]):
                 lo = s
                 # A seed row carries the state restored from an earlier run and is not a post.
                 while lo < e and seed[lo]:
-                    row = pdf.iloc[lo]
-                    oldest = row["_seed_oldest_us"]
-                    state = GateState(int(row["_seed_count"]),
-                                      None if pd.isna(oldest) else int(oldest),
-                                      float(row["_seed_bias"]), 0)
+                    oldest = pdf["_seed_oldest_us"].iat[lo]
+                    state = GateState(int(pdf["_seed_count"].iat[lo]), None if pd.isna(oldest) else int(oldest),
+                                      float(pdf["_seed_bias"].iat[lo]), 0)
+                    keep[lo] = False
                     lo += 1
-                if lo >= e:
-                    continue
-                res = fold_posts(state, created[lo:e], scores[lo:e], rule)
-                chunk = pdf.iloc[lo:e].copy()
-                for k, v in res.items():
-                    chunk[k] = v
-                parts.append(chunk)
-            if parts:
-                yield pd.concat(parts)[out_cols]
+                if lo < e:
+                    res = fold_posts(state, created[lo:e], scores[lo:e], rule)
+                    for k in names:
+                        out[k].extend(res[k])
+            posts = pdf[keep] if not keep.all() else pdf
+            if len(posts) == 0:
+                continue
+            posts = posts.assign(**out)
+            yield posts[out_cols]
 
     return run
 
