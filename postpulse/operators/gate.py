@@ -40,7 +40,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 @dataclass(frozen=True)
 class GateRule:
-    """Parameters of the coded gate; the defaults are the original job's fixed values."""
+    """Parameters of the coded gate; the defaults are its standard settings (5 posts, 24 hours, ±1, score / 5)."""
 
     min_posts: int = 5
     horizon_hours: float = 24.0
