@@ -73,6 +73,10 @@ def _unit_writer(table_dir: str):
 
 # ---- filter job -------------------------------------------------------------------------------
 
+# Name of the observation published with every trigger of the gate query:
+# rows accepted in the trigger and their mean score.
+ACCEPTED_FLOW = "accepted_flow"
+
 def start_filter_stream(spark: SparkSession, source: str, lexicon: Lexicon, run: StreamRun,
                         rule: g.GateRule = g.GateRule(), rolling: bool = False):
     """Start the filter job's queries: gate (or rolling rule) with its outputs, and dead letters."""
@@ -86,7 +90,10 @@ def start_filter_stream(spark: SparkSession, source: str, lexicon: Lexicon, run:
         q_gate = run.start(stream_rolling_gate(posts).writeStream.foreachBatch(
             _unit_writer(run.table("rolling_rows"))), "rolling_gate")
         return [q_dead, q_gate]
-    gated = stream_gate(posts, rule)
+    flagged = F.col("flagged")
+    gated = stream_gate(posts, rule).observe(
+        ACCEPTED_FLOW, F.count_if(~flagged).alias("rows"),
+        F.avg(F.when(~flagged, F.col("score"))).alias("mean_score"))
     gate_rows, accepted, changes = (run.table("gate_rows"), run.table("accepted_posts"),
                                     run.table("author_state_changes"))
 

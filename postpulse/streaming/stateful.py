@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,16 @@ GATE_STATE_SCHEMA = StructType([
 
 
 def _sorted_batch(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(order, kind="mergesort", ignore_index=True)
+    """One author's rows of a micro-batch, in ``order``; cheap when already in order."""
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) < 2:
+        return pdf
+    keys = [pdf[c].to_numpy() for c in reversed(order)]
+    idx = np.lexsort(keys)
+    if (idx[1:] > idx[:-1]).all():
+        return pdf
+    return pdf.take(idx)
 
 
 def _gate_fn(rule: GateRule, order: list[str], out_cols: list[str]):
@@ -36,10 +45,8 @@ def _gate_fn(rule: GateRule, order: list[str], out_cols: list[str]):
         else:
             st = GateState()
         res = fold_posts(st, pdf["_created_us"].tolist(), pdf["score"].tolist(), rule)
-        for k, v in res.items():
-            pdf[k] = v
         state.update((st.count, st.oldest, st.bias, st.seen))
-        yield pdf[out_cols]
+        yield pdf.assign(**res)[out_cols]
 
     return fn
 
@@ -94,10 +101,8 @@ def _rolling_fn(size: int, horizon_us: int, threshold: float, order: list[str],
             else:
                 means.append(None)
                 flags.append(False)
-        pdf["window_mean"] = means
-        pdf["flagged"] = flags
         state.update((created[-(size - 1):], scores[-(size - 1):]))
-        yield pdf[out_cols]
+        yield pdf.assign(window_mean=means, flagged=flags)[out_cols]
 
     return fn
 

@@ -115,3 +115,20 @@ def test_ingest_progress_stream(spark, stream_inputs):
     sj._await(sj.start_ingest_progress_stream(spark, raw, scored, run))
     want = ingest_progress(deliveries(tables.raw_posts(spark, base), tables.scored_posts(spark, base)))
     assert_same_rows(spark_frame(sj.read_ingest_progress(spark, run)), spark_frame(want), "ingest progress")
+
+
+def test_stream_observations_add_up(spark, stream_inputs):
+    base, work, staged = stream_inputs
+    lexicon = Lexicon(tables.sentiment_lexicon(spark, base))
+    run = sj.StreamRun(new_run_dir(spark, "observe-stream-test"), max_files_per_trigger=1)
+    source = _stage(work, "raw_posts", staged["raw_posts"], 4)
+    queries = sj.start_filter_stream(spark, source, lexicon, run)
+    sj._await(queries)
+    gate_query = [q for q in queries if q.name.startswith("author_gate")][0]
+    seen = [pr["observedMetrics"][sj.ACCEPTED_FLOW] for pr in gate_query.recentProgress
+            if pr["observedMetrics"].get(sj.ACCEPTED_FLOW) and pr["numInputRows"] > 0]
+    accepted = sj.read_stream_accepted(spark, run)
+    total = sum(o["rows"] for o in seen)
+    assert len(seen) >= 2 and total == accepted.count()
+    weighted = sum(o["rows"] * o["mean_score"] for o in seen if o["rows"])
+    assert abs(weighted / total - accepted.agg(F.avg("score")).first()[0]) < 1e-9
