@@ -87,3 +87,21 @@ def test_gate_matches_plain_model(spark, raw):
 
 def test_gate_order_is_creation_then_id(spark):
     assert GATE_ORDER[:2] == ["created_at", "post_id"]
+
+
+def test_bucketed_rolling_rule_equals_single_window(spark, data_root):
+    import os
+
+    from postpulse.functions.text import Lexicon
+    from postpulse.operators.posts import gate_input
+    from postpulse.operators.rolling import rolling_flags_split
+    from postpulse.sources import tables
+    from tests.support import assert_same_rows, spark_frame
+
+    base = os.path.join(data_root, "sf0.01")
+    posts_df = gate_input(tables.raw_posts(spark, base), Lexicon(tables.sentiment_lexicon(spark, base)))
+    cols = ["topic", "kafka_partition", "kafka_offset", "window_mean", "rolling_flagged"]
+    want = spark_frame(rolling_flags(posts_df).select(*cols))
+    for minutes in (1, 60 * 24):
+        assert_same_rows(spark_frame(rolling_flags_split(posts_df, bucket_minutes=minutes).select(*cols)), want,
+                         f"buckets of {minutes} minutes")
