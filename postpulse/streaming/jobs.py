@@ -188,3 +188,33 @@ def read_ingest_progress(spark: SparkSession, run: StreamRun) -> DataFrame:
     latest = offs.where(F.col("batch_id") == F.lit(newest if newest is not None else -1))
     return latest.groupBy("topic").agg(F.count("*").cast("int").alias("partitions"),
                                        F.sum(F.col("max_offset") + 1).cast("bigint").alias("next_offset_sum"))
+
+
+# ---- state read straight from the checkpoints --------------------------------------------------
+
+def read_checkpoint_scores(spark: SparkSession, run: StreamRun, user_id: int | None = None) -> DataFrame:
+    """Per-author score totals as held in the score query's checkpointed state.
+
+    Uses Spark's state data source, so it needs no output table; optionally one author.
+    """
+    state = spark.read.format("statestore").load(run.checkpoint("author_scores"))
+    fields = state.schema["value"].dataType.fieldNames()  # buffers of max(event_time), count, sum
+    df = state.select(F.col("key.user_id").alias("user_id"),
+                      F.col(f"value.{fields[0]}").alias("scored_at"),
+                      F.col(f"value.{fields[1]}").alias("total_posts"),
+                      F.col(f"value.{fields[2]}").alias("total_score"))
+    if user_id is not None:
+        df = df.where(F.col("user_id") == F.lit(user_id))
+    return df.withColumn("avg_score", F.col("total_score") / F.col("total_posts"))
+
+
+def read_checkpoint_gate_state(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Per-author gate state (remembered count, oldest time, bias, posts seen) from the gate checkpoint."""
+    state = spark.read.format("statestore").load(run.checkpoint("author_gate"))
+    value = state.schema["value"].dataType
+    s = "value.groupState" if "groupState" in value.fieldNames() else "value"
+    return state.select(F.col("key.user_id").alias("user_id"),
+                        F.col(f"{s}.count").alias("recent_posts"),
+                        F.timestamp_micros(F.col(f"{s}.oldest_us")).alias("oldest_at"),
+                        F.col(f"{s}.bias").alias("bias"),
+                        F.col(f"{s}.seen").alias("total_posts"))

@@ -132,3 +132,21 @@ def test_stream_observations_add_up(spark, stream_inputs):
     assert len(seen) >= 2 and total == accepted.count()
     weighted = sum(o["rows"] * o["mean_score"] for o in seen if o["rows"])
     assert abs(weighted / total - accepted.agg(F.avg("score")).first()[0]) < 1e-9
+
+
+def test_state_read_from_checkpoints(spark, stream_inputs):
+    base, work, staged = stream_inputs
+    run = sj.StreamRun(new_run_dir(spark, "state-read-test"))
+    sj.run_score_stream(spark, _stage(work, "scored_posts", staged["scored_posts"], 4), run)
+    want = spark_frame(sc.author_scores(sc.valid_scored(tables.scored_posts(spark, base))))
+    got = spark_frame(sj.read_checkpoint_scores(spark, run).select(
+        "user_id", "scored_at", "total_posts", "total_score", "avg_score"))
+    assert_same_rows(got, want, "checkpoint scores")
+    lexicon = Lexicon(tables.sentiment_lexicon(spark, base))
+    gate_run = sj.StreamRun(new_run_dir(spark, "gate-state-read-test"))
+    sj.run_filter_stream(spark, _stage(work, "raw_posts", staged["raw_posts"], 4), lexicon, gate_run)
+    got = sj.read_checkpoint_gate_state(spark, gate_run).select("user_id", "recent_posts", "oldest_at", "bias",
+                                                                "total_posts")
+    table = sj.current_author_state(spark, gate_run).select("user_id", "recent_posts", "oldest_at", "bias",
+                                                            "total_posts")
+    assert_same_rows(spark_frame(got), spark_frame(table), "checkpoint gate state")
