@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import has_sentence, sentence_rows
@@ -179,3 +179,30 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     from ..functions.text import score_text
     docs = tables.documents(spark, base).select("doc_id", "text")
     return score_text(docs, "text", common.lexicon(spark, base)).select("doc_id", "sentences", "score")
+
+
+def author_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per author: posts the gate sees, their share of all gate posts, and the rank by volume.
+
+    The gate folds each author's posts in one task, so the largest share is the
+    largest single task of the filter job; this sizes it before a run.
+    """
+    posts = common.gate_posts_input(spark, base)
+    per_author = posts.groupBy("user_id").agg(F.count("*").alias("posts"))
+    total = posts.agg(F.count("*").alias("n")).first()["n"] or 1
+    # Rank = 1 + authors with more posts, from a histogram of post counts: distinct
+    # counts are few (at most about sqrt(2 x rows)), so no global sort of authors is needed.
+    histogram = per_author.groupBy("posts").agg(F.count("*").alias("_authors"))
+    above = F.sum("_authors").over(Window.orderBy(F.col("posts").desc())
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = histogram.select("posts", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("volume_rank"))
+    return per_author.join(ranks, "posts").select(
+        "user_id", "posts", (F.col("posts") / F.lit(total)).alias("share"), "volume_rank")
+
+
+def accepted_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC creation day: accepted posts, their mean score and distinct authors."""
+    acc = g.accepted_posts(common.gated(spark, base))
+    return (acc.groupBy(F.to_date("created_at").alias("day"))
+            .agg(F.count("*").alias("accepted_posts"), F.avg("score").alias("avg_score"),
+                 F.count_distinct("user_id").alias("authors")))

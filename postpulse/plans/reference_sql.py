@@ -385,6 +385,17 @@ SELECT (SELECT avg(score) FROM valid WHERE event_time > TIMESTAMPTZ '2026-11-16
        (SELECT make_timestamp((floor(epoch_us(max(event_time)) / 60000000) + 1)::BIGINT * 60000000) FROM valid)
            AS latest_scored_at"""
 
+AUTHOR_ACTIVITY_SQL = f"""WITH {_SCORED_RAW},
+per_author AS (SELECT user_id, count(*)::BIGINT AS posts FROM posts GROUP BY user_id)
+SELECT user_id, posts, posts / (SELECT count(*) FROM posts) AS share,
+       rank() OVER (ORDER BY posts DESC)::INTEGER AS volume_rank
+FROM per_author"""
+
+ACCEPTED_DAILY_SENTIMENT_SQL = f"""{_GATE}
+SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS accepted_posts, avg(score) AS avg_score,
+       count(DISTINCT user_id)::BIGINT AS authors
+FROM gated WHERE NOT flagged GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "narrow_posts": NARROW_POSTS_SQL,
@@ -427,4 +438,6 @@ REFERENCE_SQL = {
     "lexicon_from_labels": LEXICON_FROM_LABELS_SQL,
     "score_documents": SCORE_DOCUMENTS_SQL,
     "dashboard": DASHBOARD_SQL,
+    "author_activity": AUTHOR_ACTIVITY_SQL,
+    "accepted_daily_sentiment": ACCEPTED_DAILY_SENTIMENT_SQL,
 }
