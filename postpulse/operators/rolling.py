@@ -7,7 +7,7 @@ Unlike the coded gate it has no reset, so it is a bounded window frame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .gate import GATE_ORDER, ACCEPTED_COLUMNS
@@ -41,7 +41,8 @@ def rolling_flags(posts: DataFrame, order: list[str] | None = None, size: int =
 
 
 def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float = 24.0, threshold: float = 1.0,
-                        bucket_minutes: int = 60) -> DataFrame:
+                        bucket_minutes: int = 60, order: list[str] | None = None,
+                        bucket: Column | None = None) -> DataFrame:
     """The rolling rule with every author split into creation-time buckets.
 
     The rule only looks back ``size - 1`` posts, so a bucket can be evaluated on
@@ -49,12 +50,16 @@ def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float =
     Those come from a small table of each bucket's last posts: in that table the
     ``size - 1`` rows before a bucket's first entry are exactly the posts the
     bucket needs. Windows then run per (author, bucket), so a very active author
-    spreads over as many tasks as it has buckets. Requires the creation-time
-    order (buckets must be monotone in the order).
+    spreads over as many tasks as it has buckets.
+
+    By default posts are in creation-time order and bucketed by ``bucket_minutes``
+    of creation time; another ``order`` needs a ``bucket`` column that never
+    decreases along it.
     """
-    order = GATE_ORDER
-    bucket_us = bucket_minutes * 60_000_000
-    keyed = posts.withColumn("_bucket", F.floor(F.unix_micros("created_at") / bucket_us).cast("bigint"))
+    order = order or GATE_ORDER
+    if bucket is None:
+        bucket = F.floor(F.unix_micros("created_at") / (bucket_minutes * 60_000_000))
+    keyed = posts.withColumn("_bucket", bucket.cast("bigint"))
     last_first = Window.partitionBy("user_id", "_bucket").orderBy(*[F.col(c).desc() for c in order])
     carried = ["_bucket", *order, "score"]
     tail = (keyed.select("user_id", *carried)
@@ -89,13 +94,17 @@ def rolling_gate_accepted_posts(posts: DataFrame) -> DataFrame:
     return rolling_flags_split(posts).where(~F.col("rolling_flagged")).select(*ACCEPTED_COLUMNS)
 
 
+# Posts per bucket when the comparison splits an author by position in the gate's sequence.
+COMPARISON_BUCKET_POSTS = 10_000
+
+
 def gate_rule_comparison(gated: DataFrame) -> DataFrame:
     """Per author: posts, coded-gate flags, rolling-rule flags and posts both flag.
 
     The rolling window runs over the gate's own per-author sequence, so identical
     replayed rows are matched by position.
     """
-    both = rolling_flags(gated, order=["gate_seq"])
+    both = rolling_flags_split(gated, order=["gate_seq"], bucket=F.floor(F.col("gate_seq") / COMPARISON_BUCKET_POSTS))
     return (both.groupBy("user_id")
             .agg(F.count("*").alias("posts"),
                  F.count_if("flagged").alias("flagged_coded"),

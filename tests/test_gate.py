@@ -105,3 +105,18 @@ def test_bucketed_rolling_rule_equals_single_window(spark, data_root):
     for minutes in (1, 60 * 24):
         assert_same_rows(spark_frame(rolling_flags_split(posts_df, bucket_minutes=minutes).select(*cols)), want,
                          f"buckets of {minutes} minutes")
+
+
+def test_comparison_split_by_sequence(spark):
+    from pyspark.sql import functions as F
+
+    from postpulse.operators.rolling import rolling_flags_split
+
+    rows = [(u, T0 + (i % 7) * H, s) for i, (u, s) in enumerate(
+        [(1, 1.0)] * 23 + [(2, -1.0)] * 9 + [(1, 0.5)] * 11 + [(2, 2.0)] * 6)]
+    gated = gate_posts(posts(spark, rows))
+    cols = ["post_id", "window_mean", "rolling_flagged"]
+    want = sorted(map(tuple, rolling_flags(gated, order=["gate_seq"]).select(*cols).collect()))
+    got = sorted(map(tuple, rolling_flags_split(gated, order=["gate_seq"], bucket=F.floor(F.col("gate_seq") / 3))
+                     .select(*cols).collect()))
+    assert got == want
