@@ -85,14 +85,19 @@ class Lexicon:
     def sentence_value(self, tokens: Column) -> Column:
         """Clamped sum of token weights (inline lexicon only).
 
-        Terms are grouped by weight; each group is a literal ``isin`` list, which
-        the optimizer turns into a prebuilt hash set, so a token costs one hash
-        probe per weight class whatever the lexicon's size.
+        Term lists are literal ``isin`` lists, which the optimizer turns into
+        prebuilt hash sets: each token costs one hash probe whatever the
+        lexicon's size, and only tokens that are terms are split by weight.
+        ``tokens`` should be a column or lambda variable, as it is read once.
         """
+        if not self.classes:
+            return F.lit(0)
+        all_terms = sorted(t for terms in self.classes.values() for t in terms)
+        # One probe per token against all weighted terms; only the few hits are split by weight.
+        hits = F.filter(tokens, _member_of(all_terms))
         total = F.lit(0)
         for weight, terms in sorted(self.classes.items()):
-            hits = F.size(F.filter(tokens, _member_of(terms)))
-            total = total + F.lit(weight) * hits
+            total = total + F.lit(weight) * F.size(F.filter(hits, _member_of(terms)))
         return F.least(F.greatest(total, F.lit(-2)), F.lit(2))
 
 
