@@ -161,12 +161,13 @@ def sentence_rows(df: DataFrame, text_col: str, keep: list[str], lexicon: Lexico
     if lexicon.inline:
         valued = out.withColumn("value", lexicon.sentence_value(F.col("tokens")).cast("int"))
     else:
-        ids = out.withColumn("_sid", F.monotonically_increasing_id())
-        weights = (ids.select("_sid", F.explode("tokens").alias("term"))
+        # A sentence's value depends only on its text: weigh each distinct sentence once, join back on it.
+        distinct = out.select(F.col("sentence").alias("_s"), F.col("tokens").alias("_t")).distinct()
+        weights = (distinct.select("_s", F.explode("_t").alias("term"))
                    .join(lexicon.table, "term", "inner")
-                   .groupBy("_sid").agg(F.sum("weight").alias("_w")))
-        valued = (ids.join(weights, "_sid", "left")
+                   .groupBy("_s").agg(F.sum("weight").alias("_w")))
+        valued = (out.join(weights, out["sentence"] == weights["_s"], "left")
                   .withColumn("value", F.least(F.greatest(F.coalesce(F.col("_w"), F.lit(0)), F.lit(-2)),
                                                F.lit(2)).cast("int"))
-                  .drop("_sid", "_w"))
+                  .drop("_s", "_w"))
     return valued.withColumn("label", class_label(F.col("value")))

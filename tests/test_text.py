@@ -64,3 +64,13 @@ def test_display_formats(spark):
     rows = df.select(plain_decimal(F.col("x")), grouped_count(F.col("n"))).collect()
     assert [tuple(r) for r in rows] == [("0.8125", "1,234,567"), ("0.00001", "0"), ("2", "12"),
                                         ("-0.1", "1,000"), (None, "999")]
+
+
+def test_sentence_rows_join_path_equals_inline(spark, lexicon):
+    texts = ["This coin is good. Markets open today.", "bad bad bad bad. good!\nterrible", "", None, "x. y", "Bad!"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id INT, text STRING")
+    cols = ["id", "position", "value", "label"]
+    inline = sorted(map(tuple, sentence_rows(df, "text", ["id"], Lexicon(lexicon)).select(*cols).collect()))
+    joined = sorted(map(tuple, sentence_rows(df, "text", ["id"], Lexicon(lexicon, max_inline_terms=0))
+                        .select(*cols).collect()))
+    assert inline == joined and len(inline) == 8
