@@ -98,7 +98,7 @@ def daily_dashboard_series(valid: DataFrame, gated: DataFrame, first_day: dt.dat
         F.max_by("flagged", "gate_seq").alias("_flag"))
     w = Window.partitionBy("user_id").orderBy("_d")
     until = F.coalesce(F.date_sub(F.lead("_d").over(w), 1), last)
-    spans = per_day.where(F.col("_flag")).withColumn("_until", until)
+    spans = per_day.withColumn("_until", until).where(F.col("_flag"))
     blocked = (spans.select(F.explode(F.sequence(F.greatest(F.col("_d"), first), F.least(F.col("_until"), last)))
                             .alias("day"))
                .groupBy("day").agg(F.count("*").alias("blocked_authors")))
