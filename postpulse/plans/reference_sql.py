@@ -62,7 +62,12 @@ _ERROR = """CASE WHEN post_id IS NULL THEN 'missing required field Id'
      WHEN user_name IS NULL THEN 'missing required field User.Name'
      WHEN created_at IS NULL THEN 'missing required field CreatedAt' END"""
 
-_SCORED_RAW = f"""{_NARROW},
+_CREATION_ORDER = "created_at, post_id, ingested_at, topic, kafka_partition, kafka_offset"
+_ARRIVAL_ORDER = "ingested_at, topic, kafka_partition, kafka_offset"
+
+
+def _scored_raw(order: str) -> str:
+    return f"""{_NARROW},
 {_LEXICON},
 {_text_ctes("narrow", "text", "rid")},
 scored AS (
@@ -71,13 +76,16 @@ scored AS (
 ),
 posts AS (
     SELECT *, epoch_us(created_at) AS t,
-           row_number() OVER (PARTITION BY user_id
-                              ORDER BY created_at, post_id, ingested_at, topic, kafka_partition, kafka_offset) AS rn
+           row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS rn
     FROM scored WHERE valid AND score IS NOT NULL
 )"""
 
+
+_SCORED_RAW = _scored_raw(_CREATION_ORDER)
+
 # The coded gate: count, oldest time and bias per author, reset of count and oldest after a flag.
-_GATE = f"""WITH RECURSIVE {_SCORED_RAW},
+def _gate(order: str) -> str:
+    return f"""WITH RECURSIVE {_scored_raw(order)},
 gate AS (
     SELECT user_id, rn, 1::BIGINT AS cnt, t AS oldest, score / 5.0::DOUBLE AS bias,
            (1 >= 5 AND t >= t - 86400000000 AND (score / 5.0::DOUBLE <= -1 OR score / 5.0::DOUBLE >= 1)) AS flagged
@@ -98,6 +106,9 @@ gated AS (
     FROM posts p JOIN gate g USING (user_id, rn)
 )"""
 
+
+_GATE = _gate(_CREATION_ORDER)
+
 _GATE_COLS = "topic, kafka_partition, kafka_offset, post_id, user_id, created_at, score, bias, recent_posts, flagged"
 _ACCEPTED_COLS = ("created_at, post_id, text, user_id, user_name, followers, score, topic, kafka_partition, "
                   "kafka_offset")
@@ -212,16 +223,45 @@ SELECT user_id, count(*)::BIGINT AS posts,
        arg_max(flagged, rn) AS should_ignore
 FROM outcomes GROUP BY user_id"""
 
-ROLLING_GATE_SQL = f"""WITH {_SCORED_RAW},
+def _rolling(order: str) -> str:
+    return f"""WITH {_scored_raw(order)},
 w AS (
     SELECT *, count(*) OVER win AS n, min(created_at) OVER win AS oldest, sum(score) OVER win AS total
     FROM posts WINDOW win AS (PARTITION BY user_id ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 )
 SELECT topic, kafka_partition, kafka_offset, post_id, user_id, created_at, score,
        CASE WHEN n = 5 THEN total / 5 END AS window_mean,
-       (n = 5 AND epoch_us(oldest) >= t - 86400000000 AND (total >= 5 - 1e-9 OR total <= -5 + 1e-9)) AS flagged
+       (n = 5 AND epoch_us(oldest) >= t - 86400000000 AND (total >= 5 - 1e-9 OR total <= -5 + 1e-9)) AS flagged,
+       text, user_name, followers
 FROM w"""
 
+
+_ROLLING_COLS = "topic, kafka_partition, kafka_offset, post_id, user_id, created_at, score, window_mean, flagged"
+
+ROLLING_GATE_SQL = f"SELECT {_ROLLING_COLS} FROM ({_rolling(_CREATION_ORDER)})"
+
+ROLLING_GATE_ACCEPTED_POSTS_SQL = f"SELECT {_ACCEPTED_COLS} FROM ({_rolling(_CREATION_ORDER)}) WHERE NOT flagged"
+
+STREAM_ROLLING_GATE_SQL = f"SELECT {_ROLLING_COLS} FROM ({_rolling(_ARRIVAL_ORDER)})"
+
+STREAM_AUTHOR_GATE_SQL = f"""{_gate(_ARRIVAL_ORDER)}
+SELECT {_GATE_COLS} FROM gated"""
+
+FILTER_POSTS_STREAM_SQL = f"""{_gate(_ARRIVAL_ORDER)}
+SELECT {_ACCEPTED_COLS} FROM gated WHERE NOT flagged"""
+
+GATE_RULE_COMPARISON_SQL = f"""{_GATE},
+w AS (
+    SELECT *, count(*) OVER win AS n, min(created_at) OVER win AS oldest5, sum(score) OVER win AS total
+    FROM gated WINDOW win AS (PARTITION BY user_id ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+)
+SELECT user_id, count(*)::BIGINT AS posts, count(*) FILTER (WHERE flagged)::BIGINT AS flagged_coded,
+       count(*) FILTER (WHERE rolling)::BIGINT AS flagged_rolling,
+       count(*) FILTER (WHERE flagged AND rolling)::BIGINT AS flagged_both
+FROM (SELECT *, (n = 5 AND epoch_us(oldest5) >= t - 86400000000 AND (total >= 5 - 1e-9 OR total <= -5 + 1e-9))
+                AS rolling FROM w)
+GROUP BY user_id"""
+
 # ---- score job ----------------------------------------------------------------------------------
 
 _VALID_SCORED = """valid AS (
@@ -254,6 +294,53 @@ SELECT make_timestamp(tick_us) AS tick, user_id,
        (sum(s) OVER w) / (sum(n) OVER w) AS avg_score, max(last) OVER w AS last_at
 FROM per_tick WINDOW w AS (PARTITION BY user_id ORDER BY tick_us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+SCORE_SNAPSHOTS_SQL = f"""WITH {_VALID_SCORED},
+per_tick AS (
+    SELECT user_id, (floor(epoch_us(event_time) / 60000000) + 1)::BIGINT * 60000000 AS tick_us,
+           count(*) AS n, sum(score) AS s, max(event_time) AS last
+    FROM valid GROUP BY ALL
+),
+changes AS (
+    SELECT user_id, tick_us, lead(tick_us) OVER (PARTITION BY user_id ORDER BY tick_us) AS next_us,
+           sum(n) OVER w AS total_posts, sum(s) OVER w AS total_score, max(last) OVER w AS last_at
+    FROM per_tick WINDOW w AS (PARTITION BY user_id ORDER BY tick_us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+bounds AS (SELECT (floor(epoch_us(max(event_time)) / 60000000) + 1)::BIGINT * 60000000 AS last_us FROM valid)
+SELECT make_timestamp(t.tick) AS tick, c.user_id, c.total_posts::BIGINT AS total_posts, c.total_score,
+       c.total_score / c.total_posts AS avg_score, c.last_at
+FROM changes c, bounds b,
+     LATERAL (SELECT unnest(range(c.tick_us, coalesce(c.next_us, b.last_us + 60000000), 60000000)) AS tick) t"""
+
+READ_SCORED_POSTS_SQL = "SELECT topic, kafka_partition, kafka_offset, record_key, ingested_at, value FROM scored_posts"
+
+# Progress at every 5-second poll: per partition, the greatest offset ingested by the poll, found by an as-of join.
+INGEST_RATE_SQL = """WITH ev AS (
+    SELECT topic, kafka_partition, kafka_offset, epoch_us(ingested_at) AS us FROM raw_posts
+),
+spans AS (
+    SELECT topic, (ceil(min(us) / 5000000) * 5000000)::BIGINT AS first_poll,
+           (ceil(max(us) / 5000000) * 5000000)::BIGINT AS last_poll
+    FROM ev GROUP BY topic
+),
+polls AS (SELECT topic, unnest(range(first_poll, last_poll + 5000000, 5000000)) AS poll FROM spans),
+parts AS (SELECT DISTINCT topic, kafka_partition FROM ev),
+running AS (
+    SELECT topic, kafka_partition, us,
+           max(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY us
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+    FROM ev
+),
+grid AS (SELECT p.topic, p.poll, q.kafka_partition FROM polls p JOIN parts q USING (topic)),
+progress AS (
+    SELECT g.topic, g.poll, sum(coalesce(r.best + 1, 0))::BIGINT AS progress
+    FROM grid g ASOF LEFT JOIN running r
+      ON g.topic = r.topic AND g.kafka_partition = r.kafka_partition AND r.us <= g.poll
+    GROUP BY g.topic, g.poll
+)
+SELECT topic, make_timestamp(poll) AS polled_at, progress,
+       (progress - lag(progress) OVER (PARTITION BY topic ORDER BY poll)) / 5.0 AS rate
+FROM progress"""
+
 LATEST_SCORE_SQL = f"""WITH {_VALID_SCORED}
 SELECT sum(score) / nullif(count(*), 0) AS score, count(DISTINCT kafka_partition)::INTEGER AS partitions_received,
        count(*)::BIGINT AS posts,
@@ -419,9 +506,24 @@ REFERENCE_SQL = {
     "post_accounting": POST_ACCOUNTING_SQL,
     "author_filter_report": AUTHOR_FILTER_REPORT_SQL,
     "rolling_gate": ROLLING_GATE_SQL,
+    "rolling_gate_accepted_posts": ROLLING_GATE_ACCEPTED_POSTS_SQL,
+    "stream_rolling_gate": STREAM_ROLLING_GATE_SQL,
+    "stream_author_gate": STREAM_AUTHOR_GATE_SQL,
+    "filter_posts_stream": FILTER_POSTS_STREAM_SQL,
+    "gate_rule_comparison": GATE_RULE_COMPARISON_SQL,
+    "filter_posts_batch": ACCEPTED_POSTS_SQL,
+    "write_accepted_posts": ACCEPTED_POSTS_SQL,
+    "observe_flow": ACCEPTED_POSTS_SQL,
     "event_time": EVENT_TIME_SQL,
     "author_totals": AUTHOR_TOTALS_SQL,
     "author_scores": AUTHOR_SCORES_SQL,
+    "author_scores_batch": AUTHOR_SCORES_SQL,
+    "author_scores_stream": AUTHOR_SCORES_SQL,
+    "stream_author_scores": AUTHOR_SCORES_SQL,
+    "score_snapshots": SCORE_SNAPSHOTS_SQL,
+    "write_score_snapshots": SCORE_SNAPSHOTS_SQL,
+    "read_scored_posts": READ_SCORED_POSTS_SQL,
+    "ingest_rate": INGEST_RATE_SQL,
     "changed_score_snapshots": CHANGED_SCORE_SNAPSHOTS_SQL,
     "latest_score": LATEST_SCORE_SQL,
     "average_score_for_days": AVERAGE_SCORE_FOR_DAYS_SQL,
@@ -433,6 +535,7 @@ REFERENCE_SQL = {
     "resume_author_scores": RESUME_AUTHOR_SCORES_SQL,
     "restore_gate_state": RESTORE_GATE_STATE_SQL,
     "ingest_progress": INGEST_PROGRESS_SQL,
+    "stream_ingest_progress": INGEST_PROGRESS_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "class_to_score": CLASS_TO_SCORE_SQL,
     "lexicon_from_labels": LEXICON_FROM_LABELS_SQL,

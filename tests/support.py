@@ -50,6 +50,8 @@ def _norm_value(v):
         return v.to_datetime64()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
@@ -67,9 +69,13 @@ def _norm_value(v):
 
 
 def _sort_key(v):
-    if isinstance(v, float):
-        return (v is None, f"{v:.6f}")
-    return (v is None, str(v))
+    if v is None:
+        return (1, 0, "")
+    if v == "NaN":
+        return (0, 2, "")
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return (0, 0, round(float(v), 6) + 0.0)
+    return (0, 1, str(v))
 
 
 def normalized_rows(df: pd.DataFrame) -> list[tuple]:
