@@ -84,12 +84,25 @@ posts AS (
 _SCORED_RAW = _scored_raw(_CREATION_ORDER)
 
 # The coded gate: count, oldest time and bias per author, reset of count and oldest after a flag.
-def _gate(order: str) -> str:
+def _gate(order: str, seeded: bool = False) -> str:
+    """The gate CTEs; ``seeded`` starts authors from the state restored from the gate change log."""
+    seeds = f"seeds AS ({RESTORE_GATE_STATE_SQL})," if seeded else ""
+    if seeded:
+        first = """FROM posts p LEFT JOIN seeds s USING (user_id),
+    LATERAL (SELECT coalesce(s.recent_posts, 0) + 1 AS cnt,
+                    CASE WHEN s.oldest_at IS NULL THEN p.t ELSE least(epoch_us(s.oldest_at), p.t) END AS oldest,
+                    coalesce(s.bias, 0.0::DOUBLE) + p.score / 5.0::DOUBLE AS bias) x
+    WHERE p.rn = 1"""
+    else:
+        first = """FROM posts p,
+    LATERAL (SELECT 1::BIGINT AS cnt, p.t AS oldest, p.score / 5.0::DOUBLE AS bias) x
+    WHERE p.rn = 1"""
     return f"""WITH RECURSIVE {_scored_raw(order)},
+{seeds}
 gate AS (
-    SELECT user_id, rn, 1::BIGINT AS cnt, t AS oldest, score / 5.0::DOUBLE AS bias,
-           (1 >= 5 AND t >= t - 86400000000 AND (score / 5.0::DOUBLE <= -1 OR score / 5.0::DOUBLE >= 1)) AS flagged
-    FROM posts WHERE rn = 1
+    SELECT p.user_id, p.rn, x.cnt::BIGINT AS cnt, x.oldest, x.bias,
+           (x.cnt >= 5 AND x.oldest >= p.t - 86400000000 AND (x.bias <= -1 OR x.bias >= 1)) AS flagged
+    {first}
     UNION ALL
     SELECT p.user_id, p.rn, x.cnt, x.oldest, x.bias,
            (x.cnt >= 5 AND x.oldest >= p.t - 86400000000 AND (x.bias <= -1 OR x.bias >= 1)) AS flagged
@@ -408,6 +421,9 @@ SELECT record_key AS user_id, v.latestTweetsTimes AS recent_times,
        v.avgLatestScore AS bias, v.shouldIgnore AS should_ignore
 FROM latest WHERE v IS NOT NULL"""
 
+RESUME_AUTHOR_GATE_SQL = f"""{_gate(_CREATION_ORDER, seeded=True)}
+SELECT {_GATE_COLS} FROM gated"""
+
 _DELIVERIES = """deliveries AS (
     SELECT topic, kafka_partition, kafka_offset, Id AS post_id FROM raw_posts
     UNION ALL
@@ -534,6 +550,7 @@ REFERENCE_SQL = {
     "read_score_state": READ_SCORE_STATE_SQL,
     "resume_author_scores": RESUME_AUTHOR_SCORES_SQL,
     "restore_gate_state": RESTORE_GATE_STATE_SQL,
+    "resume_author_gate": RESUME_AUTHOR_GATE_SQL,
     "ingest_progress": INGEST_PROGRESS_SQL,
     "stream_ingest_progress": INGEST_PROGRESS_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
