@@ -24,8 +24,17 @@ def gate_posts_input(spark: SparkSession, base: str) -> DataFrame:
     return p.drop_unscored(scored_raw(spark, base))
 
 
-def gated(spark: SparkSession, base: str, rule: g.GateRule = g.GateRule()) -> DataFrame:
-    return g.gate_posts(gate_posts_input(spark, base), rule)
+# Columns every gate run needs: identity, author, order and score.
+GATE_INPUT = ["topic", "kafka_partition", "kafka_offset", "post_id", "user_id", "created_at", "ingested_at", "score"]
+# Post content carried through the gate only when the result shows it.
+CONTENT = ["text", "user_name", "followers"]
+
+
+def gated(spark: SparkSession, base: str, rule: g.GateRule = g.GateRule(), content: bool = False) -> DataFrame:
+    """Gated posts. Without ``content`` only keys and scores go through the gate's
+    shuffle and fold, which keeps the text of every post off the network."""
+    cols = GATE_INPUT + (CONTENT if content else [])
+    return g.gate_posts(gate_posts_input(spark, base).select(*cols), rule)
 
 
 def valid_scored(spark: SparkSession, base: str) -> DataFrame:

@@ -61,11 +61,11 @@ def author_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def accepted_posts(spark: SparkSession, base: str) -> DataFrame:
-    return g.accepted_posts(common.gated(spark, base))
+    return g.accepted_posts(common.gated(spark, base, content=True))
 
 
 def flagged_posts(spark: SparkSession, base: str) -> DataFrame:
-    return g.flagged_posts(common.gated(spark, base))
+    return g.flagged_posts(common.gated(spark, base, content=True))
 
 
 def running_bias(spark: SparkSession, base: str) -> DataFrame:
@@ -110,12 +110,12 @@ def restore_gate_state(spark: SparkSession, base: str) -> DataFrame:
 
 def resume_author_gate(spark: SparkSession, base: str) -> DataFrame:
     seeds = g.restore_gate_state(tables.gate_changelog(spark, base))
-    return g.author_gate(g.gate_posts(common.gate_posts_input(spark, base), seeds=seeds))
+    return g.author_gate(g.gate_posts(common.gate_posts_input(spark, base).select(*common.GATE_INPUT), seeds=seeds))
 
 
 def accepted_author_averages(spark: SparkSession, base: str) -> DataFrame:
     """Each author's average sentiment once their flagged posts are removed."""
-    acc = g.accepted_posts(common.gated(spark, base))
+    acc = common.gated(spark, base).where(~F.col("flagged"))
     return (acc.groupBy("user_id")
             .agg(F.count("*").alias("accepted_posts"), F.sum("score").alias("total_score"))
             .withColumn("avg_score", F.col("total_score") / F.col("accepted_posts")))
@@ -131,7 +131,7 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
     early = scored.where(~F.col("valid") | ~has_sentence(F.col("text"))).select(
         "topic", "kafka_partition", "user_id", "score",
         F.when(~F.col("valid"), "dead_letter").otherwise("unscored").alias("outcome"))
-    gated = g.gate_posts(p.drop_unscored(scored))
+    gated = g.gate_posts(p.drop_unscored(scored).select(*common.GATE_INPUT))
     late = gated.select("topic", "kafka_partition", "user_id", "score",
                         F.when(F.col("flagged"), "flagged").otherwise("accepted").alias("outcome"))
     return early.unionByName(late)
@@ -159,7 +159,7 @@ def author_filter_report(spark: SparkSession, base: str) -> DataFrame:
         "user_id", "score", F.lit(None).cast("bigint").alias("gate_seq"),
         F.lit(None).cast("boolean").alias("flagged"),
         F.when(~F.col("valid"), "dead_letter").otherwise("unscored").alias("outcome"))
-    gated = g.gate_posts(p.drop_unscored(scored))
+    gated = g.gate_posts(p.drop_unscored(scored).select(*common.GATE_INPUT))
     late = gated.select("user_id", "score", "gate_seq", "flagged",
                         F.when(F.col("flagged"), "flagged").otherwise("accepted").alias("outcome"))
     rows = early.unionByName(late)
@@ -202,7 +202,7 @@ def author_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def accepted_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC creation day: accepted posts, their mean score and distinct authors."""
-    acc = g.accepted_posts(common.gated(spark, base))
+    acc = common.gated(spark, base).where(~F.col("flagged"))
     return (acc.groupBy(F.to_date("created_at").alias("day"))
             .agg(F.count("*").alias("accepted_posts"), F.avg("score").alias("avg_score"),
                  F.count_distinct("user_id").alias("authors")))

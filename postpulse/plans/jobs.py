@@ -94,7 +94,7 @@ def filter_posts_batch(spark: SparkSession, base: str) -> DataFrame:
 def write_accepted_posts(spark: SparkSession, base: str) -> DataFrame:
     """Write accepted posts day by day and read the table back."""
     folder = new_run_dir(spark, "accepted-posts")
-    accepted = g.accepted_posts(common.gated(spark, base))
+    accepted = g.accepted_posts(common.gated(spark, base, content=True))
     write_accepted(accepted, folder)
     return read_accepted(spark, folder)
 
@@ -174,6 +174,6 @@ def observe_flow(df: DataFrame, observation: Observation | str) -> DataFrame:
 
 def observe_accepted_flow(spark: SparkSession, base: str) -> DataFrame:
     obs = Observation("accepted_flow")
-    df = observe_flow(g.accepted_posts(common.gated(spark, base)), obs)
+    df = observe_flow(g.accepted_posts(common.gated(spark, base, content=True)), obs)
     df.flow_observation = obs
     return df
