@@ -77,10 +77,15 @@ def _unit_writer(table_dir: str):
 # rows accepted in the trigger and their mean score.
 ACCEPTED_FLOW = "accepted_flow"
 
-def start_filter_stream(spark: SparkSession, source: str, lexicon: Lexicon, run: StreamRun,
+def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: Lexicon, run: StreamRun,
                         rule: g.GateRule = g.GateRule(), rolling: bool = False):
-    """Start the filter job's queries: gate (or rolling rule) with its outputs, and dead letters."""
-    raw = read_stream(spark, source, "raw_posts", max_files_per_trigger=run.max_files_per_trigger)
+    """Start the filter job's queries: gate (or rolling rule) with its outputs, and dead letters.
+
+    ``source`` is a folder of raw post files, or a streaming DataFrame already in
+    the raw_posts shape (for example Kafka records through ``kafka.decode_raw_posts``).
+    """
+    raw = source if isinstance(source, DataFrame) else read_stream(
+        spark, source, "raw_posts", max_files_per_trigger=run.max_files_per_trigger)
     scored = p.scored_narrow_posts(raw, lexicon)
     dead = p.dead_letter_rows(scored.where(~F.col("valid")))
     q_dead = run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=filter"))),
@@ -139,9 +144,14 @@ def read_stream_dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ---- score job --------------------------------------------------------------------------------
 
-def start_score_stream(spark: SparkSession, source: str, run: StreamRun):
-    """Start the score job's queries: per-author totals (complete output each trigger) and dead letters."""
-    scored = read_stream(spark, source, "scored_posts", max_files_per_trigger=run.max_files_per_trigger)
+def start_score_stream(spark: SparkSession, source: str | DataFrame, run: StreamRun):
+    """Start the score job's queries: per-author totals (complete output each trigger) and dead letters.
+
+    ``source`` is a folder of scored-post files or a streaming DataFrame in the
+    scored_posts shape (for example through ``kafka.decode_scored_posts``).
+    """
+    scored = source if isinstance(source, DataFrame) else read_stream(
+        spark, source, "scored_posts", max_files_per_trigger=run.max_files_per_trigger)
     q_dead = run.start(dl.score_dead_letters(scored).writeStream.foreachBatch(
         _unit_writer(run.table("dead_letters/stage=score"))), "score_dead_letters")
     totals = sc.author_scores_stream(sc.valid_scored(scored))
