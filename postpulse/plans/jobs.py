@@ -43,27 +43,27 @@ class FilterJobOutput:
         return f"{self.folder}/author_state"
 
 
-def write_accepted(accepted: DataFrame, table_dir: str) -> None:
+def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet") -> None:
     """Append-safe write of accepted posts, one partition per creation day.
 
     Dynamic partition overwrite makes a retried day replace its own rows; the
     day partitions also let date-bounded dashboard reads prune files.
     """
     sinks.write_partitioned(accepted.withColumn("created_date", F.to_date("created_at")), table_dir,
-                            ["created_date"])
+                            ["created_date"], fmt)
 
 
-def read_accepted(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_units(spark, table_dir, schemas.ACCEPTED_POSTS_DDL, "created_date", "DATE")
+def read_accepted(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
+    return sinks.read_units(spark, table_dir, schemas.ACCEPTED_POSTS_DDL, "created_date", "DATE", fmt)
 
 
-def write_dead_letters(dead: DataFrame, table_dir: str) -> None:
-    sinks.write_partitioned(dead, table_dir, ["stage"])
+def write_dead_letters(dead: DataFrame, table_dir: str, fmt: str = "parquet") -> None:
+    sinks.write_partitioned(dead, table_dir, ["stage"], fmt)
 
 
-def read_dead_letters(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_dead_letters(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
     df = sinks.read_units(spark, table_dir, schemas.DEAD_LETTERS_DDL.replace("stage STRING, ", ""), "stage",
-                          "STRING", keep_unit=True)
+                          "STRING", fmt, keep_unit=True)
     return df.select(*[f.name for f in schemas.ddl_schema(schemas.DEAD_LETTERS_DDL).fields])
 
 

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from .schemas import ddl_schema
 
+# Avro files through the built-in file format class, which works where the short name is not registered.
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+
+
+def file_format(name: str) -> str:
+    """Spark format for a table format name: parquet (default), json, orc or avro."""
+    return AVRO if name == "avro" else name
+
 
 def write_unit(df: DataFrame, table_dir: str, unit_col: str, unit_value, fmt: str = "parquet") -> None:
     """Replace the rows of one unit (``unit_col=unit_value``) of a table folder."""
-    df.write.mode("overwrite").format(fmt).save(f"{table_dir.rstrip('/')}/{unit_col}={unit_value}")
+    df.write.mode("overwrite").format(file_format(fmt)).save(f"{table_dir.rstrip('/')}/{unit_col}={unit_value}")
 
 
 def write_partitioned(df: DataFrame, table_dir: str, partition_cols: Iterable[str],
@@ -24,7 +32,7 @@ def write_partitioned(df: DataFrame, table_dir: str, partition_cols: Iterable[st
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
-       .format(fmt)
+       .format(file_format(fmt))
        .save(table_dir))
 
 
@@ -33,7 +41,7 @@ def read_units(spark: SparkSession, table_dir: str, ddl: str, unit_col: str,
     """Read back a table written unit by unit; an empty table when nothing was written."""
     schema = ddl_schema(f"{ddl}, {unit_col} {unit_type}")
     try:
-        df = spark.read.schema(schema).format(fmt).load(table_dir)
+        df = spark.read.schema(schema).format(file_format(fmt)).load(table_dir)
     except Exception as exc:  # a folder with no unit yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise

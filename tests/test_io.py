@@ -66,3 +66,15 @@ def test_transcode_round_trip(spark):
         assert len(r["key"]) == 8 and r["key_back"] == v[3]
         assert (r["created_at"], r["post_id"], r["text"], r["user_id"], r["user_name"], r["followers"]) == v[:6]
         assert (r["score"] == v[6]) or (r["score"] is None and v[6] is None) or (r["score"] != r["score"])
+
+
+def test_avro_tables_round_trip(spark):
+    folder = new_run_dir(spark, "test-avro")
+    df = spark.createDataFrame(ACCEPTED_ROWS, ACCEPTED_DDL)
+    write_accepted(df, f"{folder}/accepted", fmt="avro")
+    write_accepted(df, f"{folder}/accepted", fmt="avro")
+    assert sorted(map(tuple, read_accepted(spark, f"{folder}/accepted", fmt="avro").collect())) == sorted(ACCEPTED_ROWS)
+    dead = score_dead_letters(scored(spark))
+    write_dead_letters(dead, f"{folder}/dead", fmt="avro")
+    assert sorted(map(tuple, read_dead_letters(spark, f"{folder}/dead", fmt="avro").collect())) == sorted(
+        map(tuple, dead.collect()))
