@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import grouped_count, labelled_score, plain_decimal, score_band
-from .scores import DEFAULT_AS_OF, UTC, _first_tick_us, _ts_literal
+from .scores import DEFAULT_AS_OF, _first_tick_us, _ts_literal
 
 WINDOW_FIRST_DAY = dt.date(2026, 11, 2)
 WINDOW_LAST_DAY = dt.date(2026, 11, 15)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import gate as g
 from ..operators.rolling import ROLLING_COLUMNS
 from ..session import new_run_dir
-from ..sources.tables import sentiment_lexicon, table_path
+from ..sources.tables import table_path
 from ..streaming import jobs as sj
 from . import common
 
@@ -59,5 +59,3 @@ def stream_ingest_progress(spark: SparkSession, base: str) -> DataFrame:
                                               table_path(base, "scored_posts"), run))
     return sj.read_ingest_progress(spark, run)
 
-
-__all__ = ["sentiment_lexicon"]
