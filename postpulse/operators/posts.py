@@ -48,8 +48,16 @@ def validation_error(df: DataFrame | None = None) -> Column:
     return err
 
 
+def is_valid() -> Column:
+    """All required fields present, as a conjunction of null tests the Parquet scan can take as filters."""
+    cond = F.lit(True)
+    for col, _ in REQUIRED_FIELDS:
+        cond = cond & F.col(col).isNotNull()
+    return cond
+
+
 def with_validation(narrowed: DataFrame) -> DataFrame:
-    return narrowed.withColumn("error", validation_error()).withColumn("valid", F.col("error").isNull())
+    return narrowed.withColumn("error", validation_error()).withColumn("valid", is_valid())
 
 
 def validate_posts(raw: DataFrame) -> DataFrame:

@@ -46,3 +46,9 @@ def test_filter_job_rerun_writes_same_tables(spark, data_root):
     jobs.run_filter_job(spark, raw, lexicon, folder)
     assert sorted(map(tuple, jobs.read_accepted(spark, out.accepted_posts).collect())) == first
     assert jobs.read_dead_letters(spark, out.dead_letters).count() == dead_first
+
+
+def test_gate_input_filters_reach_the_scan(spark, data_root):
+    plan = filter_queries.author_gate(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(Id), IsNotNull(Text), IsNotNull(User.Id), IsNotNull(User.Name)" in plan
