@@ -74,3 +74,15 @@ def test_sentence_rows_join_path_equals_inline(spark, lexicon):
     joined = sorted(map(tuple, sentence_rows(df, "text", ["id"], Lexicon(lexicon, max_inline_terms=0))
                         .select(*cols).collect()))
     assert inline == joined and len(inline) == 8
+
+
+def test_plain_decimal_is_shortest_round_trip(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [rng.uniform(-2, 2) for _ in range(3000)] + [i / 7 for i in range(1, 100)] + [0.1, 1 / 3, 2.5]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    for r in df.select("x", plain_decimal(F.col("x")).alias("s")).collect():
+        want = repr(r["x"])
+        want = want[:-2] if want.endswith(".0") else want
+        assert r["s"] == want and float(r["s"]) == r["x"]
