@@ -42,6 +42,15 @@ class StreamRun:
     processing_time: str | None = None
     max_files_per_trigger: int | None = None
 
+    @classmethod
+    def every(cls, folder: str, interval: str = "1 minute", max_files_per_trigger: int | None = None) -> "StreamRun":
+        """A continuously running job triggered every ``interval`` of processing time.
+
+        For the score job this is its emission schedule: every trigger writes a
+        snapshot of every known author's totals.
+        """
+        return cls(folder, available_now=False, processing_time=interval, max_files_per_trigger=max_files_per_trigger)
+
     def checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 

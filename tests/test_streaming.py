@@ -150,3 +150,9 @@ def test_state_read_from_checkpoints(spark, stream_inputs):
     table = sj.current_author_state(spark, gate_run).select("user_id", "recent_posts", "oldest_at", "bias",
                                                             "total_posts")
     assert_same_rows(spark_frame(got), spark_frame(table), "checkpoint gate state")
+
+
+def test_scheduled_run_settings():
+    run = sj.StreamRun.every("/shared/jobs/score", "1 minute")
+    assert (run.available_now, run.processing_time) == (False, "1 minute")
+    assert run.checkpoint("author_scores") == "/shared/jobs/score/checkpoints/author_scores"
