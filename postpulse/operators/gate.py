@@ -174,7 +174,7 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
     ``seeds`` (user_id, recent_posts, oldest_at, bias) gives authors a starting
     state restored from an earlier run.
     """
-    ship_python_code()
+    ship_python_code(posts.sparkSession)
     order = order or GATE_ORDER
     passthrough = posts.columns
     prepared = (posts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -69,26 +70,24 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never-used folder under the work root for one run of one job."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a fresh, never-used folder under the work root for one run of one job."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_python_code() -> None:
-    """Send this package's Python functions to executors by value.
+_SHIPPED: set[str] = set()
 
-    The few operators that run Python on executors (the ordered gate fold and
-    the streaming state functions) then work without the package being
-    installed on worker machines.
-    """
-    import sys
 
-    from pyspark import cloudpickle
+def ship_python_code(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, as a zip file.
 
-    pkg = sys.modules[__name__.split(".")[0]]
-    try:
-        cloudpickle.register_pickle_by_value(pkg)
-    except ValueError:
-        pass
+    Operators that run Python on executors then work without the package being
+    installed on worker machines.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root, name = os.path.split(package)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), name), "zip", root, name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

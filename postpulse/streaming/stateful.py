@@ -57,7 +57,7 @@ def stream_gate(posts: DataFrame, rule: GateRule = GateRule(), order: list[str]
     Within a micro-batch an author's rows are sorted by ``order`` before the
     fold; across batches the three state numbers live in the checkpoint.
     """
-    ship_python_code()
+    ship_python_code(posts.sparkSession)
     order = order or ARRIVAL_ORDER
     passthrough = posts.columns
     prepared = posts.withColumn("_created_us", F.unix_micros("created_at"))
@@ -110,7 +110,7 @@ def _rolling_fn(size: int, horizon_us: int, threshold: float, order: list[str],
 def stream_rolling_gate(posts: DataFrame, size: int = 5, horizon_hours: float = 24.0, threshold: float = 1.0,
                         order: list[str] | None = None) -> DataFrame:
     """The rolling five-post rule over a stream, keeping each author's last posts in state."""
-    ship_python_code()
+    ship_python_code(posts.sparkSession)
     order = order or ARRIVAL_ORDER
     prepared = posts.withColumn("_created_us", F.unix_micros("created_at"))
     out_schema = StructType(list(prepared.schema.fields) + ROLLING_FIELDS)
