@@ -11,20 +11,32 @@ from .common import save_and_read
 def connected_components(links: DataFrame) -> DataFrame:
     """Least node reachable from every node of ``links(a, b)``: columns node, component.
 
-    Each step gives every node the least label among its neighbours and then that label's
-    own label, so the number of steps grows with the logarithm of the longest path. Links
-    and labels stay distributed; each step's labels are a table in the shared work folder.
+    Each round points every node to its least neighbour, follows the pointers to their ends, and
+    goes on with the links between those ends, at most half as many nodes as before. All tables stay
+    distributed and are kept in the shared work folder.
     """
-    both = save_and_read(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels = save_and_read(both.groupBy(F.col("a").alias("node"))
-                           .agg(F.least(F.col("a"), F.min("b")).alias("component")), "labels")
+    ordered = lambda df: df.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = save_and_read(ordered(links), "links")
+    rounds = []
+    while not rounds or not left.isEmpty():
+        both = left.select(F.col("a").alias("node"), "b").union(left.select("b", "a"))
+        ends = _follow(save_and_read(both.groupBy("node").agg(F.least("node", F.min("b")).alias("component")), "ends"))
+        rounds.append(ends)
+        of = lambda name: ends.select(F.col("node").alias(name), F.col("component").alias(f"{name}_end"))
+        left = save_and_read(ordered(left.join(of("a"), "a").join(of("b"), "b").select(
+            F.col("a_end").alias("a"), F.col("b_end").alias("b"))), "links")
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("node").alias("component"), F.col("component").alias("last"))
+        found = rounds.pop().join(later, "component", "left").select("node", F.coalesce("last", "component").alias("component"))
+    return found
+
+
+def _follow(pointers: DataFrame) -> DataFrame:
+    """Replace each node's pointer by the end of its chain, doubling the distance each time."""
     while True:
-        seen = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("least")))
-        near = (labels.join(seen, labels["node"] == seen["a"])
-                .select("node", F.col("component").alias("old"), F.least("component", "least").alias("near")))
-        own = labels.select(F.col("node").alias("near"), F.col("component").alias("beyond"))
-        step = save_and_read(near.join(own, "near").select("node", "old", F.least("near", "beyond").alias("component")),
-                             "labels")
-        labels = step.select("node", "component")
-        if step.where("old <> component").isEmpty():
-            return labels
+        beyond = pointers.select(F.col("node").alias("component"), F.col("component").alias("beyond"))
+        step = save_and_read(pointers.join(beyond, "component"), "ends")
+        if step.where("component <> beyond").isEmpty():
+            return pointers
+        pointers = step.select("node", F.col("beyond").alias("component"))
