@@ -33,7 +33,7 @@ from .words import hash_words, mix
 #: What ends a text; it is a token like any other, and the context of a first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens in one block of documents, and tokens for which the model has one part.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 PART_TOKENS = 3_000_000
 PRIOR = 20.0
 #: Bytes stand for logarithms of pair counts in steps of this size; 0 stands for an unseen pair.
