@@ -86,7 +86,8 @@ def daily_dashboard_series(valid: DataFrame, gated: DataFrame, first_day: dt.dat
     buckets = valid.groupBy(bucket.alias("_b")).agg(F.count("*").alias("_n"), F.sum("score").alias("_s"))
 
     def spread(lo, hi, name):
-        return (buckets.select(F.explode(F.sequence(F.greatest(lo, first), F.least(hi, last))).alias("day"),
+        return (buckets.where(F.greatest(lo, first) <= F.least(hi, last))
+                .select(F.explode(F.sequence(F.greatest(lo, first), F.least(hi, last))).alias("day"),
                                "_n", "_s")
                 .groupBy("day").agg(F.sum("_n").alias(f"{name}_n"), F.sum("_s").alias(f"{name}_s")))
 
@@ -99,7 +100,8 @@ def daily_dashboard_series(valid: DataFrame, gated: DataFrame, first_day: dt.dat
     w = Window.partitionBy("user_id").orderBy("_d")
     until = F.coalesce(F.date_sub(F.lead("_d").over(w), 1), last)
     spans = per_day.withColumn("_until", until).where(F.col("_flag"))
-    blocked = (spans.select(F.explode(F.sequence(F.greatest(F.col("_d"), first), F.least(F.col("_until"), last)))
+    blocked = (spans.where(F.greatest(F.col("_d"), first) <= F.least(F.col("_until"), last))
+               .select(F.explode(F.sequence(F.greatest(F.col("_d"), first), F.least(F.col("_until"), last)))
                             .alias("day"))
                .groupBy("day").agg(F.count("*").alias("blocked_authors")))
 

@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from ..session import ship_python_code
 
@@ -190,6 +190,10 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
             F.unix_micros("oldest_at").alias("_seed_oldest_us"),
             F.col("bias").cast("double").alias("_seed_bias"),
         ).withColumn("_seed", F.lit(True))
+        # A null would turn a whole batch of 64-bit ids into doubles.
+        for field in posts.schema.fields:
+            if field.name != "user_id" and isinstance(field.dataType, IntegralType):
+                seed_rows = seed_rows.withColumn(field.name, F.lit(0).cast(field.dataType))
         prepared = prepared.unionByName(seed_rows, allowMissingColumns=True)
     in_schema = prepared.schema
     out_schema = StructType(list(in_schema.fields) + GATE_FIELDS)

@@ -61,7 +61,7 @@ def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float =
         bucket = F.floor(F.unix_micros("created_at") / (bucket_minutes * 60_000_000))
     keyed = posts.withColumn("_bucket", bucket.cast("bigint"))
     last_first = Window.partitionBy("user_id", "_bucket").orderBy(*[F.col(c).desc() for c in order])
-    carried = ["_bucket", *order, "score"]
+    carried = list(dict.fromkeys(["_bucket", *order, "created_at", "score"]))
     tail = (keyed.select("user_id", *carried)
             .withColumn("_rank", F.row_number().over(last_first))
             .where(F.col("_rank") <= size - 1)
@@ -74,7 +74,7 @@ def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float =
              .select("user_id", F.col("_bucket").alias("_for_bucket"), F.explode("_before").alias("h"))
              .where(F.col("h._bucket") < F.col("_for_bucket"))
              .select("user_id", F.col("_for_bucket").alias("_bucket"),
-                     *[F.col(f"h.{c}").alias(c) for c in order], F.col("h.score").alias("score"))
+                     *[F.col(f"h.{c}").alias(c) for c in carried[1:]])
              .withColumn("_halo", F.lit(True)))
     rows = keyed.withColumn("_halo", F.lit(False)).unionByName(halos, allowMissingColumns=True)
     w = Window.partitionBy("user_id", "_bucket").orderBy(*order).rowsBetween(-(size - 1), Window.currentRow)

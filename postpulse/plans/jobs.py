@@ -43,27 +43,23 @@ class FilterJobOutput:
         return f"{self.folder}/author_state"
 
 
-def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet") -> None:
-    """Append-safe write of accepted posts, one partition per creation day.
-
-    Dynamic partition overwrite makes a retried day replace its own rows; the
-    day partitions also let date-bounded dashboard reads prune files.
-    """
-    sinks.write_partitioned(accepted.withColumn("created_date", F.to_date("created_at")), table_dir,
-                            ["created_date"], fmt)
+def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet", batch_id: int = 0) -> None:
+    """Write one batch of accepted posts; a batch written again replaces its own rows and no others."""
+    sinks.write_unit(accepted, table_dir, "batch_id", batch_id, fmt)
 
 
 def read_accepted(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
-    return sinks.read_units(spark, table_dir, schemas.ACCEPTED_POSTS_DDL, "created_date", "DATE", fmt)
+    return sinks.read_units(spark, table_dir, schemas.ACCEPTED_POSTS_DDL, "batch_id", "BIGINT", fmt)
 
 
-def write_dead_letters(dead: DataFrame, table_dir: str, fmt: str = "parquet") -> None:
-    sinks.write_partitioned(dead, table_dir, ["stage"], fmt)
+def write_dead_letters(dead: DataFrame, table_dir: str, fmt: str = "parquet", batch_id: int = 0) -> None:
+    """Write one batch of rejects, split by stage; a batch written again replaces its own rows and no others."""
+    sinks.write_partitioned(dead.withColumn("batch_id", F.lit(batch_id)), table_dir, ["stage", "batch_id"], fmt)
 
 
 def read_dead_letters(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
     df = sinks.read_units(spark, table_dir, schemas.DEAD_LETTERS_DDL.replace("stage STRING, ", ""), "stage",
-                          "STRING", fmt, keep_unit=True)
+                          "STRING", fmt, keep_unit=True).drop("batch_id")
     return df.select(*[f.name for f in schemas.ddl_schema(schemas.DEAD_LETTERS_DDL).fields])
 
 
@@ -128,11 +124,17 @@ class ScoreJobOutput:
 def write_snapshots(snapshots: DataFrame, table_dir: str) -> None:
     """Snapshot rows grouped by tick, stored one partition per tick day.
 
-    A tick is rewritten by rewriting its day: dynamic partition overwrite
-    replaces exactly the days present in the written rows, so writing the same
-    ticks again never duplicates them. Day partitions keep the file count
-    proportional to days, not minutes.
+    A tick written again replaces its own rows: the other stored ticks of its day
+    are written back with it. Day partitions keep the file count proportional to
+    days, not minutes.
     """
+    stored = read_snapshots(snapshots.sparkSession, table_dir)
+    if not stored.isEmpty():
+        ticks = snapshots.select("tick").distinct()
+        days = ticks.select(F.to_date("tick").alias("tick_date")).distinct()
+        others = (stored.join(ticks, "tick", "left_anti").withColumn("tick_date", F.to_date("tick"))
+                  .join(days, "tick_date", "left_semi").drop("tick_date"))
+        snapshots = snapshots.unionByName(others.select(*snapshots.columns))
     sinks.write_partitioned(snapshots.withColumn("tick_date", F.to_date("tick")), table_dir, ["tick_date"])
 
 

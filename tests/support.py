@@ -90,6 +90,8 @@ def _same(x, y) -> bool:
         return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    if isinstance(x, int) and isinstance(y, int):
+        return x == y
     if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
         return math.isclose(float(x), float(y), rel_tol=1e-12)
     return x == y

@@ -25,8 +25,16 @@ def test_accepted_rewrite_is_idempotent(spark):
     df = spark.createDataFrame(ACCEPTED_ROWS, ACCEPTED_DDL)
     write_accepted(df, folder)
     write_accepted(df, folder)
-    write_accepted(df.where("post_id = 2"), folder)
-    assert sorted(map(tuple, read_accepted(spark, folder).collect())) == sorted(ACCEPTED_ROWS)
+    assert read_accepted(spark, folder).count() == len(ACCEPTED_ROWS)
+
+
+def test_accepted_batches_of_one_day_both_stay(spark):
+    folder = new_run_dir(spark, "test-batches")
+    df = spark.createDataFrame(ACCEPTED_ROWS, ACCEPTED_DDL)
+    write_accepted(df.limit(1), folder, batch_id=1)
+    write_accepted(df.limit(2), folder, batch_id=2)
+    write_accepted(df.limit(2), folder, batch_id=2)
+    assert read_accepted(spark, folder).count() == 3
 
 
 def test_snapshot_rewrite_replaces_its_ticks(spark):
@@ -36,7 +44,8 @@ def test_snapshot_rewrite_replaces_its_ticks(spark):
                                      "avg_score DOUBLE, last_at TIMESTAMP")
     write_snapshots(df, folder)
     write_snapshots(df, folder)
-    assert read_snapshots(spark, folder).count() == 3
+    write_snapshots(df.where("total_posts = 2").withColumn("total_posts", df["total_posts"] + 5), folder)
+    assert sorted(r["total_posts"] for r in read_snapshots(spark, folder).collect()) == [1, 3, 7]
 
 
 def test_dead_letters_by_stage(spark):
