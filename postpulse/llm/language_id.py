@@ -97,8 +97,9 @@ def fit(present: np.ndarray, labels: list[str], landmarks: int, ridge: float = 1
 def train_language_model(docs: DataFrame, allowed: Column, per_language: int = 400, landmarks: int = 60) -> LanguageModel:
     """Learn from about ``per_language`` documents of every non-null ``lang`` for which ``allowed`` holds.
 
-    The sample is drawn by a hash of the rows, so every language is covered however rare; the
-    driver receives only the sample's presence bits, about 3 kB a document.
+    The sample is drawn by a hash of the rows, so every language is covered however rare. A text
+    that many rows repeat counts once in it, so its size stays bounded; the driver receives only
+    the sample's presence bits, about 3 kB a document.
     """
     rows = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -106,6 +107,7 @@ def train_language_model(docs: DataFrame, allowed: Column, per_language: int = 4
         return fit(np.zeros((0, SLOTS), np.uint8), [], landmarks)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     drawn = rows.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    drawn = drawn.dropDuplicates(["lang", "text"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
