@@ -6,9 +6,9 @@ they hold a letter or digit. Tokens are maximal runs of Unicode letters,
 lower-cased. A sentence's value is the sum of its tokens' lexicon weights clamped
 to [-2, 2]; a text's score is the unweighted mean of its sentence values.
 
-With a lexicon of bounded size the weights travel inside the plan as a literal
-map, so scoring is a per-row projection fused into the scan stage with no
-shuffle. A larger lexicon is joined instead (see :func:`score_text`).
+The lexicon is a small table whose size does not grow with the posts. Its weighted
+terms travel inside the plan as literal sets, so scoring is a per-row projection
+fused into the scan stage, with no shuffle, and works alike in batches and streams.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ HAS_WORD = r"[\p{L}\p{Nd}]"
 # A token is a maximal run of Unicode letters.
 LETTER_RUN = r"\p{L}+"
 
-# Largest lexicon carried inside the plan as literals; larger ones are joined on tokens.
-MAX_INLINE_TERMS = 1_000
-
 
 def sentence_pieces(text: Column) -> Column:
     """array<string> of the sentences of ``text`` (null for a null text)."""
@@ -66,24 +63,17 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 class Lexicon:
-    """A term-weight lexicon prepared for scoring.
-
-    When the lexicon has at most ``max_inline_terms`` weighted terms (checked
-    with a bounded fetch) it is carried inside the plan as literal term sets and
-    ``inline`` is true; otherwise scoring falls back to a join on tokens.
-    """
+    """A term-weight lexicon prepared for scoring: its weighted terms by weight."""
 
-    def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        self.table = normalized_lexicon(lexicon)
-        rows = self.table.where(F.col("weight") != 0).limit(max_inline_terms + 1).collect()
-        self.inline = len(rows) <= max_inline_terms
+    def __init__(self, lexicon: DataFrame):
+        rows = normalized_lexicon(lexicon).where(F.col("weight") != 0).collect()
         self.classes: dict[int, list[str]] = {}
-        if self.inline:
-            for r in sorted(rows, key=lambda r: r["term"]):
+        for r in sorted(rows, key=lambda r: r["term"] or ""):
+            if r["term"] is not None:
                 self.classes.setdefault(int(r["weight"]), []).append(r["term"])
 
     def sentence_value(self, tokens: Column) -> Column:
-        """Clamped sum of token weights (inline lexicon only).
+        """Clamped sum of token weights.
 
         Term lists are literal ``isin`` lists, which the optimizer turns into
         prebuilt hash sets: each token costs one hash probe whatever the
@@ -118,35 +108,13 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon,
 
     The score is null when the text has no sentence (never NaN).
     """
-    if lexicon.inline:
-        token_lists = F.transform(sentence_pieces(F.col(text_col)), sentence_tokens)
-        values = F.transform(token_lists, lexicon.sentence_value)
-        with_values = df.withColumn("_sentence_values", values)
-        n, score = _score_from_values(F.col("_sentence_values"))
-        return (with_values.withColumn(sentences_col, n)
-                .withColumn(score_col, score)
-                .drop("_sentence_values"))
-    return _score_text_by_join(df, text_col, lexicon, sentences_col, score_col)
-
-
-def _score_text_by_join(df: DataFrame, text_col: str, lexicon: Lexicon,
-                        sentences_col: str, score_col: str) -> DataFrame:
-    """Scoring for a lexicon too large to inline: each distinct text is split,
-    its tokens joined to the lexicon, and the result joined back on the text."""
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    sentences = texts.select("_text", F.posexplode(sentence_pieces(F.col("_text"))).alias("_pos", "_sentence"))
-    tokens = sentences.select("_text", "_pos", F.explode_outer(sentence_tokens(F.col("_sentence"))).alias("term"))
-    weighted = tokens.join(lexicon.table, "term", "left")
-    per_sentence = (weighted.groupBy("_text", "_pos")
-                    .agg(F.least(F.greatest(F.coalesce(F.sum("weight"), F.lit(0)), F.lit(-2)), F.lit(2))
-                         .alias("_value")))
-    per_text = (per_sentence.groupBy("_text")
-                .agg(F.count("*").cast("int").alias("_n"), F.sum("_value").alias("_total")))
-    joined = df.join(per_text, df[text_col].eqNullSafe(per_text["_text"]), "left")
-    return (joined
-            .withColumn(sentences_col, F.coalesce(F.col("_n"), F.lit(0)).cast("int"))
-            .withColumn(score_col, F.try_divide(F.col("_total").cast("double"), F.col("_n").cast("double")))
-            .drop("_text", "_n", "_total"))
+    token_lists = F.transform(sentence_pieces(F.col(text_col)), sentence_tokens)
+    values = F.transform(token_lists, lexicon.sentence_value)
+    with_values = df.withColumn("_sentence_values", values)
+    n, score = _score_from_values(F.col("_sentence_values"))
+    return (with_values.withColumn(sentences_col, n)
+            .withColumn(score_col, score)
+            .drop("_sentence_values"))
 
 
 def sentence_rows(df: DataFrame, text_col: str, keep: list[str], lexicon: Lexicon | None = None) -> DataFrame:
@@ -158,16 +126,5 @@ def sentence_rows(df: DataFrame, text_col: str, keep: list[str], lexicon: Lexico
     if lexicon is None:
         return out
     from .labels import class_label
-    if lexicon.inline:
-        valued = out.withColumn("value", lexicon.sentence_value(F.col("tokens")).cast("int"))
-    else:
-        # A sentence's value depends only on its text: weigh each distinct sentence once, join back on it.
-        distinct = out.select(F.col("sentence").alias("_s"), F.col("tokens").alias("_t")).distinct()
-        weights = (distinct.select("_s", F.explode("_t").alias("term"))
-                   .join(lexicon.table, "term", "inner")
-                   .groupBy("_s").agg(F.sum("weight").alias("_w")))
-        valued = (out.join(weights, out["sentence"] == weights["_s"], "left")
-                  .withColumn("value", F.least(F.greatest(F.coalesce(F.col("_w"), F.lit(0)), F.lit(-2)),
-                                               F.lit(2)).cast("int"))
-                  .drop("_s", "_w"))
+    valued = out.withColumn("value", lexicon.sentence_value(F.col("tokens")).cast("int"))
     return valued.withColumn("label", class_label(F.col("value")))

@@ -29,7 +29,7 @@ def encode_records(values: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decoded fields beside the bytes; ``_decoded_ok`` is false for an undecodable value."""
-    parsed = F.from_json(F.decode(F.col("value"), "UTF-8"), SCORED_VALUE_DDL,
+    parsed = F.from_json(F.try_validate_utf8(F.col("value").cast("string")), SCORED_VALUE_DDL,
                          {"mode": "PERMISSIVE", "timestampFormat": JSON_OPTIONS["timestampFormat"],
                           "allowNonNumericNumbers": "true"})
     out = records.withColumn("_v", parsed)
@@ -38,8 +38,18 @@ def decode_records(records: DataFrame) -> DataFrame:
                       ok.alias("_decoded_ok"))
 
 
+def split_decoded(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded records, and dead letters of those whose value is missing or cannot be decoded."""
+    decoded = decode_records(records)
+    failed = decoded.where(~F.col("_decoded_ok")).select(
+        F.lit("decode").alias("stage"), F.coalesce("value", F.encode(F.lit(""), "UTF-8")).alias("payload"),
+        F.lit("unknown").alias("topic"), F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
+        F.when(F.col("value").isNull(), "null value").otherwise("undecodable value").alias("exception"),
+        F.lit(None).cast("string").alias("stacktrace"))
+    return decoded.where(F.col("_decoded_ok")).drop("_decoded_ok"), failed
+
+
 def transcode_scored_posts(scored: DataFrame) -> DataFrame:
-    """Encode every scored-post value and decode it back; failures leave the main branch."""
+    """Encode every scored-post value and decode it back; ``split_decoded`` also gives what fails to decode."""
     values = scored.where(F.col("value").isNotNull()).select(*[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS])
-    decoded = decode_records(encode_records(values))
-    return decoded.where(F.col("_decoded_ok")).drop("_decoded_ok")
+    return split_decoded(encode_records(values))[0]

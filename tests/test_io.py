@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from postpulse.operators.codec import key_to_long, transcode_scored_posts
+from postpulse.operators.codec import key_to_long, split_decoded, transcode_scored_posts
 from postpulse.operators.dead_letters import score_dead_letters
 from postpulse.plans.jobs import (read_accepted, read_dead_letters, read_snapshots, write_accepted,
                                   write_dead_letters, write_snapshots)
@@ -87,3 +87,14 @@ def test_avro_tables_round_trip(spark):
     write_dead_letters(dead, f"{folder}/dead", fmt="avro")
     assert sorted(map(tuple, read_dead_letters(spark, f"{folder}/dead", fmt="avro").collect())) == sorted(
         map(tuple, dead.collect()))
+
+
+def test_undecodable_records_become_dead_letters(spark):
+    # Values deliberately corrupted for this test, beside one good record.
+    good = b'{"post_id": 7, "user_id": 9007199254740993, "text": "ok", "score": 0.5}'
+    values = [good, b"{not json", b"\xff\xfe\x00", b"{}", None]
+    records = spark.createDataFrame([(b"k", v) for v in values], "key BINARY, value BINARY")
+    decoded, failed = split_decoded(records)
+    assert [(r["post_id"], r["user_id"]) for r in decoded.collect()] == [(7, 9007199254740993)]
+    assert sorted((bytes(r["payload"]), r["exception"]) for r in failed.collect()) == sorted(
+        [(v or b"", "null value" if v is None else "undecodable value") for v in values[1:]])

@@ -1,5 +1,7 @@
 """Sentence splitting, tokens, lexicon scoring, class labels and display formatting."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ def lexicon(spark):
     return spark.createDataFrame(rows, "term STRING, weight INT, lang STRING")
 
 
-def _score(spark, lexicon, texts, **kw):
+def _score(spark, lexicon, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id INT, text STRING")
-    out = score_text(df, "text", Lexicon(lexicon, **kw)).orderBy("id").collect()
+    out = score_text(df, "text", Lexicon(lexicon)).orderBy("id").collect()
     return [(r["sentences"], r["score"]) for r in out]
 
 
@@ -27,9 +29,21 @@ def test_mean_of_sentence_values(spark, lexicon):
                    (0, None)]
 
 
-def test_join_path_equals_inline_path(spark, lexicon):
-    texts = ["This coin is good. Markets open today.", "bad bad bad bad. good!\nterrible", "", None, "x. y"]
-    assert _score(spark, lexicon, texts) == _score(spark, lexicon, texts, max_inline_terms=0)
+def test_large_lexicon_scores_streams_as_batches(spark, tmp_path):
+    terms = ["".join(chr(97 + i // 26 ** p % 26) for p in range(4)) for i in range(5000)]
+    weights = {t: i % 5 - 2 for i, t in enumerate(terms)}
+    lexicon = Lexicon(spark.createDataFrame([(t, w, "en") for t, w in weights.items()], "term STRING, weight INT, lang STRING"))
+    texts = [f"{terms[i]} {terms[-i]}. {terms[7 * i]}" for i in range(1, 200)]
+    posts, out = str(tmp_path / "posts"), str(tmp_path / "out")
+    spark.createDataFrame([(t,) for t in texts], "text STRING").write.parquet(posts)
+    stream = score_text(spark.readStream.schema("text STRING").parquet(posts), "text", lexicon)
+    (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+     .trigger(availableNow=True).start(out).awaitTermination())
+    clamp = lambda x: max(-2, min(2, x))
+    want = sorted((t, 2, (clamp(weights[a] + weights[b]) + weights[c]) / 2)
+                  for t in texts for a, b, c in [t.replace(".", "").split()])
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == want
+    assert sorted(map(tuple, score_text(spark.read.parquet(posts), "text", lexicon).collect())) == want
 
 
 def test_sentence_rules(spark, lexicon):
@@ -59,21 +73,11 @@ def test_class_to_score_and_bands(spark):
 
 
 def test_display_formats(spark):
-    df = spark.createDataFrame([(0.8125, 1234567), (1e-05, 0), (2.0, 12), (-0.1, 1000), (None, 999)],
+    df = spark.createDataFrame([(0.8125, 1234567), (1e-05, 0), (2.0, 12), (-0.1, 1000), (None, 999), (1.5e7, 1), (-1.23456789e8, 1), (123456789012.25, 1)],
                                "x DOUBLE, n BIGINT")
     rows = df.select(plain_decimal(F.col("x")), grouped_count(F.col("n"))).collect()
     assert [tuple(r) for r in rows] == [("0.8125", "1,234,567"), ("0.00001", "0"), ("2", "12"),
-                                        ("-0.1", "1,000"), (None, "999")]
-
-
-def test_sentence_rows_join_path_equals_inline(spark, lexicon):
-    texts = ["This coin is good. Markets open today.", "bad bad bad bad. good!\nterrible", "", None, "x. y", "Bad!"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id INT, text STRING")
-    cols = ["id", "position", "value", "label"]
-    inline = sorted(map(tuple, sentence_rows(df, "text", ["id"], Lexicon(lexicon)).select(*cols).collect()))
-    joined = sorted(map(tuple, sentence_rows(df, "text", ["id"], Lexicon(lexicon, max_inline_terms=0))
-                        .select(*cols).collect()))
-    assert inline == joined and len(inline) == 8
+                                        ("-0.1", "1,000"), (None, "999"), ("15000000", "1"), ("-123456789", "1"), ("123456789012.25", "1")]
 
 
 def test_plain_decimal_is_shortest_round_trip(spark):
@@ -81,8 +85,9 @@ def test_plain_decimal_is_shortest_round_trip(spark):
 
     rng = random.Random(11)
     values = [rng.uniform(-2, 2) for _ in range(3000)] + [i / 7 for i in range(1, 100)] + [0.1, 1 / 3, 2.5]
+    values += [5.551115123125783e-17, -3e-9, 1.25e-4, -2.5e-300]
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
     for r in df.select("x", plain_decimal(F.col("x")).alias("s")).collect():
-        want = repr(r["x"])
+        want = format(Decimal(repr(r["x"])), "f")
         want = want[:-2] if want.endswith(".0") else want
         assert r["s"] == want and float(r["s"]) == r["x"]
