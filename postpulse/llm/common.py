@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +22,22 @@ def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+_PREPARED: dict = {}
+
+
+def prepared(key: Hashable, build: Callable):
+    """What tasks in this process share, such as a model or an automaton, built on first use.
+
+    Only the latest is kept: a Python worker serves one step after another, and what an earlier
+    step prepared would only take memory from the next.
+    """
+    if key not in _PREPARED:
+        _PREPARED.clear()
+        pa.default_memory_pool().release_unused()
+        _PREPARED[key] = build()
+    return _PREPARED[key]
+
+
 def hash_bucket(column: str, buckets: int) -> Column:
     """crc32 of the value written as text, modulo ``buckets``; null for null."""
     return F.crc32(F.col(column).cast("string")) % buckets

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_arrow, save_and_read
+from .common import map_arrow, prepared, save_and_read
 
 #: Digits, letters A-Z (as a-z) and every character beyond ASCII form words.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -71,23 +71,12 @@ def scan(text: str | None, automaton) -> tuple[int, list[tuple[int, int]], set]:
     return len(spaces) - 1, ranges, set().union(*(items for _, (_, items) in found))
 
 
-_AUTOMATA: dict[str, object] = {}
-
-
-def _automaton(name: str, items: Broadcast, window: int):
-    """The process's automaton for a broadcast block of items; only the latest is kept."""
-    if name not in _AUTOMATA:
-        _AUTOMATA.clear()
-        _AUTOMATA[name] = build_automaton(items.value, window)
-    return _AUTOMATA[name]
-
-
 def _scan_block(docs: DataFrame, items: Broadcast, window: int) -> DataFrame:
     """Add one block's findings to the columns ranges and item_ids."""
     name = uuid.uuid4().hex
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(name, items, window)
+        automaton = prepared(name, lambda: build_automaton(items.value, window))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)

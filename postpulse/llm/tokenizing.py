@@ -15,6 +15,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
+from .common import prepared
 from .words import EXACT_VALUES, HashTable, hash_ranges, string_buffers
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -70,7 +71,9 @@ class TextEncoder:
     The table of parts starts anew when it holds ``most_parts``; this bounds memory only.
     """
 
-    def __init__(self, file: str, folder: str | None = None, most_parts: int = 2_000_000):
+    def __init__(self, file: str, folder: str | None = None, most_parts: int = 1_000_000):
+        # A task has one core; the tokenizer's own threads would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
@@ -116,12 +119,6 @@ class TextEncoder:
         return ids, np.diff(before[np.searchsorted(starts, offsets, "left")])
 
 
-_ENCODERS: dict[tuple, TextEncoder] = {}
-
-
 def encoder(file: str, folder: str | None = None) -> TextEncoder:
     """The process's encoder for a tokenizer file."""
-    key = (file, folder)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(file, folder)
-    return _ENCODERS[key]
+    return prepared((file, folder), lambda: TextEncoder(file, folder))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_arrow
+from .common import map_arrow, prepared
 from .words import HashTable, hash_words, string_buffers
 
 #: Every ASCII character that is no letter ends a word.
@@ -102,9 +102,6 @@ class TermAutomaton:
         return (min(near), 1) if near else None
 
 
-_PREPARED: dict[str, ToxicityModel] = {}
-
-
 @dataclass
 class ToxicityModel:
     terms: list[str]
@@ -115,11 +112,11 @@ class ToxicityModel:
 
     def prepared(self) -> ToxicityModel:
         """The process's copy of the model, with its automaton and the words already judged."""
-        if self.name not in _PREPARED:
-            _PREPARED.clear()
+        def prepare() -> ToxicityModel:
             self.automaton, self.seen = TermAutomaton(self.terms), HashTable()
-            _PREPARED[self.name] = self
-        return _PREPARED[self.name]
+            return self
+
+        return prepared(self.name, prepare)
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Evidence in each text: direct, misspelled and quoted weight, address near a match, matches, share of words."""
@@ -221,9 +218,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, allowed: Column, mo
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = model.prepared()
         for batch in batches:
-            found = ready.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(list(found), pa.list_(pa.float64()))],
-                                             ["toxic", "features"])
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                found = ready.features(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(list(found), pa.list_(pa.float64()))],
+                                                 ["toxic", "features"])
 
     rows = map_arrow(sample.select("toxic", "text"), evidence, "toxic int, features array<double>").collect()
     if rows:
