@@ -84,10 +84,12 @@ def _similar(sets: list[np.ndarray], sketches: np.ndarray, first: np.ndarray, th
         present = np.zeros((len(members), 4096), np.float32)
         present[owner[a:b], shingle[a:b] - low] = 1
         common += present[place[rows]] @ present[place[cols]].T
-    union = sizes[rows][:, None] + sizes[cols][None, :] - common
-    # Whole numbers decide, so a pair exactly at the threshold is a link.
-    found = likely & (np.rint(common * 10_000) >= round(threshold * 10_000) * union)
-    return [(int(rows[i]), int(cols[j])) for i, j in np.argwhere(found)]
+    i, j = np.nonzero(likely)
+    i, j = rows[i], cols[j]
+    both = np.rint(common[likely]).astype(np.int64)
+    # Whole numbers decide, so a pair exactly at the threshold is a link, however long its texts.
+    found = both * 10_000 >= round(threshold * 10_000) * (sizes[i] + sizes[j] - both)
+    return list(zip(i[found].tolist(), j[found].tolist()))
 
 
 def _spanning(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
