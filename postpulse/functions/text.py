@@ -13,6 +13,8 @@ fused into the scan stage, with no shuffle, and works alike in batches and strea
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,13 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
             .agg(F.sum("weight").cast("int").alias("weight")))
 
 
+class SentenceClassifier(Protocol):
+    """What scores a sentence; any object with this method can take the lexicon's place."""
+
+    def sentence_value(self, tokens: Column) -> Column:
+        """A whole number from -2 (very negative) to 2 (very positive) for a sentence's tokens (array<string>)."""
+
+
 class Lexicon:
     """A term-weight lexicon prepared for scoring: its weighted terms by weight."""
 
@@ -102,14 +111,14 @@ def _score_from_values(values: Column) -> tuple[Column, Column]:
             F.try_divide(total.cast("double"), n.cast("double")))
 
 
-def score_text(df: DataFrame, text_col: str, lexicon: Lexicon,
+def score_text(df: DataFrame, text_col: str, classifier: SentenceClassifier,
                sentences_col: str = "sentences", score_col: str = "score") -> DataFrame:
     """Add the sentence count and the mean sentence value of ``text_col``.
 
     The score is null when the text has no sentence (never NaN).
     """
     token_lists = F.transform(sentence_pieces(F.col(text_col)), sentence_tokens)
-    values = F.transform(token_lists, lexicon.sentence_value)
+    values = F.transform(token_lists, classifier.sentence_value)
     with_values = df.withColumn("_sentence_values", values)
     n, score = _score_from_values(F.col("_sentence_values"))
     return (with_values.withColumn(sentences_col, n)

@@ -73,8 +73,13 @@ class GateState:
         self.count, self.oldest, self.bias, self.seen = count, oldest, bias, seen
 
 
-def fold_posts(state: GateState, created_us: list[int], scores: list[float], rule: GateRule) -> dict:
-    """Advance one author's state over posts in order; per-post results as lists."""
+def fold_posts(state: GateState, created_us: list[int], scores: list[float], rule: GateRule,
+               now_us: list[int] | None = None) -> dict:
+    """Advance one author's state over posts in order; per-post results as lists.
+
+    ``now_us`` is the time at which each post is judged; its creation time by default.
+    """
+    now_us = created_us if now_us is None else now_us
     n = len(created_us)
     out_seq = [0] * n
     out_bias = [0.0] * n
@@ -94,7 +99,7 @@ def fold_posts(state: GateState, created_us: list[int], scores: list[float], rul
             oldest = t
         bias = bias + scores[i] / div
         enough = count >= min_posts
-        fresh = oldest >= t - horizon
+        fresh = oldest >= now_us[i] - horizon
         extreme = bias <= -thr or bias >= thr
         flag = enough and fresh and extreme
         out_seq[i] = seen
@@ -115,7 +120,7 @@ def fold_posts(state: GateState, created_us: list[int], scores: list[float], rul
     }
 
 
-def _gate_partitions(rule: GateRule, out_cols: list[str]):
+def _gate_partitions(rule: GateRule, out_cols: list[str], clock_col: str = "_created_us"):
     """mapInPandas body: rows arrive sorted by (user_id, seed first, order)."""
     names = [f.name for f in GATE_FIELDS]
 
@@ -131,6 +136,7 @@ def _gate_partitions(rule: GateRule, out_cols: list[str]):
             starts = np.concatenate(([0], change)).tolist()
             ends = np.concatenate((change, [len(pdf)])).tolist()
             created = pdf["_created_us"].tolist()
+            clock = created if clock_col == "_created_us" else pdf[clock_col].tolist()
             scores = pdf["score"].tolist()
             seed = pdf["_seed"].tolist()
             out = {k: [] for k in names}
@@ -149,7 +155,7 @@ def _gate_partitions(rule: GateRule, out_cols: list[str]):
                     keep[lo] = False
                     lo += 1
                 if lo < e:
-                    res = fold_posts(state, created[lo:e], scores[lo:e], rule)
+                    res = fold_posts(state, created[lo:e], scores[lo:e], rule, clock[lo:e])
                     for k in names:
                         out[k].extend(res[k])
             posts = pdf[keep] if not keep.all() else pdf
@@ -162,7 +168,7 @@ def _gate_partitions(rule: GateRule, out_cols: list[str]):
 
 
 def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] | None = None,
-               seeds: DataFrame | None = None) -> DataFrame:
+               seeds: DataFrame | None = None, clock: str = "created_at") -> DataFrame:
     """Run the gate over ``posts`` (needs user_id, created_at, score and the order columns).
 
     Adds gate_seq (position within the author), bias, window_posts and
@@ -173,6 +179,10 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
 
     ``seeds`` (user_id, recent_posts, oldest_at, bias) gives authors a starting
     state restored from an earlier run.
+
+    ``clock`` names the time column at which a post is judged: its remembered times are
+    fresh if none is older than the horizon then. With ``ingested_at``, posts that arrive
+    late are judged by their arrival. Where that column is null, the creation time counts.
     """
     ship_python_code(posts.sparkSession)
     order = order or GATE_ORDER
@@ -183,6 +193,10 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
                 .withColumn("_seed_count", F.lit(None).cast("bigint"))
                 .withColumn("_seed_oldest_us", F.lit(None).cast("bigint"))
                 .withColumn("_seed_bias", F.lit(None).cast("double")))
+    clock_col = "_created_us"
+    if clock != "created_at":
+        clock_col = "_clock_us"
+        prepared = prepared.withColumn(clock_col, F.unix_micros(F.coalesce(clock, "created_at")))
     if seeds is not None:
         seed_rows = seeds.select(
             F.col("user_id"),
@@ -191,8 +205,8 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
             F.col("bias").cast("double").alias("_seed_bias"),
         ).withColumn("_seed", F.lit(True))
         # A null would turn a whole batch of 64-bit ids into doubles.
-        for field in posts.schema.fields:
-            if field.name != "user_id" and isinstance(field.dataType, IntegralType):
+        for field in prepared.schema.fields:
+            if field.name not in seed_rows.columns and isinstance(field.dataType, IntegralType):
                 seed_rows = seed_rows.withColumn(field.name, F.lit(0).cast(field.dataType))
         prepared = prepared.unionByName(seed_rows, allowMissingColumns=True)
     in_schema = prepared.schema
@@ -201,7 +215,7 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
     folded = (prepared
               .repartition("user_id")
               .sortWithinPartitions("user_id", F.col("_seed").desc(), *order)
-              .mapInPandas(_gate_partitions(rule, out_cols), out_schema))
+              .mapInPandas(_gate_partitions(rule, out_cols, clock_col), out_schema))
     return finish_gate(folded, passthrough)
 
 
@@ -265,7 +279,7 @@ def author_state_full(gated: DataFrame) -> DataFrame:
     """
     last = F.max_by(F.struct("recent_posts", "oldest_at", "bias", "flagged", "created_at"), F.col("gate_seq"))
     return (gated.groupBy("user_id")
-            .agg(last.alias("s"), F.count("*").alias("total_posts"))
+            .agg(last.alias("s"), F.max("gate_seq").alias("total_posts"))
             .select("user_id", F.col("s.recent_posts").alias("recent_posts"), F.col("s.oldest_at").alias("oldest_at"),
                     "total_posts", F.col("s.bias").alias("bias"), F.col("s.flagged").alias("should_ignore"),
                     F.col("s.created_at").alias("last_at")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import Lexicon, has_sentence, score_text
+from ..functions.text import SentenceClassifier, has_sentence, score_text
 
 DELIVERY_COLS = ["topic", "kafka_partition", "kafka_offset"]
 NARROW_COLS = ["post_id", "created_at", "text", "user_id", "user_name", "followers",
@@ -92,7 +92,7 @@ def filter_dead_letters(raw: DataFrame) -> DataFrame:
     return dead_letter_rows(v.where(~F.col("valid")))
 
 
-def scored_narrow_posts(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
+def scored_narrow_posts(raw: DataFrame, lexicon: SentenceClassifier) -> DataFrame:
     """All narrowed rows with validation and the lexicon score (null for no sentence)."""
     v = with_validation(narrow_posts(raw))
     return score_text(v, "text", lexicon)
@@ -109,6 +109,6 @@ def key_by_author(posts: DataFrame) -> DataFrame:
     return posts.select(F.col("user_id").alias("key"), *posts.columns).repartition("key")
 
 
-def gate_input(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
+def gate_input(raw: DataFrame, lexicon: SentenceClassifier) -> DataFrame:
     """The posts the author gate sees: valid and scored, repeats kept."""
     return drop_unscored(scored_narrow_posts(raw, lexicon))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import score_band
 
+MINUTE = dt.timedelta(minutes=1)
 MINUTE_US = 60_000_000
 DAY_US = 86_400_000_000
 UTC = dt.timezone.utc
@@ -58,19 +59,19 @@ def author_scores(valid: DataFrame) -> DataFrame:
                     (F.col("total_score") / F.col("total_posts")).alias("avg_score"))
 
 
-def _first_tick_us(ts: Column) -> Column:
-    """The first whole minute strictly after ``ts``, in microseconds."""
-    us = F.unix_micros(ts)
-    return (F.floor(us / MINUTE_US) + 1).cast("bigint") * MINUTE_US
+def _first_tick_us(ts: Column, interval: dt.timedelta = MINUTE) -> Column:
+    """The first whole ``interval`` since 1970 strictly after ``ts``, in microseconds."""
+    step = interval // dt.timedelta(microseconds=1)
+    return (F.floor(F.unix_micros(ts) / step) + 1).cast("bigint") * step
 
 
-def changed_score_snapshots(valid: DataFrame) -> DataFrame:
-    """Per author, one row at each minute tick whose previous minute brought new rows.
+def changed_score_snapshots(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """Per author, one row at each tick (every minute by default) before which new rows came in.
 
     Rows are summed per author and first tick, then turned into running totals
     with a window over the author's (few) change points.
     """
-    per_tick = (valid.withColumn("_tick_us", _first_tick_us(F.col("event_time")))
+    per_tick = (valid.withColumn("_tick_us", _first_tick_us(F.col("event_time"), interval))
                 .groupBy("user_id", "_tick_us")
                 .agg(F.count("*").alias("_n"), F.sum("score").alias("_s"), F.max("event_time").alias("_last")))
     w = Window.partitionBy("user_id").orderBy("_tick_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,27 +84,28 @@ def changed_score_snapshots(valid: DataFrame) -> DataFrame:
         "tick", "user_id", "total_posts", "total_score", "avg_score", "last_at")
 
 
-def tick_range(valid: DataFrame) -> DataFrame:
+def tick_range(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
     """One row: first and last tick (µs) over all valid rows."""
-    return valid.agg(_first_tick_us(F.min("event_time")).alias("first_tick_us"),
-                     _first_tick_us(F.max("event_time")).alias("last_tick_us"))
+    return valid.agg(_first_tick_us(F.min("event_time"), interval).alias("first_tick_us"),
+                     _first_tick_us(F.max("event_time"), interval).alias("last_tick_us"))
 
 
-def score_snapshots(valid: DataFrame) -> DataFrame:
-    """Every known author's cumulative totals at every minute tick, changed or not.
+def score_snapshots(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """Every known author's cumulative totals at every tick (each minute by default), changed or not.
 
     Each change row is valid until the author's next change (or the last tick);
     it is expanded over those ticks with ``sequence``. Output size is authors x
     ticks, as the job emits it; the work before the expansion is per change.
     """
-    changes = changed_score_snapshots(valid)
-    last_tick_us = tick_range(valid).first()["last_tick_us"]
+    changes = changed_score_snapshots(valid, interval)
+    step = interval // dt.timedelta(microseconds=1)
+    last_tick_us = tick_range(valid, interval).first()["last_tick_us"]
     if last_tick_us is None:
         return changes
     w = Window.partitionBy("user_id").orderBy("tick")
     spans = changes.withColumn("_next", F.lead(F.unix_micros("tick")).over(w))
-    until = F.coalesce(F.col("_next") - MINUTE_US, F.lit(last_tick_us).cast("bigint"))
-    ticks = F.sequence(F.unix_micros("tick"), until, F.lit(MINUTE_US).cast("bigint"))
+    until = F.coalesce(F.col("_next") - step, F.lit(last_tick_us).cast("bigint"))
+    ticks = F.sequence(F.unix_micros("tick"), until, F.lit(step).cast("bigint"))
     return (spans.select(F.explode(ticks).alias("_t"), "user_id", "total_posts", "total_score", "avg_score",
                          "last_at")
             .select(F.timestamp_micros("_t").alias("tick"), "user_id", "total_posts", "total_score", "avg_score",

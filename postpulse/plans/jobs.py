@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import Lexicon
+from ..functions.text import SentenceClassifier
 from ..operators import dead_letters as dl
 from ..operators import gate as g
 from ..operators import posts as p
@@ -63,7 +63,7 @@ def read_dead_letters(spark: SparkSession, table_dir: str, fmt: str = "parquet")
     return df.select(*[f.name for f in schemas.ddl_schema(schemas.DEAD_LETTERS_DDL).fields])
 
 
-def run_filter_job(spark: SparkSession, raw: DataFrame, lexicon: Lexicon, folder: str,
+def run_filter_job(spark: SparkSession, raw: DataFrame, lexicon: SentenceClassifier, folder: str,
                    rule: g.GateRule = g.GateRule()) -> FilterJobOutput:
     """Raw posts to accepted posts, with dead letters, gate rows and author state.
 

@@ -47,9 +47,8 @@ def stream_author_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, "dead-letter-stream")
-    queries = (sj.start_filter_stream(spark, table_path(base, "raw_posts"), common.lexicon(spark, base), run)
-               + sj.start_score_stream(spark, table_path(base, "scored_posts"), run))
-    sj._await(queries)
+    sj._await([sj.start_filter_dead_letters(spark, table_path(base, "raw_posts"), run),
+               sj.start_score_dead_letters(spark, table_path(base, "scored_posts"), run)])
     return sj.read_stream_dead_letters(spark, run)
 
 

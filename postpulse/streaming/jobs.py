@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import Lexicon
+from ..functions.text import SentenceClassifier
 from ..operators import dead_letters as dl
 from ..operators import gate as g
 from ..operators import posts as p
@@ -47,7 +47,8 @@ class StreamRun:
         """A continuously running job triggered every ``interval`` of processing time.
 
         For the score job this is its emission schedule: every trigger writes a
-        snapshot of every known author's totals.
+        snapshot of every known author's totals, with or without new input. Its checkpoint
+        holds one more source for that, so a score job keeps to scheduled or to one-off runs.
         """
         return cls(folder, available_now=False, processing_time=interval, max_files_per_trigger=max_files_per_trigger)
 
@@ -74,6 +75,12 @@ def _await(queries) -> None:
             raise q.exception()
 
 
+def _records(spark: SparkSession, source: str | DataFrame, table: str, run: StreamRun) -> DataFrame:
+    """The input stream: as given, or read from a folder of the table's files."""
+    return source if isinstance(source, DataFrame) else read_stream(
+        spark, source, table, max_files_per_trigger=run.max_files_per_trigger)
+
+
 def _unit_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_unit(batch, table_dir, "batch_id", batch_id)
@@ -86,20 +93,23 @@ def _unit_writer(table_dir: str):
 # rows accepted in the trigger and their mean score.
 ACCEPTED_FLOW = "accepted_flow"
 
-def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: Lexicon, run: StreamRun,
+
+def start_filter_dead_letters(spark: SparkSession, source: str | DataFrame, run: StreamRun):
+    """Start only the query that writes posts the filter job cannot use."""
+    dead = p.filter_dead_letters(_records(spark, source, "raw_posts", run))
+    return run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=filter"))),
+                     "filter_dead_letters")
+
+
+def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: SentenceClassifier, run: StreamRun,
                         rule: g.GateRule = g.GateRule(), rolling: bool = False):
     """Start the filter job's queries: gate (or rolling rule) with its outputs, and dead letters.
 
     ``source`` is a folder of raw post files, or a streaming DataFrame already in
     the raw_posts shape (for example Kafka records through ``kafka.decode_raw_posts``).
     """
-    raw = source if isinstance(source, DataFrame) else read_stream(
-        spark, source, "raw_posts", max_files_per_trigger=run.max_files_per_trigger)
-    scored = p.scored_narrow_posts(raw, lexicon)
-    dead = p.dead_letter_rows(scored.where(~F.col("valid")))
-    q_dead = run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=filter"))),
-                       "filter_dead_letters")
-    posts = p.drop_unscored(scored)
+    q_dead = start_filter_dead_letters(spark, source, run)
+    posts = p.gate_input(_records(spark, source, "raw_posts", run), lexicon)
     if rolling:
         q_gate = run.start(stream_rolling_gate(posts).writeStream.foreachBatch(
             _unit_writer(run.table("rolling_rows"))), "rolling_gate")
@@ -116,15 +126,13 @@ def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: L
         sinks.write_unit(batch, gate_rows, "batch_id", batch_id)
         rows = spark.read.parquet(f"{gate_rows}/batch_id={batch_id}")
         sinks.write_unit(g.accepted_posts(rows), accepted, "batch_id", batch_id)
-        sinks.write_unit(g.author_state_full(rows).drop("total_posts", "last_at")
-                         .join(rows.groupBy("user_id").agg(F.max("gate_seq").alias("total_posts")), "user_id"),
-                         changes, "batch_id", batch_id)
+        sinks.write_unit(g.author_state(rows), changes, "batch_id", batch_id)
 
     q_gate = run.start(gated.writeStream.foreachBatch(write_gate_batch), "author_gate")
     return [q_dead, q_gate]
 
 
-def run_filter_stream(spark: SparkSession, source: str, lexicon: Lexicon, run: StreamRun,
+def run_filter_stream(spark: SparkSession, source: str, lexicon: SentenceClassifier, run: StreamRun,
                       rule: g.GateRule = g.GateRule(), rolling: bool = False) -> None:
     _await(start_filter_stream(spark, source, lexicon, run, rule, rolling))
 
@@ -153,17 +161,31 @@ def read_stream_dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ---- score job --------------------------------------------------------------------------------
 
+def _heartbeat(spark: SparkSession, like: DataFrame) -> DataFrame:
+    """A stream of the given shape that never has a row but always has news, so that every trigger runs."""
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    return clock.where("value < 0").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
+
+
+def start_score_dead_letters(spark: SparkSession, source: str | DataFrame, run: StreamRun):
+    """Start only the query that writes records the score job cannot use."""
+    dead = dl.score_dead_letters(_records(spark, source, "scored_posts", run))
+    return run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=score"))),
+                     "score_dead_letters")
+
+
 def start_score_stream(spark: SparkSession, source: str | DataFrame, run: StreamRun):
     """Start the score job's queries: per-author totals (complete output each trigger) and dead letters.
 
     ``source`` is a folder of scored-post files or a streaming DataFrame in the
-    scored_posts shape (for example through ``kafka.decode_scored_posts``).
+    scored_posts shape (for example through ``kafka.decode_scored_posts``). A scheduled run
+    emits every author's totals at each trigger, also when no post has arrived.
     """
-    scored = source if isinstance(source, DataFrame) else read_stream(
-        spark, source, "scored_posts", max_files_per_trigger=run.max_files_per_trigger)
-    q_dead = run.start(dl.score_dead_letters(scored).writeStream.foreachBatch(
-        _unit_writer(run.table("dead_letters/stage=score"))), "score_dead_letters")
-    totals = sc.author_scores_stream(sc.valid_scored(scored))
+    q_dead = start_score_dead_letters(spark, source, run)
+    valid = sc.valid_scored(_records(spark, source, "scored_posts", run))
+    if not run.available_now:
+        valid = valid.unionByName(_heartbeat(spark, valid))
+    totals = sc.author_scores_stream(valid)
     snapshots = run.table("score_snapshots")
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:

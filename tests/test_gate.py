@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postpulse.operators.gate import GATE_ORDER, GateRule, gate_posts
 from postpulse.operators.rolling import rolling_flags
@@ -45,6 +46,13 @@ def test_state_after_flag_and_counts(spark):
     assert [rows[i]["gate_seq"] for i in range(1, 7)] == list(range(1, 7))
 
 
+def test_late_posts_can_be_judged_by_arrival(spark):
+    late = F.when(F.col("post_id") == 1004, F.col("created_at") + F.expr("INTERVAL 2 DAYS"))
+    df = posts(spark, one_author([1] * 6)).withColumn("ingested_at", late)
+    assert _flag_positions(gate_posts(df), "flagged") == {5}
+    assert _flag_positions(gate_posts(df, clock="ingested_at"), "flagged") == {6}
+
+
 def test_seeded_state_continues(spark):
     seeds = spark.createDataFrame([(1, 4, T0, 0.8)], "user_id BIGINT, recent_posts BIGINT, oldest_at TIMESTAMP, bias DOUBLE")
     df = posts(spark, one_author([1]))

@@ -28,21 +28,29 @@ def scored(spark):
     return spark.createDataFrame(out, SCORED_DDL)
 
 
-def brute_snapshots(valid_rows):
+def brute_snapshots(valid_rows, step=M):
     first = min(r["event_time"] for r in valid_rows)
     last = max(r["event_time"] for r in valid_rows)
-    tick = first.replace(second=0, microsecond=0) + M
+    tick = first - (first - dt.datetime(1970, 1, 1)) % step + step
     out = set()
-    while tick <= last + M:
+    while tick <= last + step:
         for u in {r["user_id"] for r in valid_rows}:
             mine = [r for r in valid_rows if r["user_id"] == u and r["event_time"] < tick]
             if mine:
                 s = sum(r["score"] for r in mine)
                 out.add((tick, u, len(mine), round(s, 9), max(r["event_time"] for r in mine)))
-        tick += M
+        tick += step
     return out
 
 
+def test_snapshots_at_other_intervals(spark):
+    valid = sc.valid_scored(scored(spark))
+    for step in (dt.timedelta(seconds=20), 2 * M):
+        got = {(r["tick"], r["user_id"], r["total_posts"], round(r["total_score"], 9), r["last_at"])
+               for r in sc.score_snapshots(valid, step).collect()}
+        assert got == brute_snapshots(valid.collect(), step)
+
+
 def test_snapshots_against_definition(spark):
     valid = sc.valid_scored(scored(spark))
     rows = valid.collect()

@@ -1,6 +1,7 @@
 """Streams equal their batch forms, whatever the batch boundaries, across a restart."""
 
 import os
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -152,6 +153,24 @@ def test_state_read_from_checkpoints(spark, stream_inputs):
     assert_same_rows(spark_frame(got), spark_frame(table), "checkpoint gate state")
 
 
+def test_scheduled_scores_are_emitted_without_new_input(spark, stream_inputs):
+    base, work, staged = stream_inputs
+    run = sj.StreamRun.every(new_run_dir(spark, "idle-stream-test"), "2 seconds")
+    queries = sj.start_score_stream(spark, _stage(work, "scored_posts", staged["scored_posts"], 4), run)
+    totals, deadline = queries[-1], time.monotonic() + 120
+    try:
+        while not any(x["batchId"] >= 2 for x in totals.recentProgress) and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+    authors = sc.author_scores(sc.valid_scored(tables.scored_posts(spark, base))).count()
+    emitted = (spark.read.parquet(run.table("score_snapshots")).where("batch_id BETWEEN 1 AND 2")
+               .groupBy("batch_id").agg(F.count("*"), F.count_distinct("user_id"), F.max("tick").alias("tick")).orderBy("batch_id").collect())
+    assert [tuple(r)[:3] for r in emitted] == [(1, authors, authors), (2, authors, authors)]
+    assert emitted[0]["tick"] < emitted[1]["tick"]
+
+
 def test_scheduled_run_settings():
     run = sj.StreamRun.every("/shared/jobs/score", "1 minute")
     assert (run.available_now, run.processing_time) == (False, "1 minute")

@@ -29,6 +29,15 @@ def test_mean_of_sentence_values(spark, lexicon):
                    (0, None)]
 
 
+def test_another_classifier_can_score_sentences(spark):
+    class Length:
+        def sentence_value(self, tokens):
+            return F.least(F.size(tokens), F.lit(2))
+
+    df = spark.createDataFrame([("One. Two words. Three more words.",), ("?",)], "text STRING")
+    assert [r["score"] for r in score_text(df, "text", Length()).collect()] == [5 / 3, None]
+
+
 def test_large_lexicon_scores_streams_as_batches(spark, tmp_path):
     terms = ["".join(chr(97 + i // 26 ** p % 26) for p in range(4)) for i in range(5000)]
     weights = {t: i % 5 - 2 for i, t in enumerate(terms)}
