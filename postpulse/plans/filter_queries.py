@@ -189,15 +189,17 @@ def author_activity(spark: SparkSession, base: str) -> DataFrame:
     """
     posts = common.gate_posts_input(spark, base)
     per_author = posts.groupBy("user_id").agg(F.count("*").alias("posts"))
-    total = posts.agg(F.count("*").alias("n")).first()["n"] or 1
     # Rank = 1 + authors with more posts, from a histogram of post counts: distinct
     # counts are few (at most about sqrt(2 x rows)), so no global sort of authors is needed.
     histogram = per_author.groupBy("posts").agg(F.count("*").alias("_authors"))
     above = F.sum("_authors").over(Window.orderBy(F.col("posts").desc())
                                    .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = histogram.select("posts", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("volume_rank"))
-    return per_author.join(ranks, "posts").select(
-        "user_id", "posts", (F.col("posts") / F.lit(total)).alias("share"), "volume_rank")
+    total = F.sum(F.col("posts") * F.col("_authors")).over(Window.partitionBy())
+    ranks = histogram.select("posts", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("volume_rank"),
+                             total.alias("_total"))
+    # Most authors share the count 1, so the small histogram is broadcast instead of shuffling on the count.
+    return per_author.join(F.broadcast(ranks), "posts").select(
+        "user_id", "posts", (F.col("posts") / F.col("_total")).alias("share"), "volume_rank")
 
 
 def accepted_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .schemas import ddl_schema
 
@@ -47,11 +46,3 @@ def read_units(spark: SparkSession, table_dir: str, ddl: str, unit_col: str,
             raise
         df = spark.createDataFrame([], schema)
     return df if keep_unit else df.drop(unit_col)
-
-
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl_schema(ddl))
-
-
-def batch_id_col(batch_id: int):
-    return F.lit(batch_id).cast("bigint")
