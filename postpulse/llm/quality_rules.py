@@ -17,11 +17,16 @@ BOILERPLATE = ("lorem ipsum", "enable javascript", "javascript is disabled", "co
                "subscribe to our newsletter", "read more", "share on facebook", "click here")
 #: Site furniture stands in short lines.
 FURNITURE_CHARS = 200
-#: A mark that ends a sentence, somewhere in the line.
-_SENTENCE = r"""[.!?…:;。！？](?:["'”’»)\]\s]|$)"""
-#: Two separators as in menus and breadcrumbs; a long line in capitals; characters other than symbols.
-_MENU = r"[|»›•·][^|»›•·]*[|»›•·]"
-_SHOUTED = r"^[^\p{Ll}]{20,}$"
+#: A mark that ends a sentence, somewhere in the line; those of scripts that leave no space behind them stand alone.
+_SENTENCE = r"""[.!?…:;؟؛](?:["'”’»)\]\s]|$)|[。！？।॥۔։።။។]"""
+#: Two separators as in menus. Between letters a middle dot is spelling (Catalan) or a semicolon (Greek).
+_MENU = r"(?:[|•]|(?<=\s)·(?=\s)).*(?:[|•]|(?<=\s)·(?=\s))"
+#: Breadcrumbs, in short lines only: quotations open with another guillemet or have a word right beside theirs.
+_BREADCRUMBS = r"^[^«‹]*\s[»›]\s[^«‹]*\s[»›]\s[^«‹]*$"
+#: A long line in capitals or without letters; scripts without case have letters that are neither (ª and º are none).
+_SHOUTED = r"^[[^\p{Ll}\p{Lo}]ªº]{20,}$"
+#: Words repeat more the longer a text is, so variety is measured in stretches of so many words.
+VARIETY_WORDS = 100
 _NO_SYMBOL = r"[^#*$%&|<>]+"
 
 
@@ -67,8 +72,14 @@ def line_passes(line: Column) -> Column:
             found = found | F.contains(low, F.lit(phrase))
         return found
 
-    monotone = let(words_of(line), lambda w: (F.size(w) >= 10) & (F.size(F.array_distinct(w)) * 5 < F.size(w)))
+    def variety(words: Column) -> Column:
+        stretches = F.sequence(F.lit(1), F.size(words), F.lit(VARIETY_WORDS))
+        return F.when(F.size(words) <= VARIETY_WORDS, F.size(F.array_distinct(words))).otherwise(F.aggregate(
+            stretches, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, VARIETY_WORDS)))))
+
+    monotone = let(words_of(line), lambda w: (F.size(w) >= 10) & (variety(w) * 5 < F.size(w)))
     return (line.rlike(_SENTENCE) & ~line.rlike(_MENU) & ~line.rlike(_SHOUTED)
+            & ~((F.length(line) <= FURNITURE_CHARS) & line.rlike(_BREADCRUMBS))
             & (F.length(F.regexp_replace(line, _NO_SYMBOL, "")) * 20 < F.length(line))
             & ~((F.length(line) <= FURNITURE_CHARS) & let(F.lower(line), furniture)) & ~monotone)
 

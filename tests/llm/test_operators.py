@@ -90,6 +90,19 @@ def test_quality_rules_keep_prose_only(docs, empty):
     assert quality_rules.keep_clean(docs).columns == docs.columns and quality_rules.keep_clean(empty).count() == 0
 
 
+def test_lines_of_long_and_foreign_prose_pass(spark):
+    # Made up for the test: as many words as a book has, drawn from a vocabulary of ordinary size.
+    book = " ".join(f"w{i}" for i in np.random.default_rng(1).zipf(1.3, 60_000) % 6_000) + "."
+    good = [book, "Il a dit « bonjour » à sa voisine, puis « bonsoir » à son frère.", "»Hej», sade han, »kom in» sade hon.",
+            "La intel·ligència i la col·laboració fan bona feina.", "ذهب الولد إلى المدرسة في الصباح مع أخيه من NATO.",
+            "הילד הלך לבית הספר בבוקר עם אחיו הקטן.", "लड़का सुबह अपने भाई के साथ स्कूल गया।", "소년은 아침에 동생과 함께 학교에 갔습니다."]
+    bad = ["eins zwei drei. " * 3000, "Start » Schuhe » Modell Nr. 5 » Rot", "Home | News | Contact us.", "a · b · c.",
+           "BUY NOW AND SAVE A LOT OF MONEY!", "12. 34. 56. 78. 90. 12. 34."]
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "i int, line string")
+    got = {r.i: r.passes for r in lines.select("i", quality_rules.line_passes(F.col("line")).alias("passes")).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(good) + [False] * len(bad)
+
+
 def test_language_model_needs_letters(spark, docs):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20)]
     model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
