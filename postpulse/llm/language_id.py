@@ -98,11 +98,12 @@ def train_language_model(docs: DataFrame, allowed: Column, per_language: int = 4
     """Learn from about ``per_language`` documents of every non-null ``lang`` for which ``allowed`` holds.
 
     The sample is drawn by a hash of the rows, so every language is covered however rare. A text
-    that many rows repeat counts once in it, so its size stays bounded; the driver receives only
+    that many rows repeat counts once, in the sample and in the share that is drawn; the driver receives only
     the sample's presence bits, about 3 kB a document.
     """
     rows = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in
+              rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return fit(np.zeros((0, SLOTS), np.uint8), [], landmarks)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])

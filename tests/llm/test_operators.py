@@ -110,6 +110,15 @@ def test_language_model_needs_letters(spark, docs):
     assert got[3] == "en" and got[0] == got[1] == got[2] == "und"
 
 
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    texts = [("de", f"der Hund und die Katze {i}") for i in range(30)] + [("en", f"the cat and the dog {i}") for i in range(30)]
+    rows = spark.createDataFrame(texts + [("de", "immer das gleiche")] * 30_000, "lang string, text string")
+    drawn = language_id.train_language_model(rows, F.lit(True), per_language=30)
+    assert drawn.languages == ["de", "en"]
+    names, _ = drawn.predict(pa.array(["die Katze und der Hund", "the dog and the cat"]))
+    assert names == ["de", "en"]
+
+
 def test_ngram_scores_match_plain_counts(docs, empty):
     rows = ngram_model.score_texts(docs, F.col("doc_id") < 5).collect()
     count = Counter(w for t in TEXTS[:5] for w in (t or "").lower().split() + [None])
