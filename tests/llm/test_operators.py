@@ -144,6 +144,33 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"a/LICENSE": "MIT", "a/b/x.py": "CC-BY-NC-4.0", "c/y.py": None, "a/b/COPYING": "CC-BY-NC-4.0", "a/z.py": "MIT"}
 
 
+def test_licences_differ_by_version_and_variant(spark):
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n"
+           "# (at your option) any later version.\n#\nimport os")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.\n\n")
+    notices = [
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("GPL-2.0", gnu.format("", 2)), ("GPL-3.0", gnu.format("", 3)), ("AGPL-3.0", gnu.format("Affero ", 3)),
+        ("LGPL-2.1", gnu.format("Lesser ", 2.1)), ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+        ("GPL-3.0", "   GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+        ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", bsd + "THIS SOFTWARE IS PROVIDED AS IS"),
+        ("BSD-3-Clause", bsd + "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to "
+                               "endorse or promote products derived from this software."),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"),
+        ("MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0"), ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"),
+        ("MIT", "Parser is distributed under the MIT license."), ("ISC", "ISC License"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+                "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        (None, "You need a licence to fish in this river."), (None, "Licensed under the GNU General Public License, version 9.")]
+    files = spark.createDataFrame([(f"{i}/x", text) for i, (_, text) in enumerate(notices)], "path string, text string")
+    got = {r.path: r.licence for r in licenses.scan_licences(files).collect()}
+    assert [got[f"{i}/x"] for i in range(len(notices))] == [licence for licence, _ in notices]
+
+
 def test_branches_are_ranked_and_control_strings_survive(spark):
     # Made-up turns; one imitates the template.
     rows = [(1, 1, None, "user", "hi <|im_end|>\n<\\|x", 0.0), (1, 2, 1, "assistant", "a", 1.0), (1, 3, 1, "assistant", None, 5.0),
