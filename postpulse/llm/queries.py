@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from .collocations import find_collocations
 from .common import hash_bucket, read_parquet
 from .decontamination import benchmark_overlap
+from .exact_duplicates import exact_duplicate_groups
+from .filter_audit import audit_filters
 from .language_id import predict_language, train_language_model
 from .licenses import scan_licences
 from .near_duplicates import near_duplicate_groups
@@ -79,3 +82,18 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicate_groups(read_parquet(spark, base, "documents"), shingle_words=3, threshold=0.85)
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters keep, remove, repeat and lose per source, in each of their 120 orders."""
+    return audit_filters(read_parquet(spark, base, "documents"), read_parquet(spark, base, "labels"))
+
+
+def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with the same text but for the case of A-Z; the one with the greatest id stays."""
+    return exact_duplicate_groups(read_parquet(spark, base, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return find_collocations(read_parquet(spark, base, "documents"))

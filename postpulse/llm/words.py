@@ -75,6 +75,16 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
+def row_slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of about ``size`` bytes each; a longer text stands alone."""
+    _, offsets = string_buffers(column)
+    start, n = 0, len(offsets) - 1
+    while start < n:
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield start, end
+        start = end
+
+
 def _blocks(data: np.ndarray, separator: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of the buffer that end after a separator, or at its end."""
     start, n = 0, len(data)
@@ -102,10 +112,11 @@ def hash_ranges(part: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
 
 
 def hash_words(column: pa.Array, separator: np.ndarray = WHITE_SPACE, block_bytes: int = BLOCK_BYTES,
-               spans: bool = False) -> tuple[np.ndarray, ...]:
+               spans: bool = False, values: np.ndarray = _VALUES) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and the number of words before each row (one more than rows).
 
     With ``spans`` also the first byte and the end byte of each word in the column's buffer.
+    ``values=EXACT_VALUES`` tells upper from lower case.
     """
     data, offsets = string_buffers(column)
     hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -120,7 +131,7 @@ def hash_words(column: pa.Array, separator: np.ndarray = WHITE_SPACE, block_byte
         first[1:] &= ~inside[:-1] | cut[1:-1]
         last[:-1] &= ~inside[1:] | cut[1:-1]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
-        hashes.append(hash_ranges(part, s, e))
+        hashes.append(hash_ranges(part, s, e, values))
         starts.append(s + a)
         if spans:
             ends.append(e + a)
