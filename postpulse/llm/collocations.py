@@ -4,11 +4,11 @@ A phrase of two or three words scores by how much more often it occurs than its
 at its weakest cut. Counting every three-word run of a corpus would cost more than everything else, so
 phrases grow only where they can still matter:
 
-1. One pass counts words and word pairs. Pairs are scored.
+1. Words and word pairs are counted. Pairs are scored.
 2. No phrase of three words can score above (count of its first pair) / (count of its first word), nor
    above the same ratio of its last pair and last word. With the pairs in order of their score, a line is
    drawn below the best of them. Only runs whose bounds reach the line, or that may replace a pair above
-   it, are counted in a second pass.
+   it, are counted in a further pass.
 3. All phrases above the line are then known exactly. If enough of them survive, the language is settled,
    ties included; otherwise the line is lowered and the frontier grows.
 
@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_python_code
 from .common import map_arrow, save_and_read
 from .words import hash_words, mix, row_slices, string_buffers
 
@@ -35,10 +36,12 @@ MIN_COUNT = 10
 #: A phrase goes where a longer one around it has at least this share of its occurrences.
 REPLACED_PERCENT = 50
 SCALE = 1_000_000
+#: Words of the corpus for each bucket in which runs are added up; bounds the memory of a task.
+BUCKET_WORDS = 3_000_000
 
 _PIECE_END = np.isin(np.arange(256), [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)])
 _SEPARATOR = _PIECE_END | np.isin(np.arange(256), [0x20, 0x09])
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _SLOTS = 1 << 22
 #: What a slot says of its pairs: above the line; may begin, or end, a phrase above it.
 _ABOVE, _BEGINS, _ENDS = 1, 2, 4
@@ -52,52 +55,99 @@ class WordRuns:
         self.hashes, before, self.starts, self.ends = hash_words(texts, _SEPARATOR, spans=True)
         encoded = langs.dictionary_encode()
         self.langs = encoded.dictionary.to_pylist()
-        row = np.repeat(np.arange(len(texts)), np.diff(before))
-        self.lang = encoded.indices.to_numpy()[row].astype(np.int64)
-        piece = np.searchsorted(np.flatnonzero(_PIECE_END[self.data]), self.starts)
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(before))
+        self.lang = encoded.indices.to_numpy()[row]
+        piece = np.searchsorted(np.flatnonzero(_PIECE_END[self.data]), self.starts).astype(np.int32)
         self.follows = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
-        self.vocabulary, self.ids = np.unique(self.hashes, return_inverse=True)
 
-    def count(self, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct runs of ``width`` words among those starting at ``at``: a place of each, and its occurrences."""
-        code = self.lang[at]
+        encoded = pa.array(self.hashes).dictionary_encode()
+        self.ids, self.vocabulary = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
+
+    def count(self, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct runs of ``width`` words among those starting at ``at``: languages, word numbers (a row each), occurrences."""
+        size, lang = len(self.vocabulary), self.lang[at].astype(np.int64)
+        if len(self.langs) * size ** width >= 1 << 63:  # too many for one 64-bit code
+            rows, n = _merge(np.column_stack([lang] + [self.ids[at + i] for i in range(width)]), np.ones(len(at), np.int64))
+            return rows[:, 0], rows[:, 1:], n
+        code = lang
         for i in range(width):
-            if i > 1:  # keeps the code within 64 bits
-                _, code = np.unique(code, return_inverse=True)
-            code = code * len(self.vocabulary) + self.ids[at + i]
-        _, first, n = np.unique(code, return_index=True, return_counts=True)
-        return at[first], n
-
-    def rows(self, at: np.ndarray, n: np.ndarray, width: int, words: bool = False) -> pa.RecordBatch:
-        hashes = [pa.array(self.hashes[at + i].view(np.int64)) if i < width else pa.nulls(len(at), pa.int64()) for i in range(3)]
-        text = pa.nulls(len(at), pa.string())
-        if words:
-            view = self.data.tobytes()
-            text = pc.ascii_lower(pa.array([view[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist())],
-                                           pa.binary()).cast(pa.string()))
-        langs = pa.array(self.langs, pa.string()).take(pa.array(self.lang[at]))
-        return pa.RecordBatch.from_arrays([langs, *hashes, text, pa.array(n)], ["lang", "a", "b", "c", "word", "n"])
-
-
-def _count(docs: DataFrame, runs: Callable[[WordRuns], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Occurrences of runs over all texts: lang, hashes a, b and c of up to three words, word, n."""
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            code = code * size + self.ids[at + i]
+        code, n = np.unique(code, return_counts=True)
+        words = np.empty((len(code), width), np.int64)
+        for i in range(width - 1, -1, -1):
+            code, words[:, i] = np.divmod(code, max(size, 1))
+        return code, words, n
+
+    def words(self) -> pa.RecordBatch:
+        """Every word of every language with its occurrences; a row without a word counts all of a language."""
+        everywhere = np.arange(len(self.ids))
+        lang, words, n = self.count(everywhere, 1)
+        first = np.empty(len(self.vocabulary), np.int64)
+        first[self.ids[::-1]] = everywhere[::-1]
+        at = first[words[:, 0]]
+        view = self.data.tobytes()
+        text = pa.array([view[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist())], pa.binary())
+        total = np.bincount(self.lang, minlength=len(self.langs))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.langs, pa.string()).take(pa.array(np.concatenate([lang, np.arange(len(total))]))),
+             pa.array(np.concatenate([self.hashes[at].view(np.int64), np.zeros(len(total), np.int64)])),
+             pa.concat_arrays([pc.ascii_lower(text.cast(pa.string())), pa.nulls(len(total), pa.string())]),
+             pa.array(np.concatenate([n, total]))], ["lang", "a", "word", "n"])
+
+
+def _merge(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``keys`` and the sum of ``n`` for each."""
+    if not len(keys):
+        return keys, n
+    order = np.lexsort(keys.T)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
+    return keys[first], np.add.reduceat(n[order], first)
+
+
+def _slices(docs: DataFrame, output: Callable[[WordRuns], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in row_slices(batch.column("text"), _SLICE_BYTES):
                 part = batch.slice(start, end - start)
-                yield from runs(WordRuns(part.column("text"), part.column("lang")))
+                yield from output(WordRuns(part.column("text"), part.column("lang")))
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    found = map_arrow(texts, partial, "lang string, a long, b long, c long, word string, n long")
-    return found.groupBy("lang", "a", "b", "c", "word").agg(F.sum("n").alias("n"))
+    return map_arrow(texts, run, schema)
+
 
+def _frequent_runs(docs: DataFrame, width: int, places: Callable[[WordRuns], np.ndarray], buckets: int) -> DataFrame:
+    """Runs of ``width`` words with enough occurrences among the places chosen: lang, hashes a, b (and c), n.
 
-def _words_and_pairs(runs: WordRuns) -> Iterator[pa.RecordBatch]:
-    everywhere = np.arange(len(runs.hashes))
-    yield runs.rows(*runs.count(everywhere, 1), 1, words=True)
-    yield runs.rows(*runs.count(np.flatnonzero(runs.follows), 2), 2)
-    _, first, n = np.unique(runs.lang, return_index=True, return_counts=True)
-    yield runs.rows(first, n, 0)  # all words of a language
+    Most runs of a corpus are rare, so they travel as packed arrays, dealt into buckets by their hashes,
+    and only frequent ones become rows.
+    """
+    names = list("abc"[:width])
+
+    def pack(runs: WordRuns) -> Iterator[pa.RecordBatch]:
+        lang, words, n = runs.count(places(runs), width)
+        hashes = runs.vocabulary[words]
+        group = lang * buckets + (mix(hashes.sum(1, dtype=np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        group, hashes, n = group[order], hashes[order], n[order].astype(np.int32)
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
+        ends = np.append(first[1:], len(group))
+        lang, bucket = np.divmod(group[first], buckets)
+        parts = list(zip(first.tolist(), ends.tolist()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(runs.langs, pa.string()).take(pa.array(lang)), pa.array(bucket),
+             pa.array([hashes[a:b].tobytes() for a, b in parts], pa.binary()),
+             pa.array([n[a:b].tobytes() for a, b in parts], pa.binary())], ["lang", "bucket", "keys", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, counts = (b"".join(table.column(x).to_pylist()) for x in ("keys", "counts"))
+        runs, n = _merge(np.frombuffer(keys, np.uint64).reshape(-1, width), np.frombuffer(counts, np.int32).astype(np.int64))
+        runs, n = runs[n >= MIN_COUNT], n[n >= MIN_COUNT]
+        found = {"lang": pa.array([table.column("lang")[0].as_py()] * len(n), pa.string())}
+        return pa.table(found | {x: runs[:, i].copy().view(np.int64) for i, x in enumerate(names)} | {"n": n})
+
+    packed = _slices(docs, pack, "lang string, bucket long, keys binary, counts binary")
+    return packed.groupBy("lang", "bucket").applyInArrow(add_up, f"lang string, {', '.join(x + ' long' for x in names)}, n long")
 
 
 def _slots(langs: list[str], lang: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -121,19 +171,19 @@ def _frontier_table(frontier: DataFrame) -> np.ndarray:
     return table
 
 
-def _count_triples(docs: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Occurrences of the three-word runs that the frontier asks for: all of a run, or none."""
+def _frequent_triples(docs: DataFrame, frontier: DataFrame, buckets: int) -> DataFrame:
+    """The frequent three-word runs that the frontier asks for: all occurrences of a run are counted, or none."""
     shared = docs.sparkSession.sparkContext.broadcast(_frontier_table(frontier))
 
-    def triples(runs: WordRuns) -> Iterator[pa.RecordBatch]:
+    def wanted(runs: WordRuns) -> np.ndarray:
         marks = np.zeros(len(runs.follows), np.uint8)
         at = np.flatnonzero(runs.follows)
         marks[at] = shared.value[_slots(runs.langs, runs.lang[at], runs.hashes[at], runs.hashes[at + 1])]
         first, last = marks[:-1], marks[1:]
-        wanted = ((first | last) & _ABOVE > 0) | ((first & _BEGINS > 0) & (last & _ENDS > 0))
-        yield runs.rows(*runs.count(np.flatnonzero(wanted & runs.follows[:-1] & runs.follows[1:]), 3), 3)
+        return np.flatnonzero((((first | last) & _ABOVE > 0) | ((first & _BEGINS > 0) & (last & _ENDS > 0)))
+                              & runs.follows[:-1] & runs.follows[1:])
 
-    return _count(docs, triples).where(F.col("n") >= MIN_COUNT).drop("word")
+    return _frequent_runs(docs, 3, wanted, buckets)
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -161,12 +211,15 @@ def find_collocations(docs: DataFrame, top: int = TOP, reach: int | None = None)
     without candidates has no rows. ``reach`` is the number of pairs above the first line (default:
     twice ``top``); it changes the work, never the result. Other columns are ignored.
     """
-    frequent = save_and_read(_count(docs, _words_and_pairs).where((F.col("n") >= MIN_COUNT) | F.col("a").isNull()), "phrase-counts")
-    totals = frequent.where("a IS NULL").select("lang", F.col("n").alias("words"))
-    words = frequent.where("a IS NOT NULL AND b IS NULL")
+    ship_python_code(docs.sparkSession)
+    counted = save_and_read(_slices(docs, lambda runs: iter([runs.words()]), "lang string, a long, word string, n long")
+                            .groupBy("lang", "a", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= MIN_COUNT) | F.col("word").isNull()),
+                            "word-counts")
+    totals, words = counted.where("word IS NULL").select("lang", F.col("n").alias("words")), counted.where("word IS NOT NULL")
+    buckets = 1 + (totals.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS
     word = lambda place, text, n: words.select("lang", F.col("a").alias(place), F.col("word").alias(text), F.col("n").alias(n))
     pairs = save_and_read(
-        frequent.where("b IS NOT NULL").select("lang", "a", "b", "n")
+        _frequent_runs(docs, 2, lambda runs: np.flatnonzero(runs.follows), buckets)
         .join(word("a", "first", "l"), ["lang", "a"]).join(word("b", "second", "r"), ["lang", "b"])
         .withColumn("score", _score(F.col("n"), F.col("l"), F.col("r"))), "scored-pairs")
     reach = reach or 2 * top
@@ -176,7 +229,7 @@ def find_collocations(docs: DataFrame, top: int = TOP, reach: int | None = None)
         marks = (F.when(F.col("score") >= F.col("line"), _ABOVE).otherwise(0)
                  + F.when(bound("l") >= F.col("line"), _BEGINS).otherwise(0) + F.when(bound("r") >= F.col("line"), _ENDS).otherwise(0))
         frontier = pairs.join(line, "lang").withColumn("marks", marks.cast("int"))
-        triples = save_and_read(_count_triples(docs, frontier.where("marks > 0")), "triples")
+        triples = save_and_read(_frequent_triples(docs, frontier.where("marks > 0"), buckets), "triples")
         survivors = save_and_read(_surviving_pairs(frontier.where("score >= line"), triples).union(
             _scored_triples(triples, pairs).join(line, "lang").where("score >= line").drop("line")), "survivors")
         found = survivors.groupBy("lang").agg(F.count("*").alias("found"))
