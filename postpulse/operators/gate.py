@@ -9,26 +9,27 @@ the bias. Flagged posts are dropped; each post is judged by the state right afte
 its own update, so a later flag never withdraws earlier posts.
 
 The reset makes this a recurrence, not a window aggregate, and the bias must be
-added one post at a time in double precision. The batch form therefore
-hash-partitions posts by author, sorts each partition by (author, order) with
-Spark's external sort, and folds the sorted rows with ``mapInPandas``, carrying
-the three numbers across Arrow batches. Memory per task is one Arrow batch plus
-the state, whatever an author's size. The streaming form runs the same fold in
-``applyInPandasWithState``.
+added one post at a time in double precision. Posts are therefore
+hash-partitioned by author, sorted by Spark's external sort and folded batch by
+batch (``gate_fold``), so memory per task is one Arrow batch, whatever an author's
+size.
+
+An author with a large share of all posts need not pass through one task whole:
+with ``bucket_hours`` a first pass folds only times and scores, and notes the
+author's state at the border of each time bucket. All buckets, with whatever the
+posts carry, are then folded side by side from these states.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from ..session import ship_python_code
+from .gate_fold import border_rows, fold_batches, post_rows
 
 # Order of an author's posts in the batch gate.
 GATE_ORDER = ["created_at", "post_id", "ingested_at", "topic", "kafka_partition", "kafka_offset"]
@@ -64,111 +65,22 @@ GATE_FIELDS = [
 ]
 
 
-class GateState:
-    """State of one author: remembered count, oldest remembered time (µs), bias, posts seen."""
+_SEED_DDL = "_seed_count long, _seed_oldest long, _seed_bias double, _seed_seen long"
 
-    __slots__ = ("count", "oldest", "bias", "seen")
 
-    def __init__(self, count: int = 0, oldest: int | None = None, bias: float = 0.0, seen: int = 0):
-        self.count, self.oldest, self.bias, self.seen = count, oldest, bias, seen
-
-
-def fold_posts(state: GateState, created_us: list[int], scores: list[float], rule: GateRule,
-               now_us: list[int] | None = None) -> dict:
-    """Advance one author's state over posts in order; per-post results as lists.
-
-    ``now_us`` is the time at which each post is judged; its creation time by default.
-    """
-    now_us = created_us if now_us is None else now_us
-    n = len(created_us)
-    out_seq = [0] * n
-    out_bias = [0.0] * n
-    out_count = [0] * n
-    out_oldest = [0] * n
-    out_enough = [False] * n
-    out_fresh = [False] * n
-    out_extreme = [False] * n
-    out_flag = [False] * n
-    min_posts, horizon, thr, div = rule.min_posts, rule.horizon_us, rule.threshold, rule.bias_divisor
-    count, oldest, bias, seen = state.count, state.oldest, state.bias, state.seen
-    for i in range(n):
-        t = created_us[i]
-        count += 1
-        seen += 1
-        if oldest is None or t < oldest:
-            oldest = t
-        bias = bias + scores[i] / div
-        enough = count >= min_posts
-        fresh = oldest >= now_us[i] - horizon
-        extreme = bias <= -thr or bias >= thr
-        flag = enough and fresh and extreme
-        out_seq[i] = seen
-        out_bias[i] = bias
-        out_count[i] = count
-        out_oldest[i] = oldest
-        out_enough[i] = enough
-        out_fresh[i] = fresh
-        out_extreme[i] = extreme
-        out_flag[i] = flag
-        if flag:
-            count = 0
-            oldest = None
-    state.count, state.oldest, state.bias, state.seen = count, oldest, bias, seen
-    return {
-        "gate_seq": out_seq, "bias": out_bias, "window_posts": out_count, "_window_oldest_us": out_oldest,
-        "enough": out_enough, "fresh": out_fresh, "extreme": out_extreme, "flagged": out_flag,
-    }
-
-
-def _gate_partitions(rule: GateRule, out_cols: list[str], clock_col: str = "_created_us"):
-    """mapInPandas body: rows arrive sorted by (user_id, seed first, order)."""
-    names = [f.name for f in GATE_FIELDS]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_user = None
-        state = GateState()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = pdf["user_id"].to_numpy()
-            # Boundaries of each author's run inside this batch.
-            change = np.flatnonzero(users[1:] != users[:-1]) + 1
-            starts = np.concatenate(([0], change)).tolist()
-            ends = np.concatenate((change, [len(pdf)])).tolist()
-            created = pdf["_created_us"].tolist()
-            clock = created if clock_col == "_created_us" else pdf[clock_col].tolist()
-            scores = pdf["score"].tolist()
-            seed = pdf["_seed"].tolist()
-            out = {k: [] for k in names}
-            keep = np.ones(len(pdf), dtype=bool)
-            for s, e in zip(starts, ends):
-                user = users[s]
-                if user != current_user:
-                    current_user = user
-                    state = GateState()
-                lo = s
-                # A seed row carries the state restored from an earlier run and is not a post.
-                while lo < e and seed[lo]:
-                    oldest = pdf["_seed_oldest_us"].iat[lo]
-                    state = GateState(int(pdf["_seed_count"].iat[lo]), None if pd.isna(oldest) else int(oldest),
-                                      float(pdf["_seed_bias"].iat[lo]), 0)
-                    keep[lo] = False
-                    lo += 1
-                if lo < e:
-                    res = fold_posts(state, created[lo:e], scores[lo:e], rule, clock[lo:e])
-                    for k in names:
-                        out[k].extend(res[k])
-            posts = pdf[keep] if not keep.all() else pdf
-            if len(posts) == 0:
-                continue
-            posts = posts.assign(**out)
-            yield posts[out_cols]
-
-    return run
+def _fold(posts: DataFrame, keys: list[str], order: list[str], seeds: DataFrame | None, clock: str, rule: GateRule,
+          output, schema: StructType | str) -> DataFrame:
+    """Fold posts grouped by ``keys`` in ``order``, each group from its seed."""
+    rows = posts
+    if seeds is not None:
+        rows = posts.withColumn("_seed", F.lit(False)).unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
+    seeded = [] if seeds is None else [F.col("_seed").desc()]
+    return (rows.repartition(*keys).sortWithinPartitions(*keys, *seeded, *order)
+            .mapInArrow(fold_batches(keys, clock, rule, output), schema))
 
 
 def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] | None = None,
-               seeds: DataFrame | None = None, clock: str = "created_at") -> DataFrame:
+               seeds: DataFrame | None = None, clock: str = "created_at", bucket_hours: float | None = None) -> DataFrame:
     """Run the gate over ``posts`` (needs user_id, created_at, score and the order columns).
 
     Adds gate_seq (position within the author), bias, window_posts and
@@ -177,46 +89,32 @@ def gate_posts(posts: DataFrame, rule: GateRule = GateRule(), order: list[str] |
     oldest_at (the state after the post: 0 and null after a flag). Every other
     input column passes through unchanged.
 
-    ``seeds`` (user_id, recent_posts, oldest_at, bias) gives authors a starting
-    state restored from an earlier run.
+    ``seeds`` (user_id, recent_posts, oldest_at, bias and, if known, total_posts) gives authors
+    a starting state saved by an earlier run; gate_seq goes on from total_posts.
 
     ``clock`` names the time column at which a post is judged: its remembered times are
     fresh if none is older than the horizon then. With ``ingested_at``, posts that arrive
     late are judged by their arrival. Where that column is null, the creation time counts.
+
+    ``bucket_hours`` splits each author into buckets of the first order column, a time, so that one
+    author's posts run in several tasks; the result is the same. ``posts`` is then read twice.
     """
     ship_python_code(posts.sparkSession)
-    order = order or GATE_ORDER
-    passthrough = posts.columns
-    prepared = (posts
-                .withColumn("_created_us", F.unix_micros("created_at"))
-                .withColumn("_seed", F.lit(False))
-                .withColumn("_seed_count", F.lit(None).cast("bigint"))
-                .withColumn("_seed_oldest_us", F.lit(None).cast("bigint"))
-                .withColumn("_seed_bias", F.lit(None).cast("double")))
-    clock_col = "_created_us"
+    order, passthrough, keys = order or GATE_ORDER, posts.columns, ["user_id"]
     if clock != "created_at":
-        clock_col = "_clock_us"
-        prepared = prepared.withColumn(clock_col, F.unix_micros(F.coalesce(clock, "created_at")))
+        posts, clock = posts.withColumn("_clock", F.coalesce(clock, "created_at")), "_clock"
     if seeds is not None:
-        seed_rows = seeds.select(
-            F.col("user_id"),
-            F.col("recent_posts").cast("bigint").alias("_seed_count"),
-            F.unix_micros("oldest_at").alias("_seed_oldest_us"),
-            F.col("bias").cast("double").alias("_seed_bias"),
-        ).withColumn("_seed", F.lit(True))
-        # A null would turn a whole batch of 64-bit ids into doubles.
-        for field in prepared.schema.fields:
-            if field.name not in seed_rows.columns and isinstance(field.dataType, IntegralType):
-                seed_rows = seed_rows.withColumn(field.name, F.lit(0).cast(field.dataType))
-        prepared = prepared.unionByName(seed_rows, allowMissingColumns=True)
-    in_schema = prepared.schema
-    out_schema = StructType(list(in_schema.fields) + GATE_FIELDS)
-    out_cols = [f.name for f in out_schema.fields]
-    folded = (prepared
-              .repartition("user_id")
-              .sortWithinPartitions("user_id", F.col("_seed").desc(), *order)
-              .mapInPandas(_gate_partitions(rule, out_cols, clock_col), out_schema))
-    return finish_gate(folded, passthrough)
+        total = F.col("total_posts") if "total_posts" in seeds.columns else F.lit(0)
+        seeds = seeds.select("user_id", F.col("recent_posts").cast("long").alias("_seed_count"),
+                             F.unix_micros("oldest_at").alias("_seed_oldest"), F.col("bias").cast("double").alias("_seed_bias"),
+                             total.cast("long").alias("_seed_seen"))
+    if bucket_hours is not None:
+        posts = posts.withColumn("_bucket", F.floor(F.unix_micros(order[0]) / (bucket_hours * MICROS_PER_HOUR)).cast("long"))
+        narrow = posts.select(*dict.fromkeys(["user_id", "_bucket", "created_at", "score", clock, *order]))
+        seeds = _fold(narrow, keys, order, seeds, clock, rule, border_rows, f"user_id long, _bucket long, {_SEED_DDL}")
+        keys = ["user_id", "_bucket"]
+    schema = StructType([f for f in posts.schema.fields if f.name in passthrough] + GATE_FIELDS)
+    return finish_gate(_fold(posts, keys, order, seeds, clock, rule, lambda: post_rows(passthrough), schema), passthrough)
 
 
 def finish_gate(folded: DataFrame, passthrough: list[str]) -> DataFrame:

@@ -16,14 +16,15 @@ from .gate import GATE_ORDER, ACCEPTED_COLUMNS
 SUM_TOLERANCE = 1e-9
 
 
-def _window_columns(df: DataFrame, w, size: int, horizon_hours: float, threshold: float) -> DataFrame:
+def _window_columns(df: DataFrame, w, size: int, horizon_hours: float, threshold: float,
+                    clock: str = "created_at") -> DataFrame:
     n = F.count(F.lit(1)).over(w)
     oldest = F.min("created_at").over(w)
     total = F.sum("score").over(w)
     horizon = F.make_dt_interval(secs=F.lit(horizon_hours * 3600.0))
     full = n == size
     bound = size * threshold
-    flagged = (full & (oldest >= F.col("created_at") - horizon)
+    flagged = (full & (oldest >= F.col(clock) - horizon)
                & ((total >= bound - SUM_TOLERANCE) | (total <= -bound + SUM_TOLERANCE)))
     return (df.withColumn("window_mean", F.when(full, total / size))
             .withColumn("rolling_flagged", F.coalesce(flagged, F.lit(False))))
@@ -42,7 +43,7 @@ def rolling_flags(posts: DataFrame, order: list[str] | None = None, size: int =
 
 def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float = 24.0, threshold: float = 1.0,
                         bucket_minutes: int = 60, order: list[str] | None = None,
-                        bucket: Column | None = None) -> DataFrame:
+                        bucket: Column | None = None, clock: str = "created_at") -> DataFrame:
     """The rolling rule with every author split into creation-time buckets.
 
     The rule only looks back ``size - 1`` posts, so a bucket can be evaluated on
@@ -54,7 +55,7 @@ def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float =
 
     By default posts are in creation-time order and bucketed by ``bucket_minutes``
     of creation time; another ``order`` needs a ``bucket`` column that never
-    decreases along it.
+    decreases along it. ``clock`` names the time at which a post is judged.
     """
     order = order or GATE_ORDER
     if bucket is None:
@@ -78,7 +79,7 @@ def rolling_flags_split(posts: DataFrame, size: int = 5, horizon_hours: float =
              .withColumn("_halo", F.lit(True)))
     rows = keyed.withColumn("_halo", F.lit(False)).unionByName(halos, allowMissingColumns=True)
     w = Window.partitionBy("user_id", "_bucket").orderBy(*order).rowsBetween(-(size - 1), Window.currentRow)
-    return (_window_columns(rows, w, size, horizon_hours, threshold)
+    return (_window_columns(rows, w, size, horizon_hours, threshold, clock)
             .where(~F.col("_halo")).drop("_halo", "_bucket"))
 
 

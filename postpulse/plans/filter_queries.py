@@ -69,7 +69,9 @@ def flagged_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_bias(spark: SparkSession, base: str) -> DataFrame:
-    return g.running_bias(common.gate_posts_input(spark, base))
+    """Each author's running bias, as the gate adds it up; very active authors are spread over tasks."""
+    return common.gated(spark, base).select("topic", "kafka_partition", "kafka_offset", "post_id", "user_id", "created_at",
+                                            "score", "bias")
 
 
 def burst_check(spark: SparkSession, base: str) -> DataFrame:

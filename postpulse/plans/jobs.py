@@ -20,27 +20,7 @@ from ..operators import scores as sc
 from ..session import new_run_dir
 from ..sources import schemas, sinks, tables
 from . import common
-
-
-@dataclass
-class FilterJobOutput:
-    folder: str
-
-    @property
-    def accepted_posts(self) -> str:
-        return f"{self.folder}/accepted_posts"
-
-    @property
-    def dead_letters(self) -> str:
-        return f"{self.folder}/dead_letters"
-
-    @property
-    def gate_rows(self) -> str:
-        return f"{self.folder}/gate_rows"
-
-    @property
-    def author_state(self) -> str:
-        return f"{self.folder}/author_state"
+from .filter_runs import DailyFilter, FilterTables, write_dead_letters
 
 
 def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet", batch_id: int = 0) -> None:
@@ -49,12 +29,9 @@ def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet", ba
 
 
 def read_accepted(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
-    return sinks.read_units(spark, table_dir, schemas.ACCEPTED_POSTS_DDL, "batch_id", "BIGINT", fmt)
-
-
-def write_dead_letters(dead: DataFrame, table_dir: str, fmt: str = "parquet", batch_id: int = 0) -> None:
-    """Write one batch of rejects, split by stage; a batch written again replaces its own rows and no others."""
-    sinks.write_partitioned(dead.withColumn("batch_id", F.lit(batch_id)), table_dir, ["stage", "batch_id"], fmt)
+    """Accepted posts of a table, which may hold flagged ones in partitions of their own."""
+    rows = sinks.read_units(spark, table_dir, f"{schemas.ACCEPTED_POSTS_DDL}, flagged BOOLEAN", "batch_id", "BIGINT", fmt)
+    return rows.where("flagged IS NOT TRUE").drop("flagged")
 
 
 def read_dead_letters(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -63,36 +40,50 @@ def read_dead_letters(spark: SparkSession, table_dir: str, fmt: str = "parquet")
     return df.select(*[f.name for f in schemas.ddl_schema(schemas.DEAD_LETTERS_DDL).fields])
 
 
-def run_filter_job(spark: SparkSession, raw: DataFrame, lexicon: SentenceClassifier, folder: str,
-                   rule: g.GateRule = g.GateRule()) -> FilterJobOutput:
-    """Raw posts to accepted posts, with dead letters, gate rows and author state.
+def run_filter_job(spark: SparkSession, raw: DataFrame, scorer: SentenceClassifier, folder: str,
+                   rule: g.GateRule = g.GateRule()) -> FilterTables:
+    """Raw posts to accepted posts, with dead letters, flagged posts and author state.
 
     Every input row ends in exactly one of: dead letter, unscored (valid, no
     sentence), flagged, accepted.
     """
-    out = FilterJobOutput(folder)
-    scored = p.scored_narrow_posts(raw, lexicon)
+    out = FilterTables(folder)
+    scored = p.scored_narrow_posts(raw, scorer)
     write_dead_letters(p.dead_letter_rows(scored.where(~F.col("valid"))), out.dead_letters)
-    gated = g.gate_posts(p.drop_unscored(scored), rule)
-    gated.write.mode("overwrite").parquet(out.gate_rows)
-    rows = spark.read.parquet(out.gate_rows)
-    write_accepted(g.accepted_posts(rows), out.accepted_posts)
-    g.author_state(rows).write.mode("overwrite").parquet(out.author_state)
+    out.gate(p.drop_unscored(scored), 0, rule, bucket_hours=common.author_buckets(raw))
     return out
 
 
 def filter_posts_batch(spark: SparkSession, base: str) -> DataFrame:
     out = run_filter_job(spark, tables.raw_posts(spark, base), common.lexicon(spark, base),
                          new_run_dir(spark, "filter-posts"))
-    return read_accepted(spark, out.accepted_posts)
+    return read_accepted(spark, out.posts)
+
+
+def filter_posts_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Run the filter job for every arrival day in turn; accepted posts with the day they arrived."""
+    daily = DailyFilter(new_run_dir(spark, "filter-daily"), common.lexicon(spark, base))
+    daily.run_new_days(spark, tables.raw_posts(spark, base))
+    return daily.accepted_posts(spark)
+
+
+def gate_state_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each author's gate state after every arrival day on which they had a gated post."""
+    daily = DailyFilter(new_run_dir(spark, "gate-history"), common.lexicon(spark, base))
+    daily.run_new_days(spark, tables.raw_posts(spark, base))
+    return daily.state_history(spark)
 
 
 def write_accepted_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Write accepted posts day by day and read the table back."""
-    folder = new_run_dir(spark, "accepted-posts")
-    accepted = g.accepted_posts(common.gated(spark, base, content=True))
-    write_accepted(accepted, folder)
-    return read_accepted(spark, folder)
+    """Write accepted posts in batches of a week of creation time and read the table back.
+
+    Batches follow the gate's own order, so each goes on from the author state of the one before. Run
+    again on the same folder, the job continues after the last completed batch.
+    """
+    weekly = DailyFilter(new_run_dir(spark, "accepted-posts"), common.lexicon(spark, base), order=tuple(g.GATE_ORDER),
+                         day_of="created_at", days_per_run=7)
+    weekly.run_new_days(spark, tables.raw_posts(spark, base))
+    return weekly.accepted_posts(spark).drop("run_day")
 
 
 def write_dead_letters_query(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_author_gate(spark: SparkSession, base: str) -> DataFrame:
 def stream_rolling_gate(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, "rolling-stream")
     sj.run_filter_stream(spark, table_path(base, "raw_posts"), common.lexicon(spark, base), run, rolling=True)
-    return spark.read.parquet(run.table("rolling_rows")).select(*ROLLING_COLUMNS)
+    return sj.read_rolling_rows(spark, run).select(*ROLLING_COLUMNS)
 
 
 def author_scores_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 Each job takes a source folder (or file) of input records, a job folder for its
 tables and a checkpoint, and a trigger. Run it again with the same folder and
-it resumes from the last committed batch. The gate, the rolling rule and the
-score totals keep their per-author state in the checkpoint.
+it resumes from the last committed batch.
+
+The gate and the rolling rule keep their per-author state in versioned tables, one
+version per batch. Spark sorts each batch by author and arrival, and posts are folded
+in pieces, so memory does not grow with an author's posts. Score totals are kept in the
+checkpoint.
 
 Layout of a job folder::
 
     checkpoints/<query>/              stream checkpoints
-    gate_rows/batch_id=N/             every gated post of batch N
-    accepted_posts/batch_id=N/        accepted posts of batch N
-    author_state_changes/batch_id=N/  state after batch N of each author it touched
+    posts/batch_id=N/flagged=F/       every gated post of batch N with its verdict
+    author_state/                     each author's gate state as of every batch
+    accepted_flow/batch_id=N/         number and mean score of the posts accepted in batch N
     dead_letters/stage=S/batch_id=N/  dead letters by stage and batch
     score_snapshots/batch_id=N/       every author's totals at the end of batch N
     ingest_offsets/batch_id=N/        greatest offset per topic and partition so far
@@ -29,8 +33,8 @@ from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import scores as sc
 from ..sources import schemas, sinks
+from ..plans.filter_runs import FilterTables
 from ..sources.tables import read_stream
-from .stateful import stream_gate, stream_rolling_gate
 
 
 @dataclass
@@ -89,11 +93,6 @@ def _unit_writer(table_dir: str):
 
 # ---- filter job -------------------------------------------------------------------------------
 
-# Name of the observation published with every trigger of the gate query:
-# rows accepted in the trigger and their mean score.
-ACCEPTED_FLOW = "accepted_flow"
-
-
 def start_filter_dead_letters(spark: SparkSession, source: str | DataFrame, run: StreamRun):
     """Start only the query that writes posts the filter job cannot use."""
     dead = p.filter_dead_letters(_records(spark, source, "raw_posts", run))
@@ -102,55 +101,54 @@ def start_filter_dead_letters(spark: SparkSession, source: str | DataFrame, run:
 
 
 def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: SentenceClassifier, run: StreamRun,
-                        rule: g.GateRule = g.GateRule(), rolling: bool = False):
+                        rule: g.GateRule = g.GateRule(), rolling: bool = False, clock: str = "created_at"):
     """Start the filter job's queries: gate (or rolling rule) with its outputs, and dead letters.
 
     ``source`` is a folder of raw post files, or a streaming DataFrame already in
     the raw_posts shape (for example Kafka records through ``kafka.decode_raw_posts``).
+    ``clock`` names the time at which posts are judged; with ``ingested_at`` that is their arrival.
     """
     q_dead = start_filter_dead_letters(spark, source, run)
-    posts = p.gate_input(_records(spark, source, "raw_posts", run), lexicon)
+    posts, tables = p.gate_input(_records(spark, source, "raw_posts", run), lexicon), FilterTables(run.folder)
     if rolling:
-        q_gate = run.start(stream_rolling_gate(posts).writeStream.foreachBatch(
-            _unit_writer(run.table("rolling_rows"))), "rolling_gate")
-        return [q_dead, q_gate]
-    flagged = F.col("flagged")
-    gated = stream_gate(posts, rule).observe(
-        ACCEPTED_FLOW, F.count_if(~flagged).alias("rows"),
-        F.avg(F.when(~flagged, F.col("score"))).alias("mean_score"))
-    gate_rows, accepted, changes = (run.table("gate_rows"), run.table("accepted_posts"),
-                                    run.table("author_state_changes"))
-
-    def write_gate_batch(batch: DataFrame, batch_id: int) -> None:
-        # Written once, then read back: the stateful fold is not recomputed for the other outputs.
-        sinks.write_unit(batch, gate_rows, "batch_id", batch_id)
-        rows = spark.read.parquet(f"{gate_rows}/batch_id={batch_id}")
-        sinks.write_unit(g.accepted_posts(rows), accepted, "batch_id", batch_id)
-        sinks.write_unit(g.author_state(rows), changes, "batch_id", batch_id)
-
-    q_gate = run.start(gated.writeStream.foreachBatch(write_gate_batch), "author_gate")
-    return [q_dead, q_gate]
+        q_roll = posts.writeStream.foreachBatch(lambda batch, batch_id: tables.roll(batch, batch_id, clock=clock) and None)
+        return [q_dead, run.start(q_roll, "rolling_gate")]
+
+    def gate_batch(batch: DataFrame, batch_id: int) -> None:
+        accepted = tables.gate(batch, batch_id, rule, g.ARRIVAL_ORDER, clock).where("NOT flagged")
+        flow = accepted.agg(F.count("*").alias("rows"), F.avg("score").alias("mean_score"))
+        sinks.write_unit(flow, run.table("accepted_flow"), "batch_id", batch_id)
+
+    return [q_dead, run.start(posts.writeStream.foreachBatch(gate_batch), "author_gate")]
 
 
 def run_filter_stream(spark: SparkSession, source: str, lexicon: SentenceClassifier, run: StreamRun,
-                      rule: g.GateRule = g.GateRule(), rolling: bool = False) -> None:
-    _await(start_filter_stream(spark, source, lexicon, run, rule, rolling))
+                      rule: g.GateRule = g.GateRule(), rolling: bool = False, clock: str = "created_at") -> None:
+    _await(start_filter_stream(spark, source, lexicon, run, rule, rolling, clock))
 
 
 def read_gate_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.table("gate_rows")).drop("batch_id")
+    return FilterTables(run.folder).gated_posts(spark).drop("batch_id")
+
+
+def read_rolling_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    return spark.read.parquet(run.table("rolling_posts")).drop("batch_id")
 
 
 def read_stream_accepted(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return sinks.read_units(spark, run.table("accepted_posts"), schemas.ACCEPTED_POSTS_DDL, "batch_id")
+    return g.accepted_posts(read_gate_rows(spark, run))
+
+
+def read_accepted_flow(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Per batch the number of accepted posts and their mean score."""
+    return sinks.read_units(spark, run.table("accepted_flow"), "rows BIGINT, mean_score DOUBLE", "batch_id", keep_unit=True)
 
 
 def current_author_state(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The author state table: each author's newest change across batches."""
-    changes = sinks.read_units(spark, run.table("author_state_changes"), schemas.AUTHOR_STATE_DDL, "batch_id",
-                               keep_unit=True)
-    latest = F.max_by(F.struct("recent_posts", "oldest_at", "total_posts", "bias", "should_ignore"), "batch_id")
-    return changes.groupBy("user_id").agg(latest.alias("s")).select("user_id", "s.*")
+    """Each author's gate state after the newest batch."""
+    state = FilterTables(run.folder).author_state
+    newest = state.changes(spark).agg(F.max("version")).first()[0]
+    return state.as_of(spark, -1 if newest is None else newest)
 
 
 def read_stream_dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -247,15 +245,3 @@ def read_checkpoint_scores(spark: SparkSession, run: StreamRun, user_id: int | N
     if user_id is not None:
         df = df.where(F.col("user_id") == F.lit(user_id))
     return df.withColumn("avg_score", F.col("total_score") / F.col("total_posts"))
-
-
-def read_checkpoint_gate_state(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Per-author gate state (remembered count, oldest time, bias, posts seen) from the gate checkpoint."""
-    state = spark.read.format("statestore").load(run.checkpoint("author_gate"))
-    value = state.schema["value"].dataType
-    s = "value.groupState" if "groupState" in value.fieldNames() else "value"
-    return state.select(F.col("key.user_id").alias("user_id"),
-                        F.col(f"{s}.count").alias("recent_posts"),
-                        F.timestamp_micros(F.col(f"{s}.oldest_us")).alias("oldest_at"),
-                        F.col(f"{s}.bias").alias("bias"),
-                        F.col(f"{s}.seen").alias("total_posts"))

@@ -74,6 +74,31 @@ def model_gate(seq, rule=GateRule()):
     return out
 
 
+def exact(df):
+    """Rows of a gate result with every bit of the bias."""
+    return sorted((tuple(map(str, r.asDict().values())) for r in df.collect()))
+
+
+def test_split_authors_keep_every_bit(spark, data_root):
+    from postpulse.functions.text import Lexicon
+    from postpulse.operators.gate import ARRIVAL_ORDER
+    from postpulse.operators.posts import gate_input
+    from postpulse.sources import tables
+
+    base = f"{data_root}/sf0.001"
+    real = gate_input(tables.raw_posts(spark, base), Lexicon(tables.sentiment_lexicon(spark, base))).drop("text")
+    seeds = real.groupBy("user_id").agg(F.lit(3).alias("recent_posts"), F.min("created_at").alias("oldest_at"),
+                                        F.lit(0.7).alias("bias"), F.lit(40).alias("total_posts")).where("user_id % 2 = 0")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)  # authors and buckets cross many batches
+    try:
+        for options in ({}, {"seeds": seeds}, {"order": ARRIVAL_ORDER, "clock": "ingested_at", "seeds": seeds}):
+            assert exact(gate_posts(real, **options, bucket_hours=6)) == exact(gate_posts(real, **options)), options
+        whole = exact(gate_posts(real, seeds=seeds))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert whole == exact(gate_posts(real, seeds=seeds))
+
+
 post_strategy = st.lists(
     st.tuples(st.integers(1, 3), st.integers(0, 72), st.sampled_from([-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0])),
     min_size=1, max_size=60)
@@ -91,6 +116,7 @@ def test_gate_matches_plain_model(spark, raw):
         flags = model_gate([(int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6), s) for t, _, s in mine])
         expected.update({pid: f for (_, pid, _), f in zip(mine, flags)})
     assert got == expected
+    assert got == {r["post_id"]: r["flagged"] for r in gate_posts(df, bucket_hours=5).collect()}
 
 
 def test_gate_order_is_creation_then_id(spark):

@@ -21,7 +21,7 @@ def test_scoring_runs_no_python_and_no_shuffle(spark, data_root):
 def test_gate_has_one_exchange_on_the_author(spark, data_root):
     plan = _plan(filter_queries.author_gate(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange") == 1 and "hashpartitioning(user_id" in plan
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):

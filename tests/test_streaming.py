@@ -86,7 +86,7 @@ def test_rolling_stream_equals_window_in_arrival_order(spark, stream_inputs):
     run = sj.StreamRun(new_run_dir(spark, "rolling-stream-test"), max_files_per_trigger=1)
     source = _stage(work, "raw_posts", staged["raw_posts"], 4)
     sj.run_filter_stream(spark, source, lexicon, run, rolling=True)
-    got = spark.read.parquet(run.table("rolling_rows")).select("topic", "kafka_partition", "kafka_offset", "flagged")
+    got = sj.read_rolling_rows(spark, run).select("topic", "kafka_partition", "kafka_offset", "flagged")
     from postpulse.operators.rolling import rolling_flags
     want = rolling_flags(p.gate_input(tables.raw_posts(spark, base), lexicon), order=g.ARRIVAL_ORDER).select(
         "topic", "kafka_partition", "kafka_offset", F.col("rolling_flagged").alias("flagged"))
@@ -118,19 +118,16 @@ def test_ingest_progress_stream(spark, stream_inputs):
     assert_same_rows(spark_frame(sj.read_ingest_progress(spark, run)), spark_frame(want), "ingest progress")
 
 
-def test_stream_observations_add_up(spark, stream_inputs):
+def test_accepted_flow_adds_up(spark, stream_inputs):
     base, work, staged = stream_inputs
     lexicon = Lexicon(tables.sentiment_lexicon(spark, base))
     run = sj.StreamRun(new_run_dir(spark, "observe-stream-test"), max_files_per_trigger=1)
     source = _stage(work, "raw_posts", staged["raw_posts"], 4)
-    queries = sj.start_filter_stream(spark, source, lexicon, run)
-    sj._await(queries)
-    gate_query = [q for q in queries if q.name.startswith("author_gate")][0]
-    seen = [pr["observedMetrics"][sj.ACCEPTED_FLOW] for pr in gate_query.recentProgress
-            if pr["observedMetrics"].get(sj.ACCEPTED_FLOW) and pr["numInputRows"] > 0]
+    sj.run_filter_stream(spark, source, lexicon, run)
+    seen = sj.read_accepted_flow(spark, run).collect()
     accepted = sj.read_stream_accepted(spark, run)
     total = sum(o["rows"] for o in seen)
-    assert len(seen) >= 2 and total == accepted.count()
+    assert len(seen) == 4 and total == accepted.count()
     weighted = sum(o["rows"] * o["mean_score"] for o in seen if o["rows"])
     assert abs(weighted / total - accepted.agg(F.avg("score")).first()[0]) < 1e-9
 
@@ -143,14 +140,6 @@ def test_state_read_from_checkpoints(spark, stream_inputs):
     got = spark_frame(sj.read_checkpoint_scores(spark, run).select(
         "user_id", "scored_at", "total_posts", "total_score", "avg_score"))
     assert_same_rows(got, want, "checkpoint scores")
-    lexicon = Lexicon(tables.sentiment_lexicon(spark, base))
-    gate_run = sj.StreamRun(new_run_dir(spark, "gate-state-read-test"))
-    sj.run_filter_stream(spark, _stage(work, "raw_posts", staged["raw_posts"], 4), lexicon, gate_run)
-    got = sj.read_checkpoint_gate_state(spark, gate_run).select("user_id", "recent_posts", "oldest_at", "bias",
-                                                                "total_posts")
-    table = sj.current_author_state(spark, gate_run).select("user_id", "recent_posts", "oldest_at", "bias",
-                                                            "total_posts")
-    assert_same_rows(spark_frame(got), spark_frame(table), "checkpoint gate state")
 
 
 def test_scheduled_scores_are_emitted_without_new_input(spark, stream_inputs):
