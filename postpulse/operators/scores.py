@@ -37,14 +37,14 @@ def invalid_reason() -> Column:
             .when(F.isnan(score), F.lit("post score is NaN")))
 
 
-def valid_scored(scored: DataFrame) -> DataFrame:
-    """Rows with a value and a score that is neither null nor NaN; repeats kept."""
+def valid_scored(scored: DataFrame, *others: str) -> DataFrame:
+    """Rows with a value and a score that is neither null nor NaN; repeats kept. ``others`` names further columns to keep."""
     score = F.col("value.score")
     return (scored
             .where(F.col("value").isNotNull() & score.isNotNull() & ~F.isnan(score))
             .select(F.col("value.user_id").alias("user_id"), score.alias("score"),
                     event_time_col().alias("event_time"), F.col("value.post_id").alias("post_id"),
-                    "topic", "kafka_partition", "kafka_offset"))
+                    "topic", "kafka_partition", "kafka_offset", *others))
 
 
 def author_totals(valid: DataFrame) -> DataFrame:
@@ -65,51 +65,62 @@ def _first_tick_us(ts: Column, interval: dt.timedelta = MINUTE) -> Column:
     return (F.floor(F.unix_micros(ts) / step) + 1).cast("bigint") * step
 
 
-def changed_score_snapshots(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
-    """Per author, one row at each tick (every minute by default) before which new rows came in.
+def tick_changes(valid: DataFrame, interval: dt.timedelta = MINUTE, clock: Column | str = "event_time") -> DataFrame:
+    """New rows summed per author and the first tick after ``clock``, the time at which a row counts.
+
+    Changes of several batches may be united: the sums add up.
+    """
+    return (valid.withColumn("tick_us", _first_tick_us(F.col(clock) if isinstance(clock, str) else clock, interval))
+            .groupBy("user_id", "tick_us")
+            .agg(F.count("*").alias("posts"), F.sum("score").alias("score"), F.max("event_time").alias("last_at")))
+
 
-    Rows are summed per author and first tick, then turned into running totals
-    with a window over the author's (few) change points.
+def score_spans(changes: DataFrame, until_us: int | None, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """Each author's running totals with the first and last tick at which they held (µs); the newest hold until ``until_us``.
+
+    One row per change, so a table of spans does not grow with the ticks at which nothing happened.
     """
-    per_tick = (valid.withColumn("_tick_us", _first_tick_us(F.col("event_time"), interval))
-                .groupBy("user_id", "_tick_us")
-                .agg(F.count("*").alias("_n"), F.sum("score").alias("_s"), F.max("event_time").alias("_last")))
-    w = Window.partitionBy("user_id").orderBy("_tick_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_tick.select(
-        F.timestamp_micros("_tick_us").alias("tick"), "user_id",
-        F.sum("_n").over(w).alias("total_posts"),
-        F.sum("_s").over(w).alias("total_score"),
-        F.max("_last").over(w).alias("last_at"),
-    ).withColumn("avg_score", F.col("total_score") / F.col("total_posts")).select(
-        "tick", "user_id", "total_posts", "total_score", "avg_score", "last_at")
+    step = interval // dt.timedelta(microseconds=1)
+    by_author = Window.partitionBy("user_id").orderBy("tick_us")
+    w = by_author.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.groupBy("user_id", "tick_us").agg(
+        F.sum("posts").alias("posts"), F.sum("score").alias("score"), F.max("last_at").alias("last_at"))
+    return totals.select(
+        "user_id", F.col("tick_us").alias("first_tick_us"),
+        F.coalesce(F.lead("tick_us").over(by_author) - step, F.lit(until_us).cast("bigint")).alias("last_tick_us"),
+        F.sum("posts").over(w).alias("total_posts"), F.sum("score").over(w).alias("total_score"),
+        F.max("last_at").over(w).alias("last_at"))
+
+
+def _snapshot_columns(tick_us: Column) -> list[Column | str]:
+    return [F.timestamp_micros(tick_us).alias("tick"), "user_id", "total_posts", "total_score",
+            (F.col("total_score") / F.col("total_posts")).alias("avg_score"), "last_at"]
 
 
-def tick_range(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
-    """One row: first and last tick (µs) over all valid rows."""
-    return valid.agg(_first_tick_us(F.min("event_time"), interval).alias("first_tick_us"),
-                     _first_tick_us(F.max("event_time"), interval).alias("last_tick_us"))
+def expand_spans(spans: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """Every author's totals at every tick, changed or not."""
+    step = F.lit(interval // dt.timedelta(microseconds=1)).cast("bigint")
+    held = spans.where("first_tick_us <= last_tick_us")
+    return held.withColumn("_t", F.explode(F.sequence("first_tick_us", "last_tick_us", step))).select(*_snapshot_columns(F.col("_t")))
+
+
+def changed_score_snapshots(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """Per author, one row at each tick (every minute by default) before which new rows came in."""
+    return score_spans(tick_changes(valid, interval), None, interval).select(*_snapshot_columns(F.col("first_tick_us")))
+
+
+def snapshot_spans(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
+    """The spans of all valid rows, up to the first tick after the newest row."""
+    last = valid.agg(_first_tick_us(F.max("event_time"), interval)).first()[0]
+    return score_spans(tick_changes(valid, interval), last, interval)
 
 
 def score_snapshots(valid: DataFrame, interval: dt.timedelta = MINUTE) -> DataFrame:
     """Every known author's cumulative totals at every tick (each minute by default), changed or not.
 
-    Each change row is valid until the author's next change (or the last tick);
-    it is expanded over those ticks with ``sequence``. Output size is authors x
-    ticks, as the job emits it; the work before the expansion is per change.
+    Output size is authors x ticks, as the job emits it; the work before the expansion is per change.
     """
-    changes = changed_score_snapshots(valid, interval)
-    step = interval // dt.timedelta(microseconds=1)
-    last_tick_us = tick_range(valid, interval).first()["last_tick_us"]
-    if last_tick_us is None:
-        return changes
-    w = Window.partitionBy("user_id").orderBy("tick")
-    spans = changes.withColumn("_next", F.lead(F.unix_micros("tick")).over(w))
-    until = F.coalesce(F.col("_next") - step, F.lit(last_tick_us).cast("bigint"))
-    ticks = F.sequence(F.unix_micros("tick"), until, F.lit(step).cast("bigint"))
-    return (spans.select(F.explode(ticks).alias("_t"), "user_id", "total_posts", "total_score", "avg_score",
-                         "last_at")
-            .select(F.timestamp_micros("_t").alias("tick"), "user_id", "total_posts", "total_score", "avg_score",
-                    "last_at"))
+    return expand_spans(snapshot_spans(valid, interval), interval)
 
 
 def latest_score(valid: DataFrame) -> DataFrame:
@@ -151,6 +162,18 @@ def daily_author_sentiment(valid: DataFrame) -> DataFrame:
                  F.min("score").alias("min_score"), F.max("score").alias("max_score")))
 
 
+def daily_score_revisions(scored: DataFrame) -> DataFrame:
+    """How each day's mean score changed as late posts came in: one row per day and arrival date that added posts."""
+    rows = valid_scored(scored, "ingested_at")
+    added = (rows.groupBy(F.to_date("event_time").alias("day"), F.to_date("ingested_at").alias("known_on"))
+             .agg(F.count("*").alias("new_posts"), F.sum("score").alias("_score")))
+    by_day = Window.partitionBy("day").orderBy("known_on")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = added.withColumn("posts", F.sum("new_posts").over(so_far)).withColumn(
+        "avg_score", F.sum("_score").over(so_far) / F.col("posts"))
+    return known.select("day", "known_on", "new_posts", "posts", "avg_score", F.lag("avg_score").over(by_day).alias("previous_avg_score"))
+
+
 def label_scores(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("value").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", F.col("value.post_id").alias("post_id"),

@@ -17,6 +17,7 @@ from ..operators import dead_letters as dl
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import scores as sc
+from ..operators import snapshots as snap
 from ..session import new_run_dir
 from ..sources import schemas, sinks, tables
 from . import common
@@ -133,11 +134,20 @@ def read_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return sinks.read_units(spark, table_dir, schemas.SNAPSHOT_DDL, "tick_date", "DATE")
 
 
+SPANS_DDL = ("user_id BIGINT, first_tick_us BIGINT, last_tick_us BIGINT, total_posts BIGINT, total_score DOUBLE, "
+             "last_at TIMESTAMP")
+
+
+def read_snapshot_spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every author's totals at every tick, from a table that holds one row per change."""
+    return sc.expand_spans(spark.read.schema(schemas.ddl_schema(SPANS_DDL)).parquet(table_dir))
+
+
 def run_score_job(spark: SparkSession, scored: DataFrame, folder: str) -> ScoreJobOutput:
     out = ScoreJobOutput(folder)
     write_dead_letters(dl.score_dead_letters(scored), out.dead_letters)
     valid = sc.valid_scored(scored)
-    write_snapshots(sc.score_snapshots(valid), out.snapshots)
+    sc.snapshot_spans(valid).write.mode("overwrite").parquet(out.snapshots)
     sc.author_scores(valid).write.mode("overwrite").parquet(out.author_scores)
     return out
 
@@ -170,3 +180,10 @@ def observe_accepted_flow(spark: SparkSession, base: str) -> DataFrame:
     df = observe_flow(g.accepted_posts(common.gated(spark, base, content=True)), obs)
     df.flow_observation = obs
     return df
+
+
+def compact_score_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Store a snapshot log as periods of unchanged totals and read them back."""
+    folder = f"{new_run_dir(spark, 'score-periods')}/periods"
+    snap.score_periods(tables.score_snapshot_log(spark, base)).write.parquet(folder)
+    return spark.read.schema(schemas.ddl_schema(snap.PERIODS_DDL)).parquet(folder)

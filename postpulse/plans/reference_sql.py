@@ -500,7 +500,54 @@ SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS accepte
 FROM gated WHERE NOT flagged GROUP BY ALL"""
 
 # Query name -> reference SQL.
+_LOG_ORDER = "emitted_at, kafka_offset, kafka_partition, topic"
+
+COMPACT_SCORE_SNAPSHOTS_SQL = f"""WITH once AS (
+    SELECT DISTINCT record_key, emitted_at, topic, kafka_partition, kafka_offset, value,
+           concat_ws('|', coalesce(value.timeOfScore::VARCHAR, '-'), coalesce(value.totalTweets::VARCHAR, '-'),
+                     coalesce(value.totalScore::VARCHAR, '-'), coalesce(value.totalAvgScore::VARCHAR, '-')) AS shown
+    FROM score_snapshots
+),
+marked AS (
+    SELECT *, shown IS DISTINCT FROM lag(shown) OVER (PARTITION BY record_key ORDER BY {_LOG_ORDER}) AS fresh FROM once
+),
+numbered AS (
+    SELECT *, sum(fresh::INTEGER) OVER (PARTITION BY record_key ORDER BY {_LOG_ORDER})::BIGINT AS period FROM marked
+)
+SELECT record_key AS user_id, period, min(emitted_at) AS first_at, max(emitted_at) AS last_at, count(*)::BIGINT AS snapshots,
+       any_value(value).timeOfScore AS scored_at, any_value(value).totalTweets AS total_posts,
+       any_value(value).totalScore AS total_score, any_value(value).totalAvgScore AS avg_score
+FROM numbered GROUP BY record_key, period"""
+
+REPAIR_SCORE_STATE_SQL = f"""WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY record_key ORDER BY {_LOG_ORDER}) AS n,
+           coalesce(value.totalTweets IS NOT NULL AND isfinite(value.totalScore), FALSE) AS sound FROM score_snapshots
+),
+latest AS (SELECT record_key, sound, value.totalTweets AS posts FROM ranked
+           QUALIFY n = max(n) OVER (PARTITION BY record_key)),
+kept AS (SELECT record_key, value.totalTweets AS posts, value.totalScore AS score, emitted_at FROM ranked WHERE sound
+         QUALIFY n = max(n) OVER (PARTITION BY record_key))
+SELECT record_key AS user_id, NOT l.sound AS poisoned, coalesce(k.posts, 0)::BIGINT AS total_posts, coalesce(k.score, 0) AS total_score,
+       CASE WHEN k.posts <> 0 THEN k.score / k.posts END AS avg_score, k.emitted_at AS sound_at,
+       (l.posts - coalesce(k.posts, 0))::BIGINT AS lost_posts
+FROM latest l LEFT JOIN kept k USING (record_key)"""
+
+DAILY_SCORE_REVISIONS_SQL = """WITH valid AS (
+    SELECT coalesce(value.created_at, ingested_at)::DATE AS day, ingested_at::DATE AS known_on, value.score AS score FROM scored_posts
+    WHERE value IS NOT NULL AND value.score IS NOT NULL AND NOT isnan(value.score)
+),
+pairs AS (SELECT day, known_on, count(*)::BIGINT AS new_posts FROM valid GROUP BY day, known_on),
+known AS (
+    SELECT p.day, p.known_on, p.new_posts, count(*)::BIGINT AS posts, avg(v.score) AS avg_score
+    FROM pairs p JOIN valid v ON v.day = p.day AND v.known_on <= p.known_on GROUP BY ALL
+)
+SELECT *, lag(avg_score) OVER (PARTITION BY day ORDER BY known_on) AS previous_avg_score FROM known"""
+
 REFERENCE_SQL = {
+    "compact_score_snapshots": COMPACT_SCORE_SNAPSHOTS_SQL,
+    "repair_score_state": REPAIR_SCORE_STATE_SQL,
+    "daily_score_revisions": DAILY_SCORE_REVISIONS_SQL,
+    "stream_score_snapshots_by_minute": SCORE_SNAPSHOTS_SQL,
     "narrow_posts": NARROW_POSTS_SQL,
     "validate_posts": VALIDATE_POSTS_SQL,
     "split_failures": SPLIT_FAILURES_SQL,

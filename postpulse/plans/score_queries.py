@@ -15,6 +15,7 @@ from ..operators import gate as g
 from ..operators import ingest as ing
 from ..operators import posts as p
 from ..operators import scores as sc
+from ..operators import snapshots
 from ..sources import tables
 from . import common
 
@@ -134,3 +135,11 @@ def model_score_posts(spark: SparkSession, base: str) -> DataFrame:
     narrowed = p.narrow_posts(tables.raw_posts(spark, base))
     scored = clf.model_score_text(narrowed, "text", tables.labelled_sentences(spark, base))
     return scored.select("topic", "kafka_partition", "kafka_offset", "post_id", "sentences", "score")
+
+
+def repair_score_state(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.repair_score_state(tables.score_snapshot_log(spark, base))
+
+
+def daily_score_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return sc.daily_score_revisions(tables.scored_posts(spark, base))

@@ -58,3 +58,9 @@ def stream_ingest_progress(spark: SparkSession, base: str) -> DataFrame:
                                               table_path(base, "scored_posts"), run))
     return sj.read_ingest_progress(spark, run)
 
+
+
+def stream_score_snapshots_by_minute(spark: SparkSession, base: str) -> DataFrame:
+    run = _run(spark, "minute-scores")
+    sj._await([sj.start_minute_scores(spark, table_path(base, "scored_posts"), run)])
+    return sj.read_minute_scores(spark, run)

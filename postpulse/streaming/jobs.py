@@ -17,14 +17,16 @@ Layout of a job folder::
     accepted_flow/batch_id=N/         number and mean score of the posts accepted in batch N
     dead_letters/stage=S/batch_id=N/  dead letters by stage and batch
     score_snapshots/batch_id=N/       every author's totals at the end of batch N
+    score_changes/batch_id=N/         what batch N adds to each author's totals, by minute
     ingest_offsets/batch_id=N/        greatest offset per topic and partition so far
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import SentenceClassifier
@@ -208,6 +210,44 @@ def latest_stream_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
     return snaps.where(F.col("batch_id") == newest).drop("batch_id", "tick")
 
 
+# ---- score job under a clock of the caller's ----------------------------------------------------
+
+_CHANGES_DDL = "user_id BIGINT, tick_us BIGINT, posts BIGINT, score DOUBLE, last_at TIMESTAMP"
+
+
+def start_minute_scores(spark: SparkSession, source: str | DataFrame, run: StreamRun, interval: dt.timedelta = sc.MINUTE,
+                        clock: Column | str = "event_time"):
+    """Start the query behind ``read_minute_scores``.
+
+    ``clock`` is the time at which a row counts: its event time by default, or for example
+    ``F.current_timestamp()``. Each batch stores what it adds to the totals of each author and tick, so
+    neither the cut of the batches nor a restart matters, and a late row corrects the ticks after it.
+    """
+    valid = sc.valid_scored(_records(spark, source, "scored_posts", run))
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_unit(sc.tick_changes(batch, interval, clock), run.table("score_changes"), "batch_id", batch_id)
+
+    return run.start(valid.writeStream.foreachBatch(write_changes), "minute_scores")
+
+
+def read_minute_scores(spark: SparkSession, run: StreamRun, interval: dt.timedelta = sc.MINUTE,
+                       now: dt.datetime | None = None) -> DataFrame:
+    """Every author's totals at every tick that the clock has reached, changed or not.
+
+    ``now`` is what the clock shows; by default it stopped at the first tick after the newest row.
+    """
+    changes = sinks.read_units(spark, run.table("score_changes"), _CHANGES_DDL, "batch_id")
+    if now is None:
+        until = changes.agg(F.max("tick_us")).first()[0]
+    else:
+        step = interval // dt.timedelta(microseconds=1)
+        since = (now if now.tzinfo else now.replace(tzinfo=sc.UTC)) - dt.datetime(1970, 1, 1, tzinfo=sc.UTC)
+        until = since // dt.timedelta(microseconds=1) // step * step
+        changes = changes.where(F.col("tick_us") <= until)
+    return sc.expand_spans(sc.score_spans(changes, until, interval), interval)
+
+
 # ---- ingest progress --------------------------------------------------------------------------
 
 def start_ingest_progress_stream(spark: SparkSession, raw_source: str, scored_source: str, run: StreamRun):

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, duck, duck_frame, spark_frame
 # Queries whose function name differs from the query name.
 RENAMED = {"write_dead_letters": jobs.write_dead_letters_query, "observe_flow": jobs.observe_accepted_flow}
 # Outputs of millions of rows at the larger folders are compared on the smallest one only.
-LARGE = {"score_snapshots", "write_score_snapshots", "ingest_rate"}
+LARGE = {"score_snapshots", "stream_score_snapshots_by_minute", "write_score_snapshots", "ingest_rate"}
 
 
 def _query(name):

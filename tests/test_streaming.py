@@ -1,5 +1,6 @@
 """Streams equal their batch forms, whatever the batch boundaries, across a restart."""
 
+import datetime as dt
 import os
 import time
 
@@ -164,3 +165,33 @@ def test_scheduled_run_settings():
     run = sj.StreamRun.every("/shared/jobs/score", "1 minute")
     assert (run.available_now, run.processing_time) == (False, "1 minute")
     assert run.checkpoint("author_scores") == "/shared/jobs/score/checkpoints/author_scores"
+
+
+@pytest.mark.parametrize("parts,reverse", [(1, False), (4, False), (3, True)])
+def test_minute_scores_equal_snapshots_however_batches_are_cut(spark, stream_inputs, parts, reverse):
+    base, _, _ = stream_inputs
+    source = new_run_dir(spark, "minute-input")
+    files = _split_by_arrival(f"{base}/scored_posts.parquet", f"{source}/all", parts)[::-1 if reverse else 1]
+    run = sj.StreamRun(new_run_dir(spark, "minute-scores-test"), max_files_per_trigger=1)
+    os.makedirs(f"{source}/live")
+    for path in files:  # the job is started anew for every file, the oldest posts last in one case
+        os.link(path, f"{source}/live/{os.path.basename(path)}")
+        sj._await([sj.start_minute_scores(spark, f"{source}/live", run)])
+    want = sc.score_snapshots(sc.valid_scored(tables.scored_posts(spark, base)))
+    keys = ["tick", "user_id", "total_posts", "last_at"]
+    got = sj.read_minute_scores(spark, run)
+    assert got.count() == want.count() and got.select(keys).exceptAll(want.select(keys)).isEmpty()
+    worst = got.join(want.select("tick", "user_id", F.col("total_score").alias("s")), ["tick", "user_id"]).agg(F.max(F.abs(F.col("total_score") - F.col("s"))))
+    assert worst.first()[0] < 1e-9
+
+
+def test_minutes_pass_without_new_input(spark, stream_inputs):
+    base, work, staged = stream_inputs
+    run = sj.StreamRun(new_run_dir(spark, "idle-minutes-test"))
+    sj._await([sj.start_minute_scores(spark, _stage(work, "scored_posts", staged["scored_posts"], 4), run)])
+    last = sj.read_minute_scores(spark, run).agg(F.max("tick")).first()[0]
+    later = sj.read_minute_scores(spark, run, now=last + dt.timedelta(minutes=3, seconds=59)).where(F.col("tick") > F.lit(last))
+    authors = sc.author_scores(sc.valid_scored(tables.scored_posts(spark, base))).count()
+    assert [r[1] for r in later.groupBy("tick").count().orderBy("tick").collect()] == [authors] * 3
+    early = sj.read_minute_scores(spark, run, now=last - dt.timedelta(days=2))
+    assert early.agg(F.max("tick")).first()[0] == last - dt.timedelta(days=2)
