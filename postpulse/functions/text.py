@@ -68,7 +68,11 @@ class SentenceClassifier(Protocol):
     """What scores a sentence; any object with this method can take the lexicon's place."""
 
     def sentence_value(self, tokens: Column) -> Column:
-        """A whole number from -2 (very negative) to 2 (very positive) for a sentence's tokens (array<string>)."""
+        """A whole number from -2 (very negative) to 2 (very positive) for a sentence's tokens (array<string>).
+
+        A classifier that judges all sentences of a text at once has ``sentence_values`` instead, from the
+        sentences' tokens (array<array<string>>) to their values (array<int>).
+        """
 
 
 class Lexicon:
@@ -118,7 +122,8 @@ def score_text(df: DataFrame, text_col: str, classifier: SentenceClassifier,
     The score is null when the text has no sentence (never NaN).
     """
     token_lists = F.transform(sentence_pieces(F.col(text_col)), sentence_tokens)
-    values = F.transform(token_lists, classifier.sentence_value)
+    whole_text = getattr(classifier, "sentence_values", None)
+    values = whole_text(token_lists) if whole_text else F.transform(token_lists, classifier.sentence_value)
     with_values = df.withColumn("_sentence_values", values)
     n, score = _score_from_values(F.col("_sentence_values"))
     return (with_values.withColumn(sentences_col, n)

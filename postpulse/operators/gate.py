@@ -221,3 +221,19 @@ def restore_gate_state(changelog: DataFrame) -> DataFrame:
         F.col("v.avgLatestScore").alias("bias"),
         F.col("v.shouldIgnore").alias("should_ignore"),
     )
+
+
+def verdict_changes(posts: DataFrame, bucket_hours: float | None = None) -> DataFrame:
+    """Posts whose verdict differs between the gate in creation order and the gate as posts arrived.
+
+    The live gate takes posts in arrival order and judges them by their arrival time. Copies of a delivery are
+    told apart by their turn: the first in one order is compared with the first in the other. ``posts`` is
+    read twice.
+    """
+    copy = ["topic", "kafka_partition", "kafka_offset", "_turn"]
+    turn = F.row_number().over(Window.partitionBy(*copy[:3]).orderBy("gate_seq"))
+    replayed = gate_posts(posts, bucket_hours=bucket_hours).withColumn("_turn", turn)
+    live = gate_posts(posts, order=ARRIVAL_ORDER, clock="ingested_at", bucket_hours=bucket_hours).withColumn("_turn", turn)
+    both = replayed.withColumnRenamed("flagged", "replay_flagged").join(live.select(*copy, F.col("flagged").alias("live_flagged")), copy)
+    return both.where("live_flagged <> replay_flagged").select(
+        *copy[:3], "post_id", "user_id", "created_at", "ingested_at", "score", "live_flagged", "replay_flagged")

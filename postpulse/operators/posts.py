@@ -24,9 +24,11 @@ REQUIRED_FIELDS = [
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def narrow_posts(raw: DataFrame) -> DataFrame:
+def narrow_posts(raw: DataFrame, *others: Column) -> DataFrame:
     """The six fields the jobs read plus the delivery position; nulls pass through, no row dropped.
 
+    ``others`` are further columns to keep, such as the cashtags.
+
     Selecting nested leaves lets Parquet read only those columns of the large record.
     """
     return raw.select(
@@ -36,10 +38,30 @@ def narrow_posts(raw: DataFrame) -> DataFrame:
         F.col("User.Id").alias("user_id"),
         F.col("User.Name").alias("user_name"),
         F.col("User.FollowersCount").alias("followers"),
-        "topic", "kafka_partition", "kafka_offset", "ingested_at",
+        "topic", "kafka_partition", "kafka_offset", "ingested_at", *others,
     )
 
 
+def latest_posts(raw: DataFrame) -> DataFrame:
+    """One row per post from its latest delivery, with its number of deliveries.
+
+    Rows with the same place in a topic are copies of one delivery. Posts without an id cannot be matched, so
+    each of their deliveries stays.
+    """
+    once = narrow_posts(raw).dropDuplicates(DELIVERY_COLS)
+    own = F.when(F.col("post_id").isNull(), F.struct(*DELIVERY_COLS))
+    latest = once.groupBy("post_id", own.alias("_own")).agg(
+        F.max_by(F.struct(*[c for c in NARROW_COLS if c != "post_id"]), F.struct("ingested_at", *DELIVERY_COLS)).alias("p"),
+        F.count("*").alias("deliveries"))
+    return latest.select("post_id", "p.*", "deliveries").select(*NARROW_COLS, "deliveries")
+
+
+def cashtags() -> Column:
+    """The coins a raw post names by cashtag, each once, in upper case."""
+    coins = F.filter(F.transform("SymbolEntities", lambda s: F.upper(s["Text"])), lambda c: c.isNotNull() & (c != ""))
+    return F.array_distinct(coins).alias("coins")
+
+
 def validation_error(df: DataFrame | None = None) -> Column:
     """Message naming the first missing required field of a narrowed post, null when valid."""
     err = F.lit(None).cast("string")

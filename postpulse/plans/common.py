@@ -9,6 +9,7 @@ from ..functions.text import Lexicon
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import scores as sc
+from ..operators.classifier import LearnedClassifier
 from ..sources import tables
 
 
@@ -16,6 +17,11 @@ def lexicon(spark: SparkSession, base: str) -> Lexicon:
     return Lexicon(tables.sentiment_lexicon(spark, base))
 
 
+def learned_classifier(spark: SparkSession, base: str) -> LearnedClassifier:
+    """The classifier learned from the training rows of labelled posts and sentences."""
+    return LearnedClassifier.fit(tables.labelled_posts(spark, base), tables.labelled_sentences(spark, base))
+
+
 def scored_raw(spark: SparkSession, base: str) -> DataFrame:
     """Narrowed raw posts with validation and lexicon score."""
     return p.scored_narrow_posts(tables.raw_posts(spark, base), lexicon(spark, base))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import has_sentence, sentence_rows
+from ..functions.text import has_sentence, score_text, sentence_rows
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import rolling as r
+from ..session import new_run_dir
 from ..sources import tables
 from . import common
 
@@ -178,7 +179,6 @@ def author_filter_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, base: str) -> DataFrame:
-    from ..functions.text import score_text
     docs = tables.documents(spark, base).select("doc_id", "text")
     return score_text(docs, "text", common.lexicon(spark, base)).select("doc_id", "sentences", "score")
 
@@ -210,3 +210,25 @@ def accepted_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return (acc.groupBy(F.to_date("created_at").alias("day"))
             .agg(F.count("*").alias("accepted_posts"), F.avg("score").alias("avg_score"),
                  F.count_distinct("user_id").alias("authors")))
+
+
+def latest_posts(spark: SparkSession, base: str) -> DataFrame:
+    return p.latest_posts(tables.raw_posts(spark, base))
+
+
+def coin_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per creation day and coin named by cashtag: accepted posts, their authors and their mean score."""
+    raw = tables.raw_posts(spark, base)
+    posts = p.with_validation(p.narrow_posts(raw, p.cashtags())).where(F.col("valid") & has_sentence(F.col("text")))
+    scored = score_text(posts, "text", common.lexicon(spark, base)).select(*common.GATE_INPUT, "coins")
+    accepted = g.gate_posts(scored, bucket_hours=common.author_buckets(raw)).where("NOT flagged")
+    named = accepted.select(F.to_date("created_at").alias("day"), F.explode("coins").alias("coin"), "user_id", "score")
+    return named.groupBy("day", "coin").agg(F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors"),
+                                            F.avg("score").alias("avg_score"))
+
+
+def live_gate_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Posts whose gate verdict changes when history is replayed in creation order."""
+    path = f"{new_run_dir(spark, 'gate-audit')}/posts"
+    common.gate_posts_input(spark, base).select(*common.GATE_INPUT).write.parquet(path)  # scored once for both judgements
+    return g.verdict_changes(spark.read.parquet(path), common.author_buckets(tables.raw_posts(spark, base)))

@@ -22,6 +22,7 @@ from ..session import new_run_dir
 from ..sources import schemas, sinks, tables
 from . import common
 from .filter_runs import DailyFilter, FilterTables, write_dead_letters
+from .replay import DeadLetterReplay
 
 
 def write_accepted(accepted: DataFrame, table_dir: str, fmt: str = "parquet", batch_id: int = 0) -> None:
@@ -75,6 +76,21 @@ def gate_state_history(spark: SparkSession, base: str) -> DataFrame:
     return daily.state_history(spark)
 
 
+def filter_posts_learned(spark: SparkSession, base: str) -> DataFrame:
+    """The filter job with a learned sentence classifier as its scorer: every gated post with its verdict."""
+    out = run_filter_job(spark, tables.raw_posts(spark, base), common.learned_classifier(spark, base),
+                         new_run_dir(spark, "filter-learned"))
+    return out.gated_posts(spark).select("topic", "kafka_partition", "kafka_offset", "post_id", "user_id", "created_at", "score",
+                                         "bias", "flagged")
+
+
+def dead_letter_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Judge an earlier run's dead letters again and feed the valid ones back into the gate."""
+    replay = DeadLetterReplay(new_run_dir(spark, "dead-letter-replay"), common.lexicon(spark, base))
+    replay.run(tables.dead_letter_log(spark, base), g.restore_gate_state(tables.gate_changelog(spark, base)))
+    return replay.outcomes(spark)
+
+
 def write_accepted_posts(spark: SparkSession, base: str) -> DataFrame:
     """Write accepted posts in batches of a week of creation time and read the table back.
 

@@ -543,7 +543,25 @@ known AS (
 )
 SELECT *, lag(avg_score) OVER (PARTITION BY day ORDER BY known_on) AS previous_avg_score FROM known"""
 
+LATEST_POSTS_SQL = f"""WITH {_NARROW},
+once AS (SELECT * FROM narrow QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY rid) = 1),
+keyed AS (SELECT *, CASE WHEN post_id IS NULL THEN rid END AS own FROM once)
+SELECT post_id, created_at, text, user_id, user_name, followers, topic, kafka_partition, kafka_offset, ingested_at,
+       count(*) OVER (PARTITION BY post_id, own)::BIGINT AS deliveries
+FROM keyed
+QUALIFY row_number() OVER (PARTITION BY post_id, own ORDER BY ingested_at DESC, topic DESC, kafka_partition DESC, kafka_offset DESC) = 1"""
+
+COIN_DAILY_SENTIMENT_SQL = f"""{_GATE},
+tags AS (
+    SELECT DISTINCT topic, kafka_partition, kafka_offset, upper(unnest(SymbolEntities).Text) AS coin FROM raw_posts
+)
+SELECT g.created_at::DATE AS day, coin, count(*)::BIGINT AS posts, count(DISTINCT user_id)::BIGINT AS authors, avg(score) AS avg_score
+FROM gated g JOIN tags USING (topic, kafka_partition, kafka_offset)
+WHERE NOT flagged AND coin <> '' GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "latest_posts": LATEST_POSTS_SQL,
+    "coin_daily_sentiment": COIN_DAILY_SENTIMENT_SQL,
     "compact_score_snapshots": COMPACT_SCORE_SNAPSHOTS_SQL,
     "repair_score_state": REPAIR_SCORE_STATE_SQL,
     "daily_score_revisions": DAILY_SCORE_REVISIONS_SQL,

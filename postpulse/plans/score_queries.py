@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import class_to_score as class_score_col
+from ..functions.text import score_text
 from ..operators import classifier as clf
 from ..operators import codec
 from ..operators import dashboard as d
@@ -133,7 +134,7 @@ def train_sentence_classifier(spark: SparkSession, base: str) -> DataFrame:
 def model_score_posts(spark: SparkSession, base: str) -> DataFrame:
     """Raw posts scored by the classifier learned from labelled sentences instead of the lexicon."""
     narrowed = p.narrow_posts(tables.raw_posts(spark, base))
-    scored = clf.model_score_text(narrowed, "text", tables.labelled_sentences(spark, base))
+    scored = score_text(narrowed, "text", clf.LearnedClassifier.fit(tables.labelled_sentences(spark, base)))
     return scored.select("topic", "kafka_partition", "kafka_offset", "post_id", "sentences", "score")
 
 
@@ -143,3 +144,9 @@ def repair_score_state(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_score_revisions(spark: SparkSession, base: str) -> DataFrame:
     return sc.daily_score_revisions(tables.scored_posts(spark, base))
+
+
+def compare_post_scorers(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out posts scored by the lexicon and by a learned classifier, next to their human labels."""
+    posts = tables.labelled_posts(spark, base)
+    return clf.compare_scorers(posts.where("split = 'test'"), common.lexicon(spark, base), common.learned_classifier(spark, base))

@@ -71,6 +71,13 @@ ACCEPTED_POSTS_DDL = (
     "created_at TIMESTAMP, post_id BIGINT, text STRING, user_id BIGINT, user_name STRING, followers INT, "
     "score DOUBLE, topic STRING, kafka_partition INT, kafka_offset BIGINT"
 )
+LABELLED_POSTS_DDL = "post_id BIGINT, text STRING, lang STRING, label STRING, split STRING"
+
+# Dead letters as an earlier run left them on their topic; payloads are JSON text.
+DEAD_LETTER_LOG_DDL = (
+    "topic STRING, kafka_partition INT, kafka_offset BIGINT, written_at TIMESTAMP, stage STRING, payload STRING, "
+    "source_topic STRING, source_partition INT, source_offset BIGINT, exception STRING, stacktrace STRING"
+)
 
 DEAD_LETTERS_DDL = (
     "stage STRING, payload BINARY, topic STRING, partition INT, offset BIGINT, exception STRING, "
@@ -98,6 +105,8 @@ TABLE_DDL = {
     "score_snapshots": SCORE_SNAPSHOTS_DDL,
     "sentiment_lexicon": SENTIMENT_LEXICON_DDL,
     "labelled_sentences": LABELLED_SENTENCES_DDL,
+    "labelled_posts": LABELLED_POSTS_DDL,
+    "dead_letters": DEAD_LETTER_LOG_DDL,
     "documents": DOCUMENTS_DDL,
 }
 

@@ -72,5 +72,13 @@ def labelled_sentences(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "labelled_sentences")
 
 
+def labelled_posts(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "labelled_posts")
+
+
+def dead_letter_log(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "dead_letters")
+
+
 def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "documents")

@@ -42,3 +42,30 @@ def test_lexicon_from_labels_brute_force(spark, data_root):
     assert got.keys() == want.keys()
     for tok in want:
         assert got[tok][0] == want[tok][0] and abs(got[tok][1] - want[tok][1]) < 1e-12 and got[tok][2] == want[tok][2]
+
+
+def test_learned_scorer_agrees_with_people_and_needs_no_shuffle(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    compared = score_queries.compare_post_scorers(spark, base)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ArrowEvalPython" in plan
+    rows = compared.collect()
+    known = [r for r in rows if r["human_label"] and r["model_label"]]
+    assert sum(r["human_label"] == r["model_label"] for r in known) >= 0.6 * len(known) > 0
+    assert all((r["lexicon_score"] is None) == (r["model_score"] is None) for r in rows)
+
+
+def test_arrow_scorer_equals_the_fitted_pipeline(spark, data_root):
+    from postpulse.functions.text import score_text, text_tokens
+    from postpulse.operators import classifier as clf
+    from postpulse.sources import tables
+
+    labelled = tables.labelled_sentences(spark, os.path.join(data_root, "sf0.001"))
+    model = clf.fit_sentence_classifier(labelled)
+    one = labelled.where("text NOT RLIKE '[.!?\\n]'")
+    want = {r["sentence_id"]: r["predicted_value"] for r in clf.predict_classes(
+        model, one.select("sentence_id", text_tokens(F.col("text")).alias("t")), "t").collect()}
+    texts = one.select("sentence_id", "text").union(spark.createDataFrame([(-1, None), (-2, "!"), (-3, "7")], "id long, t string"))
+    got = {r["sentence_id"]: r["score"] for r in score_text(texts, "text", clf.LearnedClassifier(model)).collect()}
+    assert got.pop(-1) is None and got.pop(-2) is None and got.pop(-3) in (-2, -1, 0, 1, 2)
+    assert got == want
