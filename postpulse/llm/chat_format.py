@@ -33,20 +33,30 @@ def unescape(text: str) -> str:
 
 
 def leaf_paths(messages: DataFrame) -> DataFrame:
-    """The path of every leaf of ``messages(tree, id, parent)``: tree, leaf, id, up (steps above the leaf)."""
+    """The path of every leaf of ``messages(tree, id, parent)``: tree, leaf, id, up (steps above the leaf).
+
+    Leaves above which there is no root have no path: those below messages that answer each other or
+    themselves, and those below an answer to a message that does not exist.
+    """
     answered = messages.select("tree", F.col("parent").alias("id")).where("id IS NOT NULL").distinct()
     leaves = messages.select("tree", "id").join(answered, ["tree", "id"], "left_anti")
+    largest = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    # From each message to the one 1, 2, 4 ... steps above it.
+    jumps = [save_and_read(messages.select("tree", "id", F.col("parent").alias("above")).where("above IS NOT NULL"), "jumps")]
+    while not jumps[-1].isEmpty() and 1 << len(jumps) - 1 <= largest:
+        second = jumps[-1].select("tree", F.col("id").alias("above"), F.col("above").alias("beyond"))
+        jumps.append(save_and_read(jumps[-1].join(second, ["tree", "above"]).select("tree", "id", F.col("beyond").alias("above")), "jumps"))
+    # More steps than the tree has messages: the way up runs in a circle.
+    circular = jumps.pop()
+    if not circular.isEmpty():
+        leaves = leaves.join(circular.select("tree", "id").distinct(), ["tree", "id"], "left_anti")
     paths = save_and_read(leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("up")), "paths")
-    jumps = save_and_read(messages.select("tree", "id", F.col("parent").alias("above")).where("above IS NOT NULL"), "jumps")
-    reach = 1
-    while not jumps.isEmpty():
-        further = paths.join(jumps, ["tree", "id"]).select("tree", "leaf", F.col("above").alias("id"),
-                                                           (F.col("up") + reach).cast("int").alias("up"))
+    for i, jump in enumerate(jumps):
+        further = paths.join(jump, ["tree", "id"]).select("tree", "leaf", F.col("above").alias("id"),
+                                                          (F.col("up") + (1 << i)).cast("int").alias("up"))
         paths = save_and_read(paths.union(further), "paths")
-        second = jumps.select("tree", F.col("id").alias("above"), F.col("above").alias("beyond"))
-        jumps = save_and_read(jumps.join(second, ["tree", "above"]).select("tree", "id", F.col("beyond").alias("above")), "jumps")
-        reach *= 2
-    return paths
+    roots = messages.where("parent IS NULL").select("tree", "id")
+    return paths.join(paths.join(roots, ["tree", "id"], "left_semi").select("tree", "leaf"), ["tree", "leaf"], "left_semi")
 
 
 def format_trees(messages: DataFrame, branches: int | None = None) -> DataFrame:

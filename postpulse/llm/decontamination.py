@@ -23,8 +23,8 @@ from .common import map_arrow, prepared, save_and_read
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                 for c in range(256))
-#: Characters of benchmark text in one automaton; larger benchmarks take several passes.
-AUTOMATON_CHARS = 20_000_000
+#: Characters of benchmark text in one automaton, about 500 bytes of memory each; larger benchmarks take several passes.
+AUTOMATON_CHARS = 1_000_000
 
 
 def normalise(text: str | None) -> str:
@@ -85,7 +85,7 @@ def _scan_block(docs: DataFrame, items: Broadcast, window: int) -> DataFrame:
                 ranges, ids = [], []
                 for (_, new, items_here), (old, old_ids) in zip(found, earlier):
                     ranges.append([{"first": a, "end": b} for a, b in new] + (old or []))
-                    ids.append(sorted(x for x in items_here if x is not None) + (old_ids or []))
+                    ids.append(sorted({x for x in items_here if x is not None} | set(old_ids or [])))
                 kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text"), pa.array([n for n, _, _ in found], pa.int64()),

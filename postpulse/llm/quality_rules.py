@@ -19,6 +19,8 @@ BOILERPLATE = ("lorem ipsum", "enable javascript", "javascript is disabled", "co
 FURNITURE_CHARS = 200
 #: A mark that ends a sentence, somewhere in the line; those of scripts that leave no space behind them stand alone.
 _SENTENCE = r"""[.!?…:;؟؛](?:["'”’»)\]\s]|$)|[。！？।॥۔։።။។]"""
+#: At least four words.
+_SEVERAL_WORDS = r"\S+(?:\s+\S+){3}"
 #: Two separators as in menus. Between letters a middle dot is spelling (Catalan) or a semicolon (Greek).
 _MENU = r"(?:[|•]|(?<=\s)·(?=\s)).*(?:[|•]|(?<=\s)·(?=\s))"
 #: Breadcrumbs, in short lines only: quotations open with another guillemet or have a word right beside theirs.
@@ -63,14 +65,19 @@ def repeated_words(runs: Column, width: int = 5) -> Column:
         let(F.sort_array(let(by_hash, twice)), covered)).cast("long")
 
 
-def line_passes(line: Column) -> Column:
+def line_passes(line: Column, beside: Column | None = None) -> Column:
     """Whether a line reads like prose: has a sentence, is no menu or boilerplate, not shouted, not littered with
-    symbols, not a few words over and over."""
+    symbols, not a few words over and over.
+
+    Wrapped prose, verse and lists end few of their lines with a mark, so for a line of several words one in
+    ``beside``, the lines before and after it, will do. Phrases of site furniture count where they make up
+    at least half of the line.
+    """
     def furniture(low: Column) -> Column:
-        found = F.lit(False)
+        found = F.lit(0)
         for phrase in BOILERPLATE:
-            found = found | F.contains(low, F.lit(phrase))
-        return found
+            found = found + F.when(F.contains(low, F.lit(phrase)), len(phrase)).otherwise(0)
+        return 2 * found >= F.length(low)
 
     def variety(words: Column) -> Column:
         stretches = F.sequence(F.lit(1), F.size(words), F.lit(VARIETY_WORDS))
@@ -78,7 +85,10 @@ def line_passes(line: Column) -> Column:
             stretches, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, VARIETY_WORDS)))))
 
     monotone = let(words_of(line), lambda w: (F.size(w) >= 10) & (variety(w) * 5 < F.size(w)))
-    return (line.rlike(_SENTENCE) & ~line.rlike(_MENU) & ~line.rlike(_SHOUTED)
+    sentence = line.rlike(_SENTENCE)
+    if beside is not None:
+        sentence = sentence | (line.rlike(_SEVERAL_WORDS) & beside.rlike(_SENTENCE))
+    return (sentence & ~line.rlike(_MENU) & ~line.rlike(_SHOUTED)
             & ~((F.length(line) <= FURNITURE_CHARS) & line.rlike(_BREADCRUMBS))
             & (F.length(F.regexp_replace(line, _NO_SYMBOL, "")) * 20 < F.length(line))
             & ~((F.length(line) <= FURNITURE_CHARS) & let(F.lower(line), furniture)) & ~monotone)
@@ -88,6 +98,7 @@ def judge_rows(docs: DataFrame, most_lost: float = 0.5, least_words: int = 10, m
     """Every row as ``row``, with its findings as ``found``; see ``clean_documents``."""
     rows = docs.select(F.struct("*").alias("row")).withColumn("text", F.coalesce(F.col("row.text").cast("string"), F.lit("")))
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    beside = lambda x, i: F.concat_ws("\n", F.slice(x, F.greatest(i - 1, F.lit(1)), F.lit(5)))  # two lines on either side
     counted = rows.select(
         "row",
         let(words_of(F.col("text")), lambda w: F.struct(
@@ -97,10 +108,10 @@ def judge_rows(docs: DataFrame, most_lost: float = 0.5, least_words: int = 10, m
         let(lines, lambda x: F.struct(
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.aggregate(x, F.lit(0), lambda total, y: total + F.length(y)).alias("chars"),
-            F.array_join(F.filter(x, line_passes), "\n").alias("cleaned"))).alias("l"))
+            F.array_join(F.filter(x, lambda y, i: line_passes(y, beside(x, i))), "\n").alias("cleaned"))).alias("l"))
     flat = counted.withColumn("repeated", repeated_words(F.col("w.runs")))
     failed = (F.col("w.n_words") < least_words) | (F.col("repeated") > most_repeated * F.col("w.n_words"))
-    kept = ~failed & (F.length("l.cleaned") >= (1 - most_lost) * F.col("l.chars"))
+    kept = ~failed & (F.length(F.replace("l.cleaned", F.lit("\n"), F.lit(""))) >= (1 - most_lost) * F.col("l.chars"))
     return flat.select("row", F.struct(
         F.col("l.cleaned").alias("cleaned"), "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines",
         F.col("repeated").alias("n_repeat_words"), failed.alias("base_failed"), kept.alias("kept")).alias("found"))

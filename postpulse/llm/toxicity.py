@@ -4,7 +4,7 @@ The lexicon is learned from labelled documents: word beginnings that occur far m
 often in toxic than in other documents. Its trie is intersected with Levenshtein automata:
 a state holds every trie node that the letters read so far can reach with the edits spent,
 and transitions are worked out once and kept. A word matches a term if it begins with it, or
-if the whole word is one edit away from a longer term. Words around each match tell quotation
+if it is one edit away from a longer term, with or without an ending. Words around each match tell quotation
 from abuse, and a logistic model turns the evidence into a score.
 """
 
@@ -36,6 +36,7 @@ ADDRESS = frozenset("you your u ur du dich dein ihr tu te toi ton vous votre tú
 CONTEXT_WORDS = 5
 FEATURES = 6
 _FUZZY_LENGTH = 5  # shorter terms must match exactly
+_ENDING = 2  # letters that may follow a misspelled term
 
 
 class TermAutomaton:
@@ -86,20 +87,27 @@ class TermAutomaton:
         return found
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """(term number, edits) of the longest term that begins the word, else of one that is one edit from it."""
-        state, found = self.start, -1
+        """(term number, edits) of the longest term that begins the word, else of one that is one edit from it.
+
+        A misspelled term may have an ending of up to two letters.
+        """
+        state, found, passed = self.start, -1, []
         for letter in word:
             following = self.moves[state].get(letter)
             state = self._move(state, letter) if following is None else following
             if not state:  # no term is within reach
                 break
+            passed.append(state)
             if self.exact[state] >= 0:
                 found = self.exact[state]
         if found >= 0:
             return found, 0
-        near = [self.term[node] for node, edits in self.states[state]
-                if edits == 1 and node in self.term and self.depth[node] >= _FUZZY_LENGTH]
-        return (min(near), 1) if near else None
+        for state in reversed(passed[max(0, len(word) - 1 - _ENDING):]):
+            near = [self.term[node] for node, edits in self.states[state]
+                    if edits == 1 and node in self.term and self.depth[node] >= _FUZZY_LENGTH]
+            if near:
+                return min(near), 1
+        return None
 
 
 @dataclass
@@ -148,8 +156,10 @@ class ToxicityModel:
             if found is None:
                 continue
             around = lower[max(0, i - CONTEXT_WORDS):i] + lower[i + 1:i + 1 + CONTEXT_WORDS]
-            before = int(np.searchsorted(quotes, words[i].start()))
-            quoted = (before % 2 == 1 and before < len(quotes)) or any(w in REPORTING for w in around[:CONTEXT_WORDS])
+            at = words[i].start()
+            line = text.rfind("\n", 0, at), (text.find("\n", at) + len(text) + 1) % (len(text) + 1)  # quotes close within a line
+            first, before, last = np.searchsorted(quotes, (line[0], at, line[1]))
+            quoted = ((before - first) % 2 == 1 and before < last) or any(w in REPORTING for w in around[:CONTEXT_WORDS])
             out[2 if quoted else found[1]] += self.weights[found[0]]
             out[3] += any(w in ADDRESS for w in around)
             out[4] += 1
@@ -161,11 +171,11 @@ class ToxicityModel:
 
 
 def learn_terms(sample: DataFrame, least_share: float = 0.01, least_ratio: float = 12.0) -> tuple[list[str], list[float]]:
-    """Word beginnings that mark toxic documents, and their log-odds, from ``sample(text, toxic)``."""
+    """Words and word beginnings that mark toxic documents, and their log-odds, from ``sample(text, toxic)``."""
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"))
     starts = F.array_distinct(F.flatten(F.transform(
         F.filter(words, lambda w: F.length(w) >= 4),
-        lambda w: F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(10))), lambda n: F.substring(w, F.lit(1), n)))))
+        lambda w: F.array_append(F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(10))), lambda n: F.substring(w, F.lit(1), n)), w))))
     totals = {bool(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
     if not toxic or not clean:
