@@ -42,18 +42,18 @@ def narrow_posts(raw: DataFrame, *others: Column) -> DataFrame:
     )
 
 
-def latest_posts(raw: DataFrame) -> DataFrame:
-    """One row per post from its latest delivery, with its number of deliveries.
+def latest_posts(raw: DataFrame, *others: str) -> DataFrame:
+    """One row per post from its latest delivery, with its number of deliveries and the ``others`` among its columns.
 
     Rows with the same place in a topic are copies of one delivery. Posts without an id cannot be matched, so
     each of their deliveries stays.
     """
-    once = narrow_posts(raw).dropDuplicates(DELIVERY_COLS)
+    once = narrow_posts(raw, *map(F.col, others)).dropDuplicates(DELIVERY_COLS)
     own = F.when(F.col("post_id").isNull(), F.struct(*DELIVERY_COLS))
     latest = once.groupBy("post_id", own.alias("_own")).agg(
-        F.max_by(F.struct(*[c for c in NARROW_COLS if c != "post_id"]), F.struct("ingested_at", *DELIVERY_COLS)).alias("p"),
+        F.max_by(F.struct(*[c for c in NARROW_COLS if c != "post_id"], *others), F.struct("ingested_at", *DELIVERY_COLS)).alias("p"),
         F.count("*").alias("deliveries"))
-    return latest.select("post_id", "p.*", "deliveries").select(*NARROW_COLS, "deliveries")
+    return latest.select("post_id", "p.*", "deliveries").select(*NARROW_COLS, "deliveries", *others)
 
 
 def cashtags() -> Column:

@@ -65,13 +65,14 @@ def _first_tick_us(ts: Column, interval: dt.timedelta = MINUTE) -> Column:
     return (F.floor(F.unix_micros(ts) / step) + 1).cast("bigint") * step
 
 
-def tick_changes(valid: DataFrame, interval: dt.timedelta = MINUTE, clock: Column | str = "event_time") -> DataFrame:
+def tick_changes(valid: DataFrame, interval: dt.timedelta = MINUTE, clock: Column | str = "event_time",
+                 *others: str) -> DataFrame:
     """New rows summed per author and the first tick after ``clock``, the time at which a row counts.
 
-    Changes of several batches may be united: the sums add up.
+    ``others`` names further columns to group by. Changes of several batches may be united: the sums add up.
     """
     return (valid.withColumn("tick_us", _first_tick_us(F.col(clock) if isinstance(clock, str) else clock, interval))
-            .groupBy("user_id", "tick_us")
+            .groupBy("user_id", "tick_us", *others)
             .agg(F.count("*").alias("posts"), F.sum("score").alias("score"), F.max("event_time").alias("last_at")))
 
 

@@ -9,6 +9,8 @@ from ..functions.text import has_sentence, score_text, sentence_rows
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators import rolling as r
+from ..operators.backtest import backtest_gate, gate_settings
+from ..operators.threads import reply_threads as threads_of
 from ..session import new_run_dir
 from ..sources import tables
 from . import common
@@ -232,3 +234,17 @@ def live_gate_audit(spark: SparkSession, base: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'gate-audit')}/posts"
     common.gate_posts_input(spark, base).select(*common.GATE_INPUT).write.parquet(path)  # scored once for both judgements
     return g.verdict_changes(spark.read.parquet(path), common.author_buckets(tables.raw_posts(spark, base)))
+
+
+def backtest_gate_settings(spark: SparkSession, base: str) -> DataFrame:
+    """What the author gate would flag under other minimum counts, horizons and thresholds."""
+    path = f"{new_run_dir(spark, 'gate-backtest')}/posts"
+    common.gate_posts_input(spark, base).select(*common.GATE_INPUT).write.parquet(path)
+    return backtest_gate(spark.read.parquet(path), gate_settings())
+
+
+def reply_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Threads of replies: their size, depth and authors, and the sentiment of the opening post and of its answers."""
+    latest = p.latest_posts(tables.raw_posts(spark, base), "InReplyToStatusId").where("post_id IS NOT NULL")
+    answered = F.when(F.col("InReplyToStatusId") != -1, F.col("InReplyToStatusId"))
+    return threads_of(score_text(latest, "text", common.lexicon(spark, base)).withColumn("answered", answered))

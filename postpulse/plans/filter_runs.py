@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import SentenceClassifier
@@ -72,16 +72,19 @@ class FilterTables:
         return spark.read.parquet(self.posts).withColumn("flagged", F.col("flagged").cast("boolean"))
 
     def roll(self, scored: DataFrame, run: int, order: list[str] | None = None, clock: str = "created_at",
-             size: int = 5) -> DataFrame:
-        """Judge one run's posts by the rolling rule, given each author's last posts of earlier runs; returns them."""
+             size: int = 5, bucket: Column | None = None) -> DataFrame:
+        """Judge one run's posts by the rolling rule, given each author's last posts of earlier runs; returns them.
+
+        Authors are split by ``bucket``, which must not decrease along ``order``: by default the hour of its first column.
+        """
         spark, order = scored.sparkSession, order or g.ARRIVAL_ORDER
         earlier = self.latest_posts.as_of(spark, run - 1).select("user_id", F.explode("latest").alias("p")).select(
             "user_id", "p.*", F.lit(True).alias("_earlier"))
-        hour = F.floor(F.unix_micros(order[0]) / g.MICROS_PER_HOUR)
+        bucket = F.floor(F.unix_micros(order[0]) / g.MICROS_PER_HOUR) if bucket is None else bucket
         rows = (scored.withColumns({"_place": F.lit(0), "_earlier": F.lit(False), "_clock": F.coalesce(clock, "created_at")})
                 .unionByName(earlier, allowMissingColumns=True))
         along = ["_place", *order]  # earlier posts count up to -1
-        judged = rolling_flags_split(rows, size, order=along, bucket=F.when(F.col("_earlier"), -(1 << 40)).otherwise(hour),
+        judged = rolling_flags_split(rows, size, order=along, bucket=F.when(F.col("_earlier"), -(1 << 40)).otherwise(bucket),
                                      clock="_clock")
         path = f"{self.folder}/rolling_posts/batch_id={run}"
         (judged.where(~F.col("_earlier")).select(*scored.columns, "window_mean", F.col("rolling_flagged").alias("flagged"))

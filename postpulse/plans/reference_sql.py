@@ -559,7 +559,59 @@ SELECT g.created_at::DATE AS day, coin, count(*)::BIGINT AS posts, count(DISTINC
 FROM gated g JOIN tags USING (topic, kafka_partition, kafka_offset)
 WHERE NOT flagged AND coin <> '' GROUP BY ALL"""
 
+STREAM_POSTS_TO_SCORES_SQL = f"""{_gate(_ARRIVAL_ORDER)}
+SELECT user_id, max(created_at) AS scored_at, count(*)::BIGINT AS total_posts, sum(score) AS total_score, avg(score) AS avg_score
+FROM gated WHERE NOT flagged GROUP BY user_id"""
+
+REACH_WEIGHTED_SENTIMENT_SQL = """WITH valid AS (
+    SELECT row_number() OVER () AS rid, value.user_id AS user_id, value.score AS score, value.followers AS followers,
+           coalesce(value.created_at, ingested_at) AS t
+    FROM scored_posts WHERE value IS NOT NULL AND value.score IS NOT NULL AND NOT isnan(value.score)
+),
+sightings AS (
+    SELECT user_id, t, followers FROM valid WHERE followers >= 0
+    UNION ALL SELECT "User".Id, CreatedAt, "User".FollowersCount FROM raw_posts WHERE "User".FollowersCount >= 0
+),
+reached AS (
+    SELECT v.t::DATE AS day, v.score, CASE WHEN v.followers >= 0 THEN v.followers ELSE arg_max(s.followers, (s.t, s.followers)) END AS reach
+    FROM valid v LEFT JOIN sightings s ON s.user_id = v.user_id AND s.t <= v.t GROUP BY v.rid, v.t, v.score, v.followers
+)
+SELECT day, count(*)::BIGINT AS posts, count(reach)::BIGINT AS reached_posts, coalesce(sum(reach), 0)::BIGINT AS reach,
+       avg(score) AS avg_score, sum(score * reach) / nullif(sum(reach), 0) AS reach_avg_score
+FROM reached GROUP BY day"""
+
+# Each reply walks up until its path ends or meets itself; a circle's root is the least id on it.
+REPLY_THREADS_SQL = f"""WITH RECURSIVE {_SCORED_RAW},
+latest AS (
+    SELECT s.post_id, s.user_id, s.score, CASE WHEN answers NOT IN (-1, s.post_id) THEN answers END AS answered
+    FROM scored s JOIN (SELECT DISTINCT topic, kafka_partition, kafka_offset, InReplyToStatusId AS answers FROM raw_posts)
+         USING (topic, kafka_partition, kafka_offset)
+    WHERE s.post_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC, topic DESC, kafka_partition DESC, kafka_offset DESC) = 1
+),
+climb AS (
+    SELECT post_id, answered AS node, [post_id] AS path FROM latest WHERE answered IS NOT NULL
+    UNION ALL
+    SELECT c.post_id, l.answered, list_append(c.path, c.node) FROM climb c JOIN latest l ON l.post_id = c.node
+    WHERE l.answered IS NOT NULL AND NOT list_contains(c.path, c.node)
+),
+ends AS (
+    SELECT post_id, path, CASE WHEN list_contains(path, node) THEN list_min(path[list_position(path, node):]) ELSE node END AS root_id
+    FROM climb c
+    WHERE list_contains(path, node) OR NOT EXISTS (SELECT 1 FROM latest l WHERE l.post_id = c.node AND l.answered IS NOT NULL)
+),
+replies AS (
+    SELECT post_id, root_id, coalesce(nullif(list_position(path, root_id), 0) - 1, len(path)) AS depth FROM ends WHERE root_id <> post_id
+)
+SELECT r.root_id, count(*)::BIGINT AS replies, max(r.depth)::INTEGER AS depth, count(DISTINCT l.user_id)::BIGINT AS authors,
+       any_value(o.score) AS root_score, avg(l.score) AS reply_avg_score
+FROM replies r JOIN latest l USING (post_id) LEFT JOIN latest o ON o.post_id = r.root_id
+GROUP BY r.root_id"""
+
 REFERENCE_SQL = {
+    "stream_posts_to_scores": STREAM_POSTS_TO_SCORES_SQL,
+    "reach_weighted_sentiment": REACH_WEIGHTED_SENTIMENT_SQL,
+    "reply_threads": REPLY_THREADS_SQL,
     "latest_posts": LATEST_POSTS_SQL,
     "coin_daily_sentiment": COIN_DAILY_SENTIMENT_SQL,
     "compact_score_snapshots": COMPACT_SCORE_SNAPSHOTS_SQL,

@@ -15,6 +15,7 @@ from ..operators import dashboard as d
 from ..operators import gate as g
 from ..operators import ingest as ing
 from ..operators import posts as p
+from ..operators import reach
 from ..operators import scores as sc
 from ..operators import snapshots
 from ..sources import tables
@@ -150,3 +151,10 @@ def compare_post_scorers(spark: SparkSession, base: str) -> DataFrame:
     """Held-out posts scored by the lexicon and by a learned classifier, next to their human labels."""
     posts = tables.labelled_posts(spark, base)
     return clf.compare_scorers(posts.where("split = 'test'"), common.lexicon(spark, base), common.learned_classifier(spark, base))
+
+
+def reach_weighted_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean sentiment, plain and weighted by the followers that authors had as far as known at the time."""
+    valid = sc.valid_scored(tables.scored_posts(spark, base), "value.followers")
+    seen = reach.followers_seen(valid, tables.raw_posts(spark, base))
+    return reach.daily_reach_sentiment(reach.with_reach(valid, seen))

@@ -9,6 +9,7 @@ from ..operators import gate as g
 from ..operators.rolling import ROLLING_COLUMNS
 from ..session import new_run_dir
 from ..sources.tables import table_path
+from ..streaming import chain
 from ..streaming import jobs as sj
 from . import common
 
@@ -59,8 +60,22 @@ def stream_ingest_progress(spark: SparkSession, base: str) -> DataFrame:
     return sj.read_ingest_progress(spark, run)
 
 
-
 def stream_score_snapshots_by_minute(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, "minute-scores")
     sj._await([sj.start_minute_scores(spark, table_path(base, "scored_posts"), run)])
     return sj.read_minute_scores(spark, run)
+
+
+def stream_posts_to_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Both jobs as a chain of streams: raw posts are filtered, and the accepted ones feed each author's score."""
+    filtered, scored = _run(spark, "chain-filter"), _run(spark, "chain-scores")
+    sj.run_filter_stream(spark, table_path(base, "raw_posts"), common.lexicon(spark, base), filtered)
+    sj._await([chain.start_accepted_scores(spark, filtered, scored)])
+    return chain.accepted_scores(spark, scored)
+
+
+def stream_author_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """When each author was blocked and released, by the coded and by the rolling rule, as posts arrived."""
+    run = _run(spark, "author-blocks")
+    sj._await([chain.start_block_stream(spark, table_path(base, "raw_posts"), common.lexicon(spark, base), run)])
+    return chain.read_block_log(spark, run)

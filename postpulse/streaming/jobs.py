@@ -81,7 +81,7 @@ def _await(queries) -> None:
             raise q.exception()
 
 
-def _records(spark: SparkSession, source: str | DataFrame, table: str, run: StreamRun) -> DataFrame:
+def records(spark: SparkSession, source: str | DataFrame, table: str, run: StreamRun) -> DataFrame:
     """The input stream: as given, or read from a folder of the table's files."""
     return source if isinstance(source, DataFrame) else read_stream(
         spark, source, table, max_files_per_trigger=run.max_files_per_trigger)
@@ -97,7 +97,7 @@ def _unit_writer(table_dir: str):
 
 def start_filter_dead_letters(spark: SparkSession, source: str | DataFrame, run: StreamRun):
     """Start only the query that writes posts the filter job cannot use."""
-    dead = p.filter_dead_letters(_records(spark, source, "raw_posts", run))
+    dead = p.filter_dead_letters(records(spark, source, "raw_posts", run))
     return run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=filter"))),
                      "filter_dead_letters")
 
@@ -111,7 +111,7 @@ def start_filter_stream(spark: SparkSession, source: str | DataFrame, lexicon: S
     ``clock`` names the time at which posts are judged; with ``ingested_at`` that is their arrival.
     """
     q_dead = start_filter_dead_letters(spark, source, run)
-    posts, tables = p.gate_input(_records(spark, source, "raw_posts", run), lexicon), FilterTables(run.folder)
+    posts, tables = p.gate_input(records(spark, source, "raw_posts", run), lexicon), FilterTables(run.folder)
     if rolling:
         q_roll = posts.writeStream.foreachBatch(lambda batch, batch_id: tables.roll(batch, batch_id, clock=clock) and None)
         return [q_dead, run.start(q_roll, "rolling_gate")]
@@ -169,7 +169,7 @@ def _heartbeat(spark: SparkSession, like: DataFrame) -> DataFrame:
 
 def start_score_dead_letters(spark: SparkSession, source: str | DataFrame, run: StreamRun):
     """Start only the query that writes records the score job cannot use."""
-    dead = dl.score_dead_letters(_records(spark, source, "scored_posts", run))
+    dead = dl.score_dead_letters(records(spark, source, "scored_posts", run))
     return run.start(dead.writeStream.foreachBatch(_unit_writer(run.table("dead_letters/stage=score"))),
                      "score_dead_letters")
 
@@ -182,7 +182,7 @@ def start_score_stream(spark: SparkSession, source: str | DataFrame, run: Stream
     emits every author's totals at each trigger, also when no post has arrived.
     """
     q_dead = start_score_dead_letters(spark, source, run)
-    valid = sc.valid_scored(_records(spark, source, "scored_posts", run))
+    valid = sc.valid_scored(records(spark, source, "scored_posts", run))
     if not run.available_now:
         valid = valid.unionByName(_heartbeat(spark, valid))
     totals = sc.author_scores_stream(valid)
@@ -212,7 +212,7 @@ def latest_stream_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ---- score job under a clock of the caller's ----------------------------------------------------
 
-_CHANGES_DDL = "user_id BIGINT, tick_us BIGINT, posts BIGINT, score DOUBLE, last_at TIMESTAMP"
+CHANGES_DDL = "user_id BIGINT, tick_us BIGINT, posts BIGINT, score DOUBLE, last_at TIMESTAMP"
 
 
 def start_minute_scores(spark: SparkSession, source: str | DataFrame, run: StreamRun, interval: dt.timedelta = sc.MINUTE,
@@ -223,7 +223,7 @@ def start_minute_scores(spark: SparkSession, source: str | DataFrame, run: Strea
     ``F.current_timestamp()``. Each batch stores what it adds to the totals of each author and tick, so
     neither the cut of the batches nor a restart matters, and a late row corrects the ticks after it.
     """
-    valid = sc.valid_scored(_records(spark, source, "scored_posts", run))
+    valid = sc.valid_scored(records(spark, source, "scored_posts", run))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         sinks.write_unit(sc.tick_changes(batch, interval, clock), run.table("score_changes"), "batch_id", batch_id)
@@ -237,7 +237,7 @@ def read_minute_scores(spark: SparkSession, run: StreamRun, interval: dt.timedel
 
     ``now`` is what the clock shows; by default it stopped at the first tick after the newest row.
     """
-    changes = sinks.read_units(spark, run.table("score_changes"), _CHANGES_DDL, "batch_id")
+    changes = sinks.read_units(spark, run.table("score_changes"), CHANGES_DDL, "batch_id")
     if now is None:
         until = changes.agg(F.max("tick_us")).first()[0]
     else:
