@@ -3,12 +3,17 @@
 1. Every text becomes its set of word shingles, a fingerprint of that set and its
    SetSketch registers. Texts with equal sets form one class, so thousands of exact
    copies cost no more than one text from here on.
-2. Runs of registers (bands) are keys that similar classes share. Each key links its
-   classes to the least of them. Components of these links hold every possible pair.
-3. Within a component, classes are compared in blocks of bounded size. Pairs whose most
-   likely similarity is far too low are set aside, the rest is compared on full sets by one
-   matrix product. A large component is spread over many tasks, one for each pair of blocks.
+2. Runs of registers (bands) are keys that similar classes share. Every class joins the
+   cell of the least class it shares a key with. Cells are cut into chunks of bounded size,
+   and the least class is compared in each of them, so near copies of one text meet in it
+   however many there are, at a cost in proportion to their number.
+3. A key stays open if its classes lie in several chunks and are not linked yet. The classes
+   of an open key are compared with one another, but not within the largest linked part.
+   Classes that share no key are never compared, so a long chain costs its length.
 4. Components of the confirmed links are the groups.
+
+A comparison sets pairs aside whose most likely similarity is far too low, and does the
+rest on full sets by one matrix product.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from .components import connected_components
 from .setsketch import bands_for, estimate_similarity, registers_of, shingle_sets
 
 BAND_WIDTH = 6
-#: Shingles in one block of a component; bounds the memory of a comparison.
+#: Shingles in one chunk of classes; bounds the memory of a comparison.
 BLOCK_SHINGLES = 150_000
 
 
@@ -130,15 +135,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     keys = classes.select("first_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))).alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("first_id").alias("a"), F.max("first_id").alias("last")).where("a <> last")
-    candidates = keys.join(hubs.select("key", "a"), "key").select("a", F.col("first_id").alias("b")).where("a <> b")
-    regions = connected_components(candidates)
+    hubs = keys.groupBy("key").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last")).where("hub <> last")
+    shared = save_and_read(keys.join(hubs.select("key", "hub"), "key"), "shared-keys")
+    chunks = save_and_read(_chunks(shared, classes), "chunks")
+    near_hub = save_and_read(confirm_links(docs, classes, chunks.select(
+        F.col("cell").alias("unit"), "first_id", F.lit(0).alias("side"),
+        F.transform("chunks", lambda i: F.struct(i.alias("low"), i.alias("high"))).alias("meetings")),
+        shingle_words, threshold), "links")
+    across = confirm_links(docs, classes, _open_keys(shared, chunks, connected_components(near_hub), classes),
+                           shingle_words, threshold)
 
     # Where ids repeat with different texts, their classes belong together.
     member = named.join(classes.select(*same, "first_id"), same).select("doc_id", "n_shingles", "first_id")
     repeated = (member.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("last"))
                 .where("a <> last").select("doc_id", "a"))
-    links = confirm_links(docs, classes, regions, shingle_words, threshold).union(
+    links = near_hub.union(across).union(
         member.join(repeated, "doc_id").select("a", F.col("first_id").alias("b")).where("a <> b"))
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     placed = member.join(groups, "first_id", "left").select(
@@ -148,20 +159,61 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     return placed.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def confirm_links(docs: DataFrame, classes: DataFrame, regions: DataFrame, shingle_words: int,
-                  threshold: float) -> DataFrame:
-    """Links (a, b) between classes of one region, confirmed on full sets; enough of them to connect each group."""
-    inside = regions.join(classes, regions["node"] == classes["first_id"]).select(
-        "first_id", "component", "n_shingles", "print_a", "registers")
-    blocks = inside.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = (inside.join(blocks, "component")
-             .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")))
-    # Only documents of a region are needed; the smaller side is hashed, texts are not sorted.
+def _chunks(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """cell, first_id, chunks: where each class is compared first. The class that names the cell is in all of its chunks."""
+    homes = shared.groupBy("first_id").agg(F.min("hub").alias("cell"))
+    members = homes.where("first_id <> cell").union(homes.select("cell", "cell").distinct())
+    sized = members.join(classes.select("first_id", "n_shingles"), "first_id")
+    cells = sized.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n"))
+    return members.join(cells, "cell").select("cell", "first_id", F.when(
+        F.col("first_id") == F.col("cell"), F.sequence(F.lit(0), F.col("n") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("first_id"), F.col("n")).cast("int"))).alias("chunks"))
+
+
+def _open_keys(shared: DataFrame, chunks: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Meetings of the classes whose shared key is not settled by the chunks: unit, first_id, side, meetings.
+
+    The largest linked group of a key (by shingles) has blocks 0, 1, ... and the other classes blocks -1, -2, ...;
+    every block of the others meets all blocks. Keys with the same classes count once.
+    """
+    # A class that names a cell may live in another; one place is enough to tell whether a key's classes have met.
+    home = chunks.groupBy("first_id").agg(F.min(F.struct("cell", F.element_at("chunks", 1).alias("chunk"))).alias("home"))
+    placed = home.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        "first_id", F.xxhash64("home.cell", "home.chunk").alias("place"), F.coalesce("component", "first_id").alias("part"))
+    held = shared.select("key", "first_id").join(placed, "first_id")
+    open_ = (held.groupBy("key").agg(
+        F.min("place").alias("p"), F.max("place").alias("q"), F.min("part").alias("a"), F.max("part").alias("b"),
+        F.min("first_id").alias("least"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("first_id")).alias("print"))
+        .where("p <> q AND a <> b").groupBy("least", "n", "print").agg(F.min("key").alias("key")).select("key"))
+    members = save_and_read(held.join(open_, "key").join(classes.select("first_id", "n_shingles"), "first_id")
+                            .select("key", "first_id", "part", "n_shingles"), "open-keys")
+    parts = members.groupBy("key", "part").agg(F.sum("n_shingles").alias("size"))
+    units = parts.groupBy("key").agg(F.sum("size").alias("total"), F.max(F.struct("size", "part")).alias("main")).select(
+        "key", F.col("main.part").alias("main"), (F.col("total") <= BLOCK_SHINGLES).alias("small"),
+        F.ceil(F.col("main.size") / BLOCK_SHINGLES).cast("int").alias("mains"),
+        F.ceil((F.col("total") - F.col("main.size")) / BLOCK_SHINGLES).cast("int").alias("others"))
+    deal = lambda n: F.pmod(F.xxhash64("first_id"), F.col(n)).cast("int")
+    side = F.when(F.col("small"), 0).when(F.col("part") == F.col("main"), deal("mains")).otherwise(-1 - deal("others"))
+    others = F.sequence(-F.col("others"), F.lit(-1))
+    met = (F.when(F.col("small"), F.array(F.lit(0))).when(F.col("side") >= 0, others)
+           .otherwise(F.concat(others, F.sequence(F.lit(0), F.col("mains") - 1))))
+    return members.join(units, "key").withColumn("side", side).select(
+        F.col("key").alias("unit"), "first_id", "side", F.transform(met, lambda i: F.struct(
+            F.least("side", i).alias("low"), F.greatest("side", i).alias("high"))).alias("meetings"))
+
+
+def confirm_links(docs: DataFrame, classes: DataFrame, places: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Links (a, b) confirmed on full sets, enough of them to connect each group.
+
+    ``places`` has unit, first_id, side and meetings (low, high). The classes of one meeting are compared: all with
+    one another if they are of one side, else those of one side with those of the other.
+    """
+    dealt = places.join(classes.select("first_id", "print_a", "registers"), "first_id")
+    # Only classes that share keys are needed; the smaller side is hashed, texts are not sorted.
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string"))
     rows = (texts.join(dealt.hint("shuffle_hash"), "first_id")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+            .withColumn("meeting", F.explode("meetings"))
+            .select("first_id", "text", "unit", "side", "print_a", "registers", "meeting.low", "meeting.high"))
 
     def compare(table: pa.Table) -> pa.Table:
         # An id that stands for two texts is compared by the one its class was made from.
@@ -175,10 +227,10 @@ def confirm_links(docs: DataFrame, classes: DataFrame, regions: DataFrame, shing
         if len(once) < 2:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         sketches = np.stack([np.frombuffer(table.column("registers")[int(i)].as_py(), "<u2") for i in once])
-        block = table.column("block").to_numpy()[once]
-        pairs = _spanning(_similar([sets[i] for i in once], sketches, block == block.min(), threshold))
+        side = table.column("side").to_numpy()[once]
+        pairs = _spanning(_similar([sets[i] for i in once], sketches, side == side.min(), threshold))
         ids = ids[once]
         return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()),
                          "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
-    return rows.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("unit", "low", "high").applyInArrow(compare, "a long, b long")
