@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.codec import key_to_long, split_decoded, transcode_scored_posts
 from postpulse.operators.dead_letters import score_dead_letters
+from postpulse.operators.scores import score_snapshots, valid_scored
 from postpulse.plans.jobs import (read_accepted, read_dead_letters, read_snapshots, write_accepted,
                                   write_dead_letters, write_snapshots)
 from postpulse.session import new_run_dir
@@ -48,6 +49,20 @@ def test_snapshot_rewrite_replaces_its_ticks(spark):
     assert sorted(r["total_posts"] for r in read_snapshots(spark, folder).collect()) == [1, 3, 7]
 
 
+def test_snapshots_of_few_authors_are_written_by_several_tasks(spark):
+    # Two made-up posts six days apart stand for 8,642 snapshots.
+    rows = [("t", 0, i, 1, at, (at, i, "x", 1, "n", None, 1.0)) for i, at in enumerate([T, T + dt.timedelta(days=6)])]
+    snapshots = score_snapshots(valid_scored(spark.createDataFrame(rows, SCORED_DDL)))
+    folder = new_run_dir(spark, "test-spread")
+    write_snapshots(snapshots, folder)
+    back = read_snapshots(spark, folder)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snapshots.collect())) and back.count() == 6 * 1440 + 1
+    writers = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert back.select(writers.alias("task")).distinct().count() > 1
+    days = F.regexp_extract(F.input_file_name(), r"tick_date=([\d-]+)", 1)
+    assert back.where(days != F.to_date("tick").cast("string")).isEmpty()
+
+
 def test_dead_letters_by_stage(spark):
     folder = new_run_dir(spark, "test-dead")
     dead = score_dead_letters(scored(spark))
