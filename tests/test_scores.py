@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from postpulse.operators import scores as sc
 from postpulse.operators.dashboard import daily_dashboard_series, dashboard
 from postpulse.operators.gate import author_state, gate_posts
@@ -51,6 +53,16 @@ def test_snapshots_at_other_intervals(spark):
         assert got == brute_snapshots(valid.collect(), step)
 
 
+def test_snapshots_at_intervals_that_do_not_divide_a_day(spark):
+    # Made-up posts over nine days.
+    rows = [("t", 0, i, i % 2, at, (at, i, "x", i % 2, "n", None, 0.5 * i)) for i, at in enumerate(T + dt.timedelta(days=d) for d in (0, 1, 4, 9))]
+    valid = sc.valid_scored(spark.createDataFrame(rows, SCORED_DDL))
+    for step in (dt.timedelta(hours=7), dt.timedelta(hours=36)):
+        got = {(r["tick"], r["user_id"], r["total_posts"], round(r["total_score"], 9), r["last_at"])
+               for r in sc.score_snapshots(valid, step).collect()}
+        assert got == brute_snapshots(valid.collect(), step)
+
+
 def test_snapshots_against_definition(spark):
     valid = sc.valid_scored(scored(spark))
     rows = valid.collect()
@@ -66,6 +78,14 @@ def test_snapshots_against_definition(spark):
                      for r in sc.author_scores(valid).collect()}
 
 
+def test_snapshots_of_few_authors_are_made_by_several_tasks(spark):
+    # Two made-up posts three days apart: two changes that stand for 4,321 snapshots.
+    rows = [("t", 0, i, 1, at, (at, i, "x", 1, "n", None, 1.0)) for i, at in enumerate([T, T + dt.timedelta(days=3)])]
+    snapshots = sc.score_snapshots(sc.valid_scored(spark.createDataFrame(rows, SCORED_DDL)))
+    sizes = [r["count"] for r in snapshots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3 * 1440 + 1 and max(sizes) <= 2 * 1440
+
+
 def test_latest_score_and_empty_input(spark):
     valid = sc.valid_scored(scored(spark))
     r = sc.latest_score(valid).collect()[0]
