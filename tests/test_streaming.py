@@ -18,6 +18,7 @@ from postpulse.operators.ingest import deliveries, ingest_progress
 from postpulse.operators.rolling import SUM_TOLERANCE
 from postpulse.session import new_run_dir
 from postpulse.sources import tables
+from postpulse.sources.schemas import schema_of
 from postpulse.streaming import jobs as sj
 from tests.support import assert_same_rows, spark_frame
 
@@ -185,6 +186,17 @@ def test_minute_scores_equal_snapshots_however_batches_are_cut(spark, stream_inp
     assert worst.first()[0] < 1e-9
 
 
+def test_minute_scores_of_few_authors_are_read_by_several_tasks(spark):
+    # Two made-up posts three days apart: two stored changes that stand for 4,321 rows.
+    run, first = sj.StreamRun(new_run_dir(spark, "few-authors-test")), dt.datetime(2026, 11, 3, 12)
+    rows = [("t", 0, i, 1, at, (at, i, "x", 1, "n", None, 1.0)) for i, at in enumerate([first, first + dt.timedelta(days=3)])]
+    source = new_run_dir(spark, "few-authors-input")
+    spark.createDataFrame(rows, schema_of("scored_posts")).write.parquet(source)
+    sj._await([sj.start_minute_scores(spark, source, run)])
+    sizes = [r["count"] for r in sj.read_minute_scores(spark, run).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3 * 1440 + 1 and max(sizes) <= 2 * 1440
+
+
 def test_minutes_pass_without_new_input(spark, stream_inputs):
     base, work, staged = stream_inputs
     run = sj.StreamRun(new_run_dir(spark, "idle-minutes-test"))
