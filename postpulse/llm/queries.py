@@ -12,7 +12,7 @@ from .decontamination import benchmark_overlap
 from .exact_duplicates import exact_duplicate_groups
 from .filter_audit import audit_filters
 from .language_id import predict_language, train_language_model
-from .licenses import scan_licences
+from .licenses import LICENCE_FILE, scan_licences
 from .near_duplicates import near_duplicate_groups
 from .ngram_model import score_texts
 from .packing import pack_documents
@@ -47,11 +47,18 @@ def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:
-    """Licence of every document, its source and language being its directories."""
+    """Licence of every document, its source and language being its directories.
+
+    A source such as ``github.com/a/b/LICENSE`` or ``https://a.org/licence.html`` is a licence file. Documents from
+    its directory and below have its licence, unless they state their own.
+    """
     docs = read_parquet(spark, base, "documents")
-    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("und")), "doc_id")
+    source = F.coalesce("source", F.lit("unknown"))
+    licence_file = F.contains(source, F.lit("/")) & F.element_at(F.split(source, "/"), -1).rlike(LICENCE_FILE)
+    path = F.when(licence_file, F.concat_ws(".", source, "doc_id")).otherwise(
+        F.concat_ws("/", source, F.coalesce("lang", F.lit("und")), "doc_id"))
     return scan_licences(docs.select(path.alias("path"), "text")).select(
-        F.element_at(F.split("path", "/"), -1).cast("long").alias("doc_id"), "path", "licence", "cosine", "inherited_from")
+        F.regexp_extract("path", r"-?[0-9]+$", 0).cast("long").alias("doc_id"), "path", "licence", "cosine", "inherited_from")
 
 
 def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:

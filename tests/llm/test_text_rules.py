@@ -5,6 +5,8 @@ from itertools import product
 import pytest
 
 from postpulse.llm import chat_format, decontamination, licenses, quality_rules, toxicity
+from postpulse.llm.queries import document_licences
+from postpulse.session import new_run_dir
 
 PROSE = """The old mill stands beside the river and
 has not been used for many years, though the
@@ -89,3 +91,15 @@ def test_identifiers_in_long_lines_and_short_texts(spark):
     got = {r.path: (r.licence, r.inherited_from) for r in licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/min.js": ("MIT", None), "a/note.txt": ("MIT", None), "a/plain.txt": (None, None),
                    "b/LICENSE": ("Apache-2.0", None), "b/c/x.txt": ("Apache-2.0", "b"), "b/c/y.txt": ("Apache-2.0", "b")}
+
+
+def test_documents_inherit_from_the_licence_file_of_their_source(spark):
+    # Made-up documents for the test; the sources are no real places.
+    rows = [(1, "Released under the MIT License.", "en", "code.example/a/LICENSE"), (2, "nothing", "en", "code.example/a/x.py"),
+            (3, "nichts", "de", "code.example/a/b/y.py"), (4, "Licensed under CC BY-NC 4.0.", "en", "code.example/a"),
+            (5, "nothing", None, "code.example/c"), (6, "Released under the MIT License.", "en", "notice"), (7, "nothing", "en", None)]
+    base = new_run_dir(spark, "licensed-documents")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{base}/documents.parquet")
+    got = {r.doc_id: (r.licence, r.inherited_from) for r in document_licences(spark, base).collect()}
+    assert got == {1: ("MIT", None), 2: ("MIT", "code.example/a"), 3: ("MIT", "code.example/a"), 4: ("CC-BY-NC-4.0", None),
+                   5: (None, None), 6: ("MIT", None), 7: (None, None)}
