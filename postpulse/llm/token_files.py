@@ -167,7 +167,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder)
     docs = map_arrow(
         files.select("content"), decode, "part int, number int, doc_id long, at long, n_tokens long, ids binary")
-    # Tokens before each file, from the file heads alone: one short row per file.
+    # Tokens before each file, from the file heads alone: one short row per file. These go to the ids, as
+    # moving the ids to them would write every token to disk once more.
     heads = files.select(_little_endian(5, 4).alias("part"), _little_endian(9, 4).alias("number"),
                          _little_endian(25, 8).alias("tokens"))
     parts = heads.groupBy("part").agg(F.sum("tokens").alias("tokens"))
@@ -175,7 +176,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("number")
     before = (heads.withColumn("inner", F.sum("tokens").over(in_part) - F.col("tokens"))
               .join(before_part, "part").select("part", "number", (F.col("base") + F.col("inner")).alias("before")))
-    return docs.join(before, ["part", "number"]).select(
+    return docs.join(F.broadcast(before), ["part", "number"]).select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 

@@ -52,6 +52,23 @@ def test_token_files_give_back_every_token(spark, docs, empty):
         start += len(expected)
 
 
+def test_reading_token_files_never_shuffles_the_ids(spark, docs):
+    folder, setting = new_run_dir(spark, "tokens"), "spark.sql.autoBroadcastJoinThreshold"
+    token_files.write_token_files(docs, folder, "word_bpe_49k.json", 2, file_tokens=50)
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = token_files.read_token_files(spark, folder)
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert found.count() == len(TEXTS)
+    finally:
+        spark.conf.set(setting, usual)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(i for i, line in enumerate(plan) if "MapInArrow" in line)
+    above = [line for i, line in enumerate(plan[:at]) if depth[i] < min(depth[i + 1:at + 1])]
+    assert any("BroadcastHashJoin" in line for line in above) and not any("Exchange" in line for line in above)
+
+
 def test_packing_fills_sequences_without_gaps(docs, empty):
     rows = packing.pack_documents(docs, "byte_bpe_50k.json", 2, capacity=64).collect()
     by_sequence = {}
