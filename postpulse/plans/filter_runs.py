filter_posts_daily: read the posts once, not once for each day

Symptom: Filtering several new days scanned all posts twice for every day, so the rows read grew with posts times days.
Evidence: Over 629,112 posts of 14 days, 20,252,406 rows were read, with 878 task seconds and 561 JVM CPU seconds a GB.
Fix: When more than one day is new, the scored posts are first written split by day, and each day's run reads only its own part. A single new day is read directly, as before.
Effect: at 1 GB of input CPU 751 -> 573 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 1.55 GB, longest task 4 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2632 -> 1751 s, shuffle 5.88 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 67.09 -> 8.96 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 235 -> 226 MB; with hot keys, at 1 GB of input CPU 816 -> 602 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 1.55 GB, longest task 5 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -25,6 +25,7 @@ from ..functions.text import SentenceClassifier
 from ..operators import gate as g
 from ..operators import posts as p
 from ..operators.rolling import rolling_flags_split
+from ..session import new_run_dir
 from ..sources import schemas, sinks
 from ..sources.versions import VersionedTable
 
@@ -114,6 +115,10 @@ def write_dead_letters(dead: DataFrame, table_dir: str, fmt: str = "parquet", ba
 _LEDGER_DDL = "run_day DATE"
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
 @dataclass(frozen=True)
 class DailyFilter:
     """The filter job run once per day, in day order, into one set of tables.
@@ -155,25 +160,39 @@ class DailyFilter:
         if finished and day < finished[-1]:
             raise ValueError(f"{day} comes before {finished[-1]}, which is already filtered")
         run = sum(d < day for d in finished)
-        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        when = F.col(self.day_of)
+        start, when = _midnight(day), F.col(self.day_of)
         rows = scored.where((when >= F.lit(start)) & (when < F.lit(start + dt.timedelta(days=self.days_per_run))))
         write_dead_letters(p.dead_letter_rows(rows.where(~F.col("valid"))), self.tables.dead_letters, batch_id=run)
         self.tables.gate(p.drop_unscored(rows), run, self.rule, list(self.order))
         sinks.write_unit(spark.range(1).select(F.lit(day).alias("run_day")), f"{self.folder}/ledger", "batch_id", run)
 
+    def _first_day(self) -> Column:
+        """The first day (UTC) of the run that a record belongs to."""
+        day_no = F.floor(F.unix_seconds(self.day_of) / (86_400 * self.days_per_run)) * self.days_per_run
+        return F.date_from_unix_date(day_no.cast("int"))
+
     def run_new_days(self, spark: SparkSession, raw: DataFrame) -> None:
         """Run every day of ``raw`` that comes after the latest completed one; a stopped run is resumed by this."""
         finished = self._finished(spark)
         span = dt.timedelta(days=self.days_per_run)
-        day_no = F.floor(F.unix_date(F.to_date(self.day_of)) / self.days_per_run) * self.days_per_run
-        days = p.narrow_posts(raw).where(F.col(self.day_of).isNotNull()).select(
-            F.date_from_unix_date(day_no.cast("int")).alias("day")).distinct()
+        days = p.narrow_posts(raw).where(F.col(self.day_of).isNotNull()).select(self._first_day().alias("day")).distinct()
+        new = sorted(r["day"] for r in days.collect() if not finished or r["day"] >= finished[-1] + span)
         scored = self._scored(raw)
-        for day in sorted(r["day"] for r in days.collect()):
-            if not finished or day >= finished[-1] + span:
-                self._run(spark, scored, day, finished)
-                finished.append(day)
+        split = self._split_by_day(scored, new) if len(new) > 1 else None
+        for day in new:
+            rows = spark.read.schema(scored.schema).parquet(f"{split}/run_day={day}") if split else scored
+            self._run(spark, rows, day, finished)
+            finished.append(day)
+
+    def _split_by_day(self, scored: DataFrame, days: list[dt.date]) -> str:
+        """Write the records of ``days`` to a work folder of their own, valid and rejected ones apart; returns the folder.
+
+        Each run then reads its own day only, so the input is not read again for every day. The folder is kept.
+        """
+        folder = new_run_dir(scored.sparkSession, "posts-by-day")
+        rows = scored.where(F.col(self.day_of) >= F.lit(_midnight(days[0]))).withColumn("run_day", self._first_day())
+        sinks.write_partitioned(rows, folder, ["run_day", "valid"])
+        return folder
 
     def accepted_posts(self, spark: SparkSession) -> DataFrame:
         """Accepted posts of completed runs with their run_day."""

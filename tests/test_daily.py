@@ -75,3 +75,35 @@ def test_days_start_at_midnight_utc(spark, feed):
     daily = filter_runs.DailyFilter(new_run_dir(spark, "midnight-test"), lexicon)
     daily.run_new_days(spark, rows)
     assert [r["run_day"] for r in daily.ledger(spark).orderBy("batch_id").collect()] == [dt.date(2026, 11, 3), dt.date(2026, 11, 4)]
+
+
+def test_each_day_reads_its_own_records_only(spark, feed, data_root, monkeypatch):
+    raw = tables.raw_posts(spark, f"{data_root}/sf0.001").where("ingested_at < '2026-11-05'")
+    gate, read = filter_runs.FilterTables.gate, []
+
+    def noted(self, scored, *args):
+        read.append(set(scored.inputFiles()))
+        return gate(self, scored, *args)
+
+    monkeypatch.setattr(filter_runs.FilterTables, "gate", noted)
+    filter_runs.DailyFilter(new_run_dir(spark, "own-day-test"), feed[1]).run_new_days(spark, raw)
+    assert len(read) > 1 and all(read)
+    assert len(set().union(*read)) == sum(map(len, read)), "no file is read for two days"
+
+
+def test_days_together_equal_days_one_by_one(spark, feed):
+    raw, lexicon, _ = feed
+    nth = F.col("kafka_offset") % 11  # rows made odd for this test
+    odd = (raw.where("ingested_at < '2026-11-05'")
+           .withColumn("Text", F.when(nth == 1, None).when(nth == 2, "...").otherwise(F.col("Text")))
+           .withColumn("User", F.col("User").withField("Id", F.when(nth != 3, F.col("User.Id"))))
+           .withColumn("ingested_at", F.when(nth != 4, F.col("ingested_at"))))
+    odd = odd.unionByName(odd.where(nth < 6)).cache()
+    together, single = (filter_runs.DailyFilter(new_run_dir(spark, f"{name}-test"), lexicon) for name in ("together", "single"))
+    together.run_new_days(spark, odd)
+    for day in sorted(r[0] for r in odd.select(F.to_date("ingested_at")).distinct().collect() if r[0]):
+        single.run_day(spark, odd, day)
+    for part in (lambda d: d.accepted_posts(spark), lambda d: d.state_history(spark), lambda d: spark.read.parquet(d.tables.dead_letters)):
+        got, want = spark_frame(part(together)), spark_frame(part(single))
+        assert len(want)
+        assert_same_rows(got, want, "days together and one by one")
